@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from notaflow.schema import COLUMN_TO_KEY, CSV_COLUMNS, CSV_KEYS, RECORD_COLUMNS, RECORD_KEYS
 
-BOM = "﻿"
+BOM = "\ufeff"
 BULK_CHUNK = 500
 POINTER = "_CURRENT"
 
@@ -99,11 +99,17 @@ def write_pointer(spark: SparkSession, root: str, version: str) -> None:
     stream = fs.create(tmp, True)
     stream.write(bytearray(version.encode("utf-8")))
     stream.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(spark.sparkContext._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(tmp, final, overwrite)
 
 
 def read_pointer(spark: SparkSession, root: str) -> str:
     """The version ``root/_CURRENT`` names."""
-    return spark.read.text(f"{root}/{POINTER}").first().value.strip()
+    fs, _, jvm = _fs(spark, root)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}"))
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
