@@ -63,6 +63,20 @@ def _per_field(counts: DataFrame, fields: tuple[str, ...], keys: tuple[str, ...]
     )
 
 
+def field_counts(flagged: DataFrame, n: int) -> DataFrame:
+    """One row: ``records`` and ``_n1``..``_nN``, the filled count of each flag."""
+    return _counts(flagged, n)
+
+
+def coverage_from_counts(counts: DataFrame, fields: tuple[str, ...] = COVERAGE_FIELDS) -> DataFrame:
+    """Field coverage from rows of partial counts (``records``, ``_n1``..): their sums, reshaped."""
+    totals = counts.agg(
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        *[F.coalesce(F.sum(f"_n{i}"), F.lit(0)).alias(f"_n{i}") for i in range(1, len(fields) + 1)],
+    )
+    return _per_field(totals, fields).select("ord", "field", "extracted", "missing", "rate")
+
+
 def field_coverage(flagged: DataFrame, fields: tuple[str, ...] = COVERAGE_FIELDS) -> DataFrame:
     """(ord, field, extracted, missing, rate) over all rows; 12 zero rows for no input."""
     cov = _per_field(_counts(flagged, len(fields)), fields)

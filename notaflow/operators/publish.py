@@ -77,8 +77,20 @@ def publish(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Published table from parsed valid lines and the archive attempt history."""
+    return publish_with_latest(valid, latest_receipts(receipts), endpoint, bucket, secure, keep)
+
+
+def publish_with_latest(
+    valid: DataFrame,
+    latest: DataFrame,
+    endpoint: str,
+    bucket: str,
+    secure: bool = False,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Published table from parsed valid lines and one current receipt per name."""
     conformed = valid.select(*conformed_values(keep), name_key(field("source_filename")).alias("_name_key"))
-    with_urls = attach_urls(tag_legacy(conformed), latest_receipts(receipts), endpoint, bucket, secure)
+    with_urls = attach_urls(tag_legacy(conformed), latest, endpoint, bucket, secure)
     return with_urls.select(*keep, *PUBLISHED_COLUMNS)
 
 

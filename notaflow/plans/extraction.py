@@ -10,7 +10,9 @@ from notaflow.functions.text import has_text
 from notaflow.operators import pages as PG
 from notaflow.operators.extract import extract_records as _extract
 from notaflow.plans.tables import read_table, scanned_files, scanned_notes
-from notaflow.sources.note_files import base_name, scan_listing
+from notaflow.operators.archive import archive_files
+from notaflow.session import new_work_dir, spread
+from notaflow.sources.note_files import base_name, scan_files, scan_listing
 
 DEFAULT_ENDPOINT = "localhost:9000"
 DEFAULT_BUCKET = "notas-tecnicas"
@@ -138,3 +140,17 @@ def resent_names(spark: SparkSession, folder: str) -> DataFrame:
         F.max("modification_time").alias("last_modified"),
     )
     return grouped.filter(F.col("copies") >= 2)
+
+
+def archive_note_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Copy every considered note file to ``target`` under its base name; one receipt per file.
+
+    Empty and unreadable files are copied too. Without a target the objects
+    go to a fresh folder under the session's work folder. The receipts are
+    written once and read back, so the copies are not repeated.
+    """
+    work = new_work_dir(spark, "archive")
+    objects = target or f"{work}/objects"
+    files = spread(scan_files(read_table(spark, folder, "note_files")), key="path")
+    archive_files(files, objects).write.mode("overwrite").parquet(f"{work}/receipts")
+    return spark.read.parquet(f"{work}/receipts")

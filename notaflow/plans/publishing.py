@@ -14,8 +14,9 @@ from notaflow.operators import publish as PB
 from notaflow.operators.search import filter_serving as _filter_serving
 from notaflow.plans.tables import read_table
 from notaflow.schema import RECORD_COLUMNS, SERVING_COLUMNS
-from notaflow.session import new_work_dir
+from notaflow.session import new_work_dir, spread
 from notaflow.sources import sinks as SK
+from notaflow.sources import legacy_csv as LC
 from notaflow.sources import records as R
 
 DEFAULT_ENDPOINT = "localhost:9000"
@@ -225,3 +226,24 @@ def filter_serving(
     wanted = {"tipo_arquivo": "Nota Técnica"} if equals is None else equals
     return _filter_serving(serving, wanted, date_from, date_to).select(*SERVING_COLUMNS)
 
+
+
+def _legacy(spark: SparkSession, folder: str) -> DataFrame:
+    return LC.parsed_files(spread(read_table(spark, folder, "legacy_csv"), key="path"))
+
+
+def legacy_csv_import(spark: SparkSession, folder: str) -> DataFrame:
+    """All legacy CSV exports as one table of the 13 columns, with the file path."""
+    return LC.records(_legacy(spark, folder))
+
+
+def legacy_csv_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per legacy file: detected encoding, ghost columns and data rows."""
+    return LC.file_profile(_legacy(spark, folder)).select("path", "encoding", "ghost_columns", "data_rows")
+
+
+def drop_ghost_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per legacy file: header cells, ghost columns, rows with surplus cells and the columns kept."""
+    return LC.file_profile(_legacy(spark, folder)).select(
+        "path", "header_cells", "ghost_columns", "rows_with_surplus", "columns_kept"
+    )

@@ -64,13 +64,7 @@ def coverage_by_batch_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_report(per_file: DataFrame) -> DataFrame:
     """Coverage over the files without invalid lines, from per-file counts."""
-    kept = per_file.filter(~F.col("has_invalid"))
-    n = len(COVERAGE_FIELDS)
-    totals = kept.agg(
-        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        *[F.coalesce(F.sum(f"_n{i}"), F.lit(0)).alias(f"_n{i}") for i in range(1, n + 1)],
-    )
-    return C._per_field(totals, COVERAGE_FIELDS).select("ord", "field", "extracted", "missing", "rate")
+    return C.coverage_from_counts(per_file.filter(~F.col("has_invalid")), COVERAGE_FIELDS)
 
 
 def coverage_report_job(spark: SparkSession, folder: str) -> DataFrame:
