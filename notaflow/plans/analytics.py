@@ -33,39 +33,52 @@ def outcomes_by_year(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _without_null_key(grouped: DataFrame, key: str) -> DataFrame:
+    """Drop the group of null ``key`` after aggregating.
+
+    A filter on the key alone would be pushed below the aggregation and the
+    extraction, and the key's pattern would then run twice per note (once to
+    filter, once to group). Tying the condition to the ``notes`` count keeps
+    it above the aggregation, where it sees one row per key.
+    """
+    return grouped.filter(F.col(key).isNotNull() | (F.col("notes") < 0))
+
+
 def _sorted_joined(values) -> F.Column:
     return F.array_join(F.array_sort(F.collect_set(values)), LIST_SEPARATOR)
 
 
 def notes_per_case(spark: SparkSession, folder: str) -> DataFrame:
     """Per court case: notes, distinct files, and the distinct outcomes and types it received."""
-    records = extract_records(spark, folder).filter(F.col("processo").isNotNull())
-    return records.groupBy("processo").agg(
+    grouped = extract_records(spark, folder).groupBy("processo").agg(
         F.count(F.lit(1)).alias("notes"),
         F.count_distinct("source_filename").alias("files"),
         _sorted_joined(F.col("desfecho")).alias("outcomes"),
         _sorted_joined(F.col("tipo_arquivo")).alias("types"),
     )
+    return _without_null_key(grouped, "processo")
 
 
 def notes_per_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """Per (ICD-10 code without dots, upper case; outcome): notes and distinct files."""
-    records = extract_records(spark, folder).filter(F.col("cid").isNotNull())
     code = F.replace(F.upper(F.col("cid")), F.lit("."), F.lit(""))
-    return records.groupBy(code.alias("code"), "desfecho").agg(
+    grouped = extract_records(spark, folder).groupBy(code.alias("code"), "desfecho").agg(
         F.count(F.lit(1)).alias("notes"), F.count_distinct("source_filename").alias("files")
     )
+    return _without_null_key(grouped, "code")
 
 
 def requested_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per requested item (lower case, stripped): notes naming it and distinct files."""
-    records = extract_records(spark, folder).filter(F.col("objeto").isNotNull())
+    records = extract_records(spark, folder)
     items = F.array_distinct(
         F.filter(
             F.transform(F.split(F.col("objeto"), F.lit(rf"\Q{ITEM_SEPARATOR}\E"), -1), lambda i: strip(F.lower(i))),
             lambda i: i != "",
         )
     )
+    # a null objeto explodes to no rows, so no filter is needed (or wanted: it would be
+    # pushed below the extraction and run the item patterns twice)
     exploded = records.select("path", "source_filename", F.explode(items).alias("item"))
     return exploded.groupBy("item").agg(
         F.count(F.lit(1)).alias("notes"), F.count_distinct("source_filename").alias("files")
