@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaflow.schema import COLUMN_TO_KEY, CSV_COLUMNS, CSV_KEYS, RECORD_COLUMNS, RECORD_KEYS
+from notaflow.sources.legacy_csv import parsed_files, records
 
 BOM = "\ufeff"
 BULK_CHUNK = 500
@@ -28,49 +29,67 @@ def read_records_json(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*[F.col(f"`{k}`").alias(c) for k, c in zip(RECORD_KEYS, RECORD_COLUMNS)])
 
 
+def csv_cell(c: Column) -> Column:
+    """One CSV cell: null as empty, quoted (with doubled quotes) when it holds a comma, quote or line break."""
+    quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(c.isNull(), F.lit("")).when(c.rlike('[",\r\n]'), quoted).otherwise(c)
+
+
+def _csv_header(keys) -> str:
+    return BOM + ",".join(keys)
+
+
+def _prepend_header(header: str):
+    """Arrow function: a partition's lines with the header first; an empty partition stays empty."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        started = False
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if not started:
+                started = True
+                yield pa.RecordBatch.from_arrays([pa.array([header], pa.string())], names=["value"])
+            yield batch
+
+    return run
+
+
 def write_records_csv(records: DataFrame, folder: str) -> bool:
     """Write the 13 non-text columns as CSV for spreadsheet tools; nothing for no rows.
 
     Every part file starts with a UTF-8 byte-order mark and the header, uses
     CRLF line ends and double-quote quoting with doubled quotes, keeps values
-    untrimmed and writes null as an empty cell. Returns whether it wrote.
+    exactly (line breaks inside values included) and writes null as an empty
+    cell. Lines are built with column functions and written as text; Python
+    only puts the header in front of each partition's lines. Returns whether
+    it wrote.
     """
     if records.isEmpty():
         return False
-    out = _as_keys(records, CSV_COLUMNS)
-    out = out.withColumnRenamed(CSV_KEYS[0], BOM + CSV_KEYS[0])
-    (
-        out.write.mode("overwrite")
-        .option("header", "true")
-        .option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("lineSep", "\r\n")
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("encoding", "UTF-8")
-        .csv(folder)
-    )
+    line = F.concat_ws(",", *[csv_cell(F.col(c)) for c in CSV_COLUMNS]).alias("value")
+    lines = records.select(line).mapInArrow(_prepend_header(_csv_header(CSV_KEYS)), "value string")
+    lines.write.mode("overwrite").option("lineSep", "\r\n").text(folder)
+    _rename_parts(records.sparkSession, folder, ".txt", ".csv")
     return True
 
 
+def _rename_parts(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files this job just wrote in ``folder`` the extension ``new``."""
+    fs, path, jvm = _fs(spark, folder)
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("part-") and name.endswith(old):
+            target = jvm.org.apache.hadoop.fs.Path(path, name[: -len(old)] + new)
+            fs.rename(status.getPath(), target)
+
+
 def read_records_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read CSV written by ``write_records_csv``; an empty cell reads as null."""
-    schema = ", ".join(f"{c} STRING" for c in CSV_COLUMNS)
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("enforceSchema", "true")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "FAILFAST")
-        .csv(folder)
-    )
+    """Read CSV written by ``write_records_csv``: header by name, empty cells as null, values exact."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path", "content")
+    return records(parsed_files(files)).drop("path")
 
 
 def bulk_actions(serving: DataFrame, index: str) -> DataFrame:
