@@ -51,7 +51,7 @@ def _prepend_header(header: str):
                 continue
             if not started:
                 started = True
-                yield pa.RecordBatch.from_arrays([pa.array([header], pa.string())], names=["value"])
+                yield pa.RecordBatch.from_arrays([pa.array([header], batch.schema.field(0).type)], schema=batch.schema)
             yield batch
 
     return run

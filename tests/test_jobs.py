@@ -7,6 +7,7 @@ import glob
 import json
 import math
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -201,9 +202,7 @@ def test_rerun_after_stop_adds_no_record_twice(spark, scratch_dir):
     ledger_files = glob.glob(f"{state}/ledger/run_id={run['run_id']}")
     assert ledger_files
     for d in ledger_files:
-        for f in glob.glob(os.path.join(d, "*")):
-            os.remove(f)
-        os.rmdir(d)
+        shutil.rmtree(d)
     again = extract_run(spark, files, state, limit=5)
     assert again["run_id"] == run["run_id"]
     got = [r.path for r in spark.read.parquet(f"{state}/records").collect()]
