@@ -20,6 +20,14 @@ from pyspark.sql import functions as F
 from notaflow.operators import ledger as L
 from notaflow.operators.extract import notes, record_columns
 from notaflow.schema import FAILED, PROCESSED, RECORD_COLUMNS
+
+# Stored layouts of the run state; explicit so an empty run reads back as no rows.
+BATCH_SCHEMA = "path STRING, source_filename STRING, run_id BIGINT"
+RECORDS_SCHEMA = (
+    "path STRING, modification_time TIMESTAMP, "
+    + ", ".join(f"`{c}` STRING" for c in RECORD_COLUMNS)
+    + ", run_id BIGINT"
+)
 from notaflow.session import spread
 from notaflow.sources.note_files import scan_files, scan_listing
 
@@ -43,6 +51,11 @@ def _write_partition(df: DataFrame, path: str) -> None:
     )
 
 
+def read_run_records(spark: SparkSession, path: str) -> DataFrame:
+    """Records of every run stored under ``path``, with ``path``, ``modification_time`` and ``run_id``."""
+    return spark.read.schema(RECORDS_SCHEMA).parquet(path)
+
+
 def extract_run(
     spark: SparkSession,
     files: DataFrame,
@@ -61,7 +74,7 @@ def extract_run(
     candidates = select(scan_listing(files), ledger).select("path", "source_filename")
     batch = L.next_batch(candidates, limit).select("path", "source_filename") if limit else candidates
     _write_partition(batch.withColumn("run_id", F.lit(run).cast("long")), f"{state}/batches")
-    batch = spark.read.parquet(f"{state}/batches").filter(F.col("run_id") == run).drop("run_id")
+    batch = spark.read.schema(BATCH_SCHEMA).parquet(f"{state}/batches").filter(F.col("run_id") == run).drop("run_id")
 
     chosen = scan_files(files).join(batch.select("path"), "path", "left_semi")
     noted = notes(spread(chosen, key="path"))
@@ -70,7 +83,7 @@ def extract_run(
     )
     _write_partition(records.select("path", "modification_time", *RECORD_COLUMNS, "run_id"), records_path)
 
-    written = spark.read.parquet(records_path).filter(F.col("run_id") == run).select("path").distinct()
+    written = read_run_records(spark, records_path).filter(F.col("run_id") == run).select("path").distinct()
     entries = batch.join(written.withColumn("_ok", F.lit(True)), "path", "left").select(
         "source_filename",
         F.when(F.col("_ok"), F.lit(PROCESSED)).otherwise(F.lit(FAILED)).alias("status"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaflow.operators import ledger as L
-from notaflow.operators.incremental import extract_run, failed_only_candidates, pending_candidates
+from notaflow.operators.incremental import extract_run, failed_only_candidates, pending_candidates, read_run_records
 from notaflow.plans.tables import read_table, table_path
 from notaflow.schema import RECORD_COLUMNS
 from notaflow.session import new_work_dir
@@ -83,7 +83,7 @@ def incremental_extract(spark: SparkSession, folder: str, limit: int | None = No
     returned.
     """
     run = _run(spark, folder, limit, pending_candidates)
-    return spark.read.parquet(run["records"]).filter(F.col("run_id") == run["run_id"]).select(*RECORD_COLUMNS)
+    return read_run_records(spark, run["records"]).filter(F.col("run_id") == run["run_id"]).select(*RECORD_COLUMNS)
 
 
 def ledger_after_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,5 +95,5 @@ def ledger_after_run(spark: SparkSession, folder: str) -> DataFrame:
 def retry_failed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Re-extract files whose names only ever failed; returns their records with paths."""
     run = _run(spark, folder, None, failed_only_candidates)
-    records = spark.read.parquet(run["records"]).filter(F.col("run_id") == run["run_id"])
+    records = read_run_records(spark, run["records"]).filter(F.col("run_id") == run["run_id"])
     return records.select("path", *RECORD_COLUMNS)

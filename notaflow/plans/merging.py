@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from notaflow.operators import ledger as L
 from notaflow.operators import merge as M
-from notaflow.operators.incremental import extract_run
+from notaflow.operators.incremental import extract_run, read_run_records
 from notaflow.plans.publishing import dedupe_records
 from notaflow.plans.tables import read_table
 from notaflow.session import new_work_dir
@@ -24,7 +24,7 @@ def upsert_job(spark: SparkSession, folder: str, state: str) -> DataFrame:
     M.store_current(dedupe_records(spark, folder), current)
     L.seed_ledger(read_table(spark, folder, "extract_ledger"), f"{state}/ledger")
     run = extract_run(spark, read_table(spark, folder, "note_files"), state)
-    new = spark.read.parquet(run["records"]).filter(F.col("run_id") == run["run_id"])
+    new = read_run_records(spark, run["records"]).filter(F.col("run_id") == run["run_id"])
     latest = M.latest_per_name(new, ["modification_time", "path"])
     M.merge_into(spark, latest, current, f"{state}/staging-{run['run_id']}")
     return M.read_current(spark, current)

@@ -60,4 +60,6 @@ def extract_stream(spark: SparkSession, files: DataFrame, ledger: DataFrame, sta
 
 
 def records_from_state(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/records").select(*RECORD_COLUMNS)
+    """Records the stream has written so far; no rows before its first non-empty micro-batch."""
+    schema = ", ".join(["path STRING"] + [f"`{c}` STRING" for c in RECORD_COLUMNS])
+    return spark.read.schema(schema).parquet(f"{state}/records").select(*RECORD_COLUMNS)
