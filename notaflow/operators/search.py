@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from notaflow.functions.stemming import light_stem
 from notaflow.functions.text import analyze
 from notaflow.schema import SEARCH_FIELDS
 
@@ -60,6 +61,28 @@ def query_terms(query) -> "F.Column":
     return F.array_sort(F.array_distinct(analyze(query)))
 
 
+def stemmed_terms(terms, stop_words: list[str]) -> "F.Column":
+    """Terms without stop words, each reduced to its Portuguese light stem."""
+    kept = F.filter(terms, lambda t: ~t.isin(stop_words))
+    return F.transform(kept, light_stem)
+
+
+def stemmed_query_terms(query, stop_words: list[str]) -> "F.Column":
+    """Distinct stems of a query's non-stop-word terms, sorted."""
+    return F.array_sort(F.array_distinct(stemmed_terms(analyze(query), stop_words)))
+
+
+def stemmed_postings(postings: DataFrame, stop_words: list[str]) -> DataFrame:
+    """Postings over stems: stop words dropped, term counts of words sharing a stem summed.
+
+    Stemming is a column expression over the postings rows; the sum is a
+    partial aggregation, so no term's rows meet in one task before the shuffle.
+    """
+    kept = postings.filter(~F.col("term").isin(stop_words))
+    stems = kept.select("field", light_stem(F.col("term")).alias("term"), "source_filename", "tf")
+    return stems.groupBy("field", "term", "source_filename").agg(F.sum("tf").cast("long").alias("tf"))
+
+
 def _field_stats(postings: DataFrame, n_docs: int) -> DataFrame:
     """Per field: the average field length over all ``n_docs`` names (names without the field count 0)."""
     return postings.groupBy("field").agg((F.sum("tf") / F.lit(float(n_docs))).alias("avglen"))
@@ -114,12 +137,19 @@ def count_names(published: DataFrame) -> int:
     return published.filter(F.col("source_filename").isNotNull()).select("source_filename").distinct().count()
 
 
-def search(postings: DataFrame, n_docs: int, field: str, query: str, k: int = DEFAULT_K) -> DataFrame:
-    """Top ``k`` names for one query on one field: (rank, source_filename, score)."""
+def search(
+    postings: DataFrame, n_docs: int, field: str, query: str, k: int = DEFAULT_K, terms_of=query_terms
+) -> DataFrame:
+    """Top ``k`` names for one query on one field: (rank, source_filename, score).
+
+    ``terms_of`` turns the query text into its array of distinct terms, with
+    the same analysis that built ``postings``.
+    """
     spark = postings.sparkSession
     if k is None:
         k = DEFAULT_K
-    q = spark.range(1).select(F.lit("q").alias("qkey"), F.lit(field).alias("field"), F.explode(query_terms(F.lit(query))).alias("term"))
+    terms = terms_of(F.lit(query))
+    q = spark.range(1).select(F.lit("q").alias("qkey"), F.lit(field).alias("field"), F.explode(terms).alias("term"))
     if k <= 0:
         q = q.limit(0)
     scores = score_queries(q, postings, n_docs)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notaflow.functions.stemming import portuguese_stop_words
 from notaflow.operators import search as S
 from notaflow.plans.publishing import _published
 from notaflow.plans.tables import read_table
@@ -34,6 +35,29 @@ def search_text(
     return S.search(postings, n_docs, field, query, k)
 
 
+def search_text_stemmed(
+    spark: SparkSession,
+    folder: str,
+    field: str = DEFAULT_FIELD,
+    query: str = DEFAULT_QUERY,
+    k: int = S.DEFAULT_K,
+    stop_words: list[str] | None = None,
+) -> DataFrame:
+    """Top-k published names for one query on one field, by BM25 over Portuguese stems.
+
+    Records and query are analysed alike: NFC, lower case, letter-and-digit
+    runs, stop words dropped (Spark ML's Portuguese list by default), then
+    the light stem of each word, so singular and plural or feminine and
+    masculine forms find each other. Field lengths count the kept words.
+    """
+    stop = portuguese_stop_words() if stop_words is None else list(stop_words)
+    published = _published(spark, folder, keep=())
+    out = new_work_dir(spark, "stemmed-postings")
+    S.stemmed_postings(S.build_postings(published), stop).write.mode("overwrite").parquet(out)
+    postings = spark.read.parquet(out)
+    return S.search(postings, S.count_names(published), field, query, k, lambda q: S.stemmed_query_terms(q, stop))
+
+
 def answer_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked answers for every logged search request on a known text field."""
     postings, n_docs = stored_index(spark, folder)
