@@ -15,6 +15,8 @@ import pytest
 
 from notaflow.plans import (
     analytics,
+    catalog,
+    catalog_sql,
     extraction,
     extraction_sql,
     ledgering,
@@ -31,8 +33,8 @@ from notaflow.plans import (
 )
 
 FOLDERS = ["sf0.001", "odd"]
-JOB_MODULES = [extraction, analytics, ledgering, merging, publishing, reporting, searching, streams]
-SQL_MODULES = [extraction_sql, ledgering_sql, merging_sql, publishing_sql, reporting_sql, searching_sql]
+JOB_MODULES = [catalog, extraction, analytics, ledgering, merging, publishing, reporting, searching, streams]
+SQL_MODULES = [catalog_sql, extraction_sql, ledgering_sql, merging_sql, publishing_sql, reporting_sql, searching_sql]
 
 
 def _cases():
