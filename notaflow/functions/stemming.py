@@ -14,21 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from notaflow.functions.text import let
+
 # Accented letters and the plain letters they fold to, position by position.
 ACCENTED = "àáâäãòóôöõèéêëùúûüìíîïç"
 PLAIN = "aaaaaoooooeeeeuuuuiiiic"
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` applied to ``value`` bound once as a lambda variable.
-
-    Each rule tests its input many times; binding it keeps the expression
-    (and the generated code) linear in the number of steps instead of
-    copying the previous step into every test.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _cut(w: Column, n: int) -> Column:
     return F.left(w, F.length(w) - n)
 
@@ -86,10 +78,10 @@ def light_stem(term: Column, min_length: int = 4) -> Column:
     """Stem of a lower-case Portuguese word; words shorter than ``min_length`` stay as they are."""
 
     def stem(t: Column) -> Column:
-        reduced = _let(_let(_let(t, remove_plural), _feminine_step), _vowel_step)
+        reduced = let(let(let(t, remove_plural), _feminine_step), _vowel_step)
         return F.when(F.length(t) < min_length, t).otherwise(F.translate(reduced, ACCENTED, PLAIN))
 
-    return _let(term, stem)
+    return let(term, stem)
 
 
 def portuguese_stop_words() -> list[str]:

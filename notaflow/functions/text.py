@@ -13,6 +13,16 @@ _LEADING_WS = rf"^{WS}+"
 _TRAILING_WS = rf"(?<!{WS}){WS}+\z"
 
 
+def let(value: Column, body) -> Column:
+    """``body`` applied to ``value`` bound once as a lambda variable.
+
+    A rule that tests its input many times would otherwise copy the input's
+    whole expression into every test, so the expression, the generated code
+    and the work grow with each reference.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def strip(c: Column) -> Column:
     """Remove whitespace at both ends, as Python's ``str.strip()`` does."""
     return F.regexp_replace(F.regexp_replace(c, _TRAILING_WS, ""), _LEADING_WS, "")

@@ -11,37 +11,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notaflow.functions.text import has_text
+from notaflow.functions.text import has_text, let
 from notaflow.schema import RECORD_COLUMNS, RECORD_KEYS
 
-CORRUPT = "_corrupt_record"
 _JSON_WS = "[ \\t\\n\\r]*"
 
 
-def _variant_schema() -> str:
-    fields = ", ".join(f"`{k}` VARIANT" for k in RECORD_KEYS)
-    return f"STRUCT<{fields}, {CORRUPT} STRING>"
+def _variant_struct() -> str:
+    fields = ", ".join(f"`{k}`: VARIANT" for k in RECORD_KEYS)
+    return f"STRUCT<{fields}>"
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``blank``, ``valid`` and the parsed struct ``rec`` to each line.
 
-    A line is valid when it holds exactly one JSON object: the parser accepts
-    it, it starts with '{' and ends with '}', and wrapped in brackets it is an
-    array of one element (so two objects in a row are refused).
+    A line is valid when it holds exactly one JSON object: it starts with '{'
+    and ends with '}', and wrapped in brackets it parses as an array of
+    exactly one element (so truncated text and two objects in a row are
+    refused). That single parse also yields the 14 values, as VARIANTs.
+
+    The parsed struct comes out of a generator, so a later filter on
+    ``valid`` stays above it instead of being pushed into the scan with the
+    parse copied into it: every line is parsed once.
     """
     line = F.col(line_col)
-    parsed = F.from_json(
-        line,
-        _variant_schema(),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"},
-    )
     blank = F.coalesce(~has_text(line), F.lit(True))
     shaped = line.rlike(f"^{_JSON_WS}\\{{") & line.rlike(f"\\}}{_JSON_WS}\\z")
-    single = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    out = lines.withColumn("blank", blank).withColumn("rec", F.when(~F.col("blank"), parsed))
-    valid = ~F.col("blank") & shaped & single & F.col("rec").isNotNull() & F.col(f"rec.{CORRUPT}").isNull()
-    return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    wrapped = F.from_json(
+        F.concat(F.lit("["), line, F.lit("]")),
+        f"ARRAY<{_variant_struct()}>",
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"},
+    )
+    rec = let(wrapped, lambda w: F.when(~blank & shaped & F.coalesce(F.size(w) == 1, F.lit(False)), F.get(w, 0)))
+    parsed = F.struct(blank.alias("blank"), rec.alias("rec"))
+    out = lines.select("*", F.inline(F.array(parsed)))
+    return out.withColumn("valid", F.col("rec").isNotNull())
 
 
 def field(key: str) -> Column:

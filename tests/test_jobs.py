@@ -312,3 +312,43 @@ def test_empty_coverage_is_twelve_zero_rows(spark):
     assert len(rows) == 12 and all(r.extracted == 0 and r.missing == 0 and r.rate == 0.0 for r in rows)
     tiers = {r.tier: r.fields for r in C.coverage_tiers(C.field_coverage(flagged)).collect()}
     assert tiers["full"] == "Nenhum" and tiers["partial"] == "Nenhum"
+
+
+def test_line_validity_matches_python_json(spark):
+    import json as pyjson
+
+    from notaflow.sources import records as R
+
+    # made-up extraction output lines, valid and broken in the ways a writer can break them
+    lines = [
+        '{"source_filename": "a.pdf", "cid": "C50"}',
+        '  {"source_filename": "b.pdf"}  ',
+        "{}",
+        '{"a": 1} {"b": 2}',
+        '{"a": 1},{"b": 2}',
+        '[{"a": 1}]',
+        "5",
+        '"texto"',
+        '{"a": 1} x',
+        '{"source_filename": "c.pdf", "desfecho": "Favo',
+        "{'a': 1}",
+        '{"a": 1}}',
+        "",
+        "   ",
+        '{"Classificação": "x", "objeto": ["a", "b"], "cid": null, "n_nota_tecnica": 12}',
+    ]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "batch_file string, line_no long, line string")
+    got = {r.line_no: (r.blank, r.valid) for r in R.parse_lines(df).collect()}
+
+    def expected(line):
+        if not line.strip():
+            return True, False
+        try:
+            return False, isinstance(pyjson.loads(line), dict)
+        except ValueError:
+            return False, False
+
+    assert got == {i: expected(line) for i, line in enumerate(lines)}
+    values = R.read_records(df).filter("line_no = 14").first()
+    assert values.classificacao == "x" and values.objeto == '["a","b"]' and values.cid is None
+    assert values.n_nota_tecnica == "12"
