@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from notaflow.functions import patterns as P
-from notaflow.functions.text import first_match, last_match, section, split_whitespace, strip
+from notaflow.functions.text import first_match, last_match, let, section, split_whitespace, strip
 
 NOTE_LABEL = "Nota Técnica"
 OPINION_LABEL = "Parecer"
@@ -89,23 +89,38 @@ def conclusion_section(text: Column) -> Column:
 
 
 def outcome(text: Column) -> Column:
-    """Outcome label from the conclusion, or inferred from the end of the text."""
-    concl = F.lower(conclusion_section(text))
+    """Outcome label from the conclusion, or inferred from the end of the text.
+
+    The conclusion is cut out once and bound to a variable for the tests.
+    """
     tail = F.lower(F.right(text, F.lit(TAIL_WINDOW)))
-    return (
-        F.when(concl.isNotNull() & concl.contains("desfavorável"), F.lit(UNFAVOURABLE))
-        .when(concl.isNotNull() & concl.contains("favorável"), F.lit(FAVOURABLE))
-        .when(concl.isNotNull() & concl.contains("parcialmente"), F.lit(PARTIAL))
-        .when(concl.isNotNull(), F.lit(INCONCLUSIVE))
-        .when(F.coalesce(tail.contains("favorável"), F.lit(False)), F.lit(INFERRED))
-        .otherwise(F.lit(NOT_IDENTIFIED))
-    )
+
+    def label(concl: Column) -> Column:
+        return (
+            F.when(concl.isNotNull() & concl.contains("desfavorável"), F.lit(UNFAVOURABLE))
+            .when(concl.isNotNull() & concl.contains("favorável"), F.lit(FAVOURABLE))
+            .when(concl.isNotNull() & concl.contains("parcialmente"), F.lit(PARTIAL))
+            .when(concl.isNotNull(), F.lit(INCONCLUSIVE))
+            .when(F.coalesce(tail.contains("favorável"), F.lit(False)), F.lit(INFERRED))
+            .otherwise(F.lit(NOT_IDENTIFIED))
+        )
+
+    return let(F.lower(conclusion_section(text)), label)
 
 
 def dispatch_date(text: Column) -> Column:
-    """Last place-and-date line as '<day> de <month> de <year>', original spelling."""
-    day, month, year = (last_match(text, P.DATE, g) for g in (1, 2, 3))
-    return F.concat(day, F.lit(" de "), month, F.lit(" de "), year)
+    """Last place-and-date line as '<day> de <month> de <year>', original spelling.
+
+    The text is scanned once for the last whole match; its day, month and
+    year are then read from that short match, which the pattern matches the
+    same way on its own.
+    """
+
+    def rebuild(line: Column) -> Column:
+        day, month, year = (F.regexp_extract(line, P.DATE, g) for g in (1, 2, 3))
+        return F.concat(day, F.lit(" de "), month, F.lit(" de "), year)
+
+    return let(last_match(text, P.DATE, 0), lambda line: F.when(line.isNotNull(), rebuild(line)))
 
 
 def _month_map() -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from notaflow.functions.stemming import light_stem
 from notaflow.functions.text import analyze
 from notaflow.schema import SEARCH_FIELDS
+from notaflow.session import materialize
 
 K1 = 1.2
 B = 0.75
@@ -96,7 +97,8 @@ def score_queries(queries: DataFrame, postings: DataFrame, n_docs: int) -> DataF
     computed for the matched names only.
     """
     wanted = queries.select("field", "term").distinct()
-    hits = postings.join(wanted, ["field", "term"], "left_semi")
+    # the postings of query terms feed three branches below; find them once
+    hits = materialize(postings.join(wanted, ["field", "term"], "left_semi"))
     df = hits.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     matched_names = hits.select("field", "source_filename").distinct()
     lengths = postings.join(matched_names, ["field", "source_filename"], "left_semi").groupBy(
@@ -176,8 +178,10 @@ def answer_requests(requests: DataFrame, postings: DataFrame, n_docs: int) -> Da
     Each distinct (field, terms) query is scored once and ranked up to the
     largest k asked for it; requests then take their own first k rows.
     """
-    ok = answerable(requests)
-    distinct_q = ok.groupBy("qkey", "field").agg(F.max("k").alias("k"), F.first("terms").alias("terms"))
+    ok = materialize(answerable(requests))
+    distinct_q = materialize(
+        ok.groupBy("qkey", "field").agg(F.max("k").alias("k"), F.first("terms").alias("terms"))
+    )
     q_terms = distinct_q.select("qkey", "field", F.explode("terms").alias("term"))
     scores = score_queries(q_terms, postings, n_docs)
     ranked = top_k(scores, distinct_q.select("qkey", "field", "k"))

@@ -19,12 +19,30 @@ def build_postings(spark: SparkSession, folder: str) -> DataFrame:
     return S.build_postings(_published(spark, folder, keep=()))
 
 
-def stored_index(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """Write the postings once, read them back, and count the indexed names (BM25's N)."""
-    published = _published(spark, folder, keep=())
-    out = new_work_dir(spark, "postings")
-    S.build_postings(published).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out), S.count_names(published)
+def stored_published(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The published records written once under ``out`` and read back.
+
+    The record lines are parsed a single time; the postings and the count
+    of names (BM25's N, which reads the name column only) both come from
+    the stored copy.
+    """
+    _published(spark, folder, keep=()).write.mode("overwrite").parquet(f"{out}/published")
+    return spark.read.parquet(f"{out}/published")
+
+
+def stored_index(spark: SparkSession, folder: str, stop_words: list[str] | None = None) -> tuple[DataFrame, int]:
+    """Write the postings once, read them back, and count the indexed names (BM25's N).
+
+    With ``stop_words`` the postings are over Portuguese light stems of the
+    words that are not stop words.
+    """
+    out = new_work_dir(spark, "index")
+    published = stored_published(spark, folder, out)
+    postings = S.build_postings(published)
+    if stop_words is not None:
+        postings = S.stemmed_postings(postings, stop_words)
+    postings.write.mode("overwrite").parquet(f"{out}/postings")
+    return spark.read.parquet(f"{out}/postings"), S.count_names(published)
 
 
 def search_text(
@@ -51,11 +69,8 @@ def search_text_stemmed(
     masculine forms find each other. Field lengths count the kept words.
     """
     stop = portuguese_stop_words() if stop_words is None else list(stop_words)
-    published = _published(spark, folder, keep=())
-    out = new_work_dir(spark, "stemmed-postings")
-    S.stemmed_postings(S.build_postings(published), stop).write.mode("overwrite").parquet(out)
-    postings = spark.read.parquet(out)
-    return S.search(postings, S.count_names(published), field, query, k, lambda q: S.stemmed_query_terms(q, stop))
+    postings, n_docs = stored_index(spark, folder, stop)
+    return S.search(postings, n_docs, field, query, k, lambda q: S.stemmed_query_terms(q, stop))
 
 
 def answer_search_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the checkpoint folder, with its lineage cut.
+
+    Used where a plan would otherwise recompute the same input for several
+    branches; a lost executor re-reads the stored copy instead of replaying
+    the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def spread(df: DataFrame, key: str | None = None, min_partitions: int | None = None) -> DataFrame:
     """Repartition (by ``key`` when given) if the input has fewer partitions than cores.
 
