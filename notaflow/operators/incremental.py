@@ -51,6 +51,25 @@ def _write_partition(df: DataFrame, path: str) -> None:
     )
 
 
+# Largest candidate listing (paths) broadcast to pick the chosen files' contents;
+# about 100 bytes per path keeps it near 50 MB.
+BROADCAST_PATHS = 500_000
+
+
+def chosen_files(files: DataFrame, batch: DataFrame, broadcast_limit: int = BROADCAST_PATHS) -> DataFrame:
+    """The stored files whose paths are in ``batch``, with their content.
+
+    A listing of at most ``broadcast_limit`` paths (counted first) is
+    broadcast, so the scan keeps only the chosen files and their contents are
+    never shuffled; a larger listing is joined with a shuffle, which then
+    moves a share of the corpus that the run reads anyway.
+    """
+    paths = batch.select("path")
+    if paths.count() <= broadcast_limit:
+        paths = F.broadcast(paths)
+    return scan_files(files).join(paths, "path", "left_semi")
+
+
 def read_run_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of every run stored under ``path``, with ``path``, ``modification_time`` and ``run_id``."""
     return spark.read.schema(RECORDS_SCHEMA).parquet(path)
@@ -76,7 +95,7 @@ def extract_run(
     _write_partition(batch.withColumn("run_id", F.lit(run).cast("long")), f"{state}/batches")
     batch = spark.read.schema(BATCH_SCHEMA).parquet(f"{state}/batches").filter(F.col("run_id") == run).drop("run_id")
 
-    chosen = scan_files(files).join(batch.select("path"), "path", "left_semi")
+    chosen = chosen_files(files, batch)
     noted = notes(spread(chosen, key="path"))
     records = noted.filter(~F.col("failed")).select(
         "path", "modification_time", *record_columns(), F.lit(run).cast("long").alias("run_id")
