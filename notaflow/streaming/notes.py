@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from notaflow.operators import ledger as L
 from notaflow.operators.extract import notes, record_columns
+from notaflow.operators.incremental import chosen_files
 from notaflow.schema import FAILED, LEDGER_SCHEMA, PROCESSED, RECORD_COLUMNS
 from notaflow.sources.note_files import scan_files
 from notaflow.streaming.runner import BATCH_COL, path_exists, run_until_drained, write_batch_partition
@@ -37,8 +38,10 @@ def extract_stream(spark: SparkSession, files: DataFrame, ledger: DataFrame, sta
     base_run = spark.read.parquet(f"{state}/base_run").first().base_run
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        candidates = scan_files(batch).join(processed, "source_filename", "left_anti")
-        noted = notes(candidates).persist()
+        # names are compared on the listing; contents are then picked by path
+        listing = scan_files(batch).select("path", "source_filename")
+        candidates = listing.join(processed, "source_filename", "left_anti")
+        noted = notes(chosen_files(batch, candidates)).persist()
         try:
             records = noted.filter(~F.col("failed")).select("path", *record_columns())
             write_batch_partition(
