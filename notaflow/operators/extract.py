@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notaflow.functions import fields as X
-from notaflow.operators.pages import HEAD_PAGES, TAIL_PAGES, with_pages, assemble, kept_pages
+from notaflow.operators.pages import HEAD_PAGES, TAIL_PAGES, PageDecoder, assemble, kept_pages, with_pages
 from notaflow.schema import RECORD_COLUMNS
 
 
-def notes(files: DataFrame, head: int = HEAD_PAGES, tail: int = TAIL_PAGES) -> DataFrame:
-    """Scanned files with ``failed`` and their assembled ``inteiro_teor`` (null when failed)."""
-    paged = with_pages(files)
+def notes(
+    files: DataFrame, head: int = HEAD_PAGES, tail: int = TAIL_PAGES, decoder: PageDecoder | None = None
+) -> DataFrame:
+    """Scanned files with ``failed`` and their assembled ``inteiro_teor`` (null when failed).
+
+    ``decoder`` turns a file's bytes into page texts for formats other than
+    form-feed separated UTF-8 text (see ``pages.with_pages``).
+    """
+    paged = with_pages(files, decoder)
     return paged.withColumn("inteiro_teor", assemble(kept_pages(F.col("pages"), head, tail))).drop(
-        "pages", "content"
+        "pages", "content", "error"
     )
 
 

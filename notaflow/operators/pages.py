@@ -1,15 +1,23 @@
 """From stored files to page rows and assembled note text.
 
-A stored note is UTF-8 text whose pages are separated by form feeds. All
-page work happens inside each row with array functions, so reading a corpus,
-choosing the pages and assembling the text needs no shuffle.
+A stored note is UTF-8 text whose pages are separated by form feeds, split
+inside the JVM. Other formats (such as PDF) plug in a Python decoder that
+turns a file's bytes into its page texts; it runs on the executors over
+Arrow batches. Either way each file becomes one row with an array of pages,
+so choosing the pages and assembling the text needs no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A decoder returns the page texts of one file's bytes, in order; None stands
+# for an unreadable page, and an exception fails the whole file.
+PageDecoder = Callable[[bytes], list]
+
 PAGE_BREAK = "\x0c"
 HEAD_PAGES = 10
 TAIL_PAGES = 10
@@ -42,11 +50,49 @@ def note_text(content: Column, head: int = HEAD_PAGES, tail: int = TAIL_PAGES) -
     return assemble(kept_pages(page_array(content), head, tail))
 
 
-def with_pages(files: DataFrame) -> DataFrame:
-    """Add ``failed`` and the ``pages`` array (null for failed files)."""
-    return files.withColumn("failed", ~is_readable(F.col("content"))).withColumn(
-        "pages", page_array(F.col("content"))
-    )
+def _decode_batches(decoder: PageDecoder, names: list[str]):
+    """Arrow function: each file's pages from ``decoder``, with ``failed`` and ``error``."""
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            contents = batch.column(batch.schema.get_field_index("content")).to_pylist()
+            pages, failed, errors = [], [], []
+            for content in contents:
+                try:
+                    decoded = [None if p is None else str(p) for p in decoder(bytes(content or b""))]
+                    pages.append(decoded)
+                    failed.append(False)
+                    errors.append(None)
+                except Exception as exc:  # any failure to open a file fails that file alone
+                    pages.append(None)
+                    failed.append(True)
+                    errors.append(f"{type(exc).__name__}: {exc}"[:1000])
+            kept = [batch.column(batch.schema.get_field_index(n)) for n in names]
+            arrays = kept + [pa.array(failed, pa.bool_()), pa.array(pages, pa.list_(pa.string())), pa.array(errors, pa.string())]
+            yield pa.RecordBatch.from_arrays(arrays, names=names + ["failed", "pages", "error"])
+
+    return run
+
+
+def with_pages(files: DataFrame, decoder: PageDecoder | None = None) -> DataFrame:
+    """Add ``failed`` and the ``pages`` array (null for failed files).
+
+    Without a decoder, content is UTF-8 text split on form feeds; empty or
+    invalid content fails. With a decoder, its page texts are used (an
+    unreadable page counts as empty) and its exception fails the file; the
+    content column is dropped, and ``error`` holds the failure.
+    """
+    if decoder is None:
+        return files.withColumn("failed", ~is_readable(F.col("content"))).withColumn(
+            "pages", page_array(F.col("content"))
+        )
+    names = [c for c in files.columns if c != "content"]
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema.fields if f.name != "content")
+    schema = f"{kept}, failed boolean, pages array<string>, error string"
+    decoded = files.mapInArrow(_decode_batches(decoder, names), schema)
+    return decoded.withColumn("pages", F.transform("pages", lambda p: F.coalesce(p, F.lit(""))))
 
 
 def decode_pages(files: DataFrame) -> DataFrame:

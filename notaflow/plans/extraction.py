@@ -22,9 +22,13 @@ def _readable_notes(spark: SparkSession, folder: str) -> DataFrame:
     return scanned_notes(spark, folder).filter(~F.col("failed"))
 
 
-def extract_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The 14-column record of every readable note file, with its path."""
-    return _extract(scanned_notes(spark, folder))
+def extract_records(spark: SparkSession, folder: str, decoder: PG.PageDecoder | None = None) -> DataFrame:
+    """The 14-column record of every readable note file, with its path.
+
+    ``decoder`` reads page texts from file bytes in other formats; by default
+    files are UTF-8 text with form-feed page breaks.
+    """
+    return _extract(scanned_notes(spark, folder, decoder))
 
 
 def _one_field(spark: SparkSession, folder: str, column) -> DataFrame:

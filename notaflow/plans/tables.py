@@ -24,6 +24,6 @@ def scanned_files(spark: SparkSession, folder: str) -> DataFrame:
     return spread(scan_files(files), key="path")
 
 
-def scanned_notes(spark: SparkSession, folder: str) -> DataFrame:
-    """Considered files with ``failed`` and the assembled note text."""
-    return notes(scanned_files(spark, folder))
+def scanned_notes(spark: SparkSession, folder: str, decoder=None) -> DataFrame:
+    """Considered files with ``failed`` and the assembled note text (pages from ``decoder`` when given)."""
+    return notes(scanned_files(spark, folder), decoder=decoder)

@@ -352,3 +352,39 @@ def test_line_validity_matches_python_json(spark):
     values = R.read_records(df).filter("line_no = 14").first()
     assert values.classificacao == "x" and values.objeto == '["a","b"]' and values.cid is None
     assert values.n_nota_tecnica == "12"
+
+
+def test_python_decoder_gives_the_same_records(spark, data_root):
+    from notaflow.plans import extraction
+
+    def form_feed_decoder(content: bytes) -> list:
+        """The built-in page rule written as a Python decoder."""
+        if not content:
+            raise ValueError("empty file")
+        return content.decode("utf-8").split("\x0c")
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is absent")
+    built_in = extraction.extract_records(spark, folder)
+    decoded = extraction.extract_records(spark, folder, decoder=form_feed_decoder)
+    assert decoded.columns == built_in.columns
+    assert sorted(decoded.collect()) == sorted(built_in.collect())
+
+
+def test_decoder_failures_stay_with_their_file(spark):
+    from notaflow.operators import pages as PG
+
+    def picky(content: bytes) -> list:
+        if content.startswith(b"%bad"):
+            raise RuntimeError("cannot open")
+        return [None, content.decode("utf-8")]
+
+    # made-up file contents
+    files = spark.createDataFrame(
+        [("x/a.pdf", bytearray(b"%bad")), ("x/b.pdf", bytearray(b"texto"))], "path string, content binary"
+    )
+    rows = {r.path: r for r in PG.with_pages(files, picky).collect()}
+    assert rows["x/a.pdf"].failed and rows["x/a.pdf"].pages is None
+    assert rows["x/a.pdf"].error == "RuntimeError: cannot open"
+    assert not rows["x/b.pdf"].failed and rows["x/b.pdf"].pages == ["", "texto"]
