@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from notaflow.operators import publish as PB
 from notaflow.plans.tables import read_table
+from notaflow.schema import COVERAGE_FIELDS, KEY_TO_COLUMN
 from notaflow.sources import records as R
 from notaflow.sources.note_files import scan_listing
 
@@ -57,3 +58,60 @@ def corpus_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         "archived",
         status.alias("status"),
     )
+
+
+def reextraction_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields whose value changed between the first and the latest record of a re-extracted name.
+
+    Over valid record lines with a non-empty string name, a name's first
+    record is the one with the smallest (batch_file, line_no) and its latest
+    the greatest, as in dedupe_records. For every name with two or more
+    records, one row per metadata field (the 12 of the coverage report)
+    whose text differs between the two, null and a value counting as
+    different: source_filename, records, ord, field, first_batch_file,
+    latest_batch_file, first_value and latest_value.
+
+    ``min_by`` and ``max_by`` over the 12 values (never the full text) are
+    partial aggregations, so a name written thousands of times reaches the
+    shuffle as one small row per task.
+    """
+    valid = R.valid_lines(read_table(spark, folder, "record_lines"))
+    columns = [KEY_TO_COLUMN.get(k, k) for k in COVERAGE_FIELDS]
+    values = valid.select(
+        PB.name_key(R.field("source_filename")).alias("source_filename"),
+        F.struct("batch_file", "line_no").alias("at"),
+        F.struct(F.col("batch_file"), *[R.as_text(R.field(k)).alias(c) for k, c in zip(COVERAGE_FIELDS, columns)]).alias("v"),
+    ).filter(F.col("source_filename").isNotNull())
+    per_name = values.groupBy("source_filename").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min_by("v", "at").alias("first"),
+        F.max_by("v", "at").alias("latest"),
+    )
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("ord"),
+                F.lit(k).alias("field"),
+                F.col(f"first.{c}").alias("first_value"),
+                F.col(f"latest.{c}").alias("latest_value"),
+            )
+            for i, (k, c) in enumerate(zip(COVERAGE_FIELDS, columns), 1)
+        ]
+    )
+    changed = per_name.filter(F.col("records") >= 2).select(
+        "source_filename",
+        "records",
+        F.col("first.batch_file").alias("first_batch_file"),
+        F.col("latest.batch_file").alias("latest_batch_file"),
+        F.explode(pairs).alias("p"),
+    )
+    return changed.filter(~F.col("p.first_value").eqNullSafe(F.col("p.latest_value"))).select(
+        "source_filename",
+        "records",
+        F.col("p.ord").cast("int").alias("ord"),
+        "p.field",
+        "first_batch_file",
+        "latest_batch_file",
+        "p.first_value",
+        "p.latest_value",
+    )
