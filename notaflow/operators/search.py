@@ -20,6 +20,10 @@ K1 = 1.2
 B = 0.75
 DEFAULT_K = 10
 SALT_BUCKETS = 32
+# A query asked more often than this is spread over several join tasks,
+# one more per this many requests, up to MAX_REQUEST_SALTS.
+REQUESTS_PER_SALT = 100_000
+MAX_REQUEST_SALTS = 64
 
 # Serving field name -> published column holding its text.
 _SOURCE_COLUMN = {"assunto": "Assunto"}
@@ -180,17 +184,51 @@ def answer_requests(requests: DataFrame, postings: DataFrame, n_docs: int) -> Da
     """
     ok = materialize(answerable(requests))
     distinct_q = materialize(
-        ok.groupBy("qkey", "field").agg(F.max("k").alias("k"), F.first("terms").alias("terms"))
+        ok.groupBy("qkey", "field").agg(
+            F.max("k").alias("k"), F.first("terms").alias("terms"), F.count(F.lit(1)).alias("asked")
+        )
     )
     q_terms = distinct_q.select("qkey", "field", F.explode("terms").alias("term"))
     scores = score_queries(q_terms, postings, n_docs)
     ranked = top_k(scores, distinct_q.select("qkey", "field", "k"))
-    answers = ok.select("request_id", "qkey", "field", F.col("k").alias("want")).join(ranked, ["qkey", "field"])
-    return answers.filter(F.col("rank") <= F.col("want")).select(
+    return join_answers(ok, ranked, hot_queries(distinct_q)).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "source_filename", "score"
     )
 
 
+def hot_queries(distinct_q: DataFrame, per_salt: int = REQUESTS_PER_SALT, max_salts: int = MAX_REQUEST_SALTS) -> DataFrame:
+    """(qkey, field, salts) for queries asked more than ``per_salt`` times.
+
+    At most (all requests / ``per_salt``) queries can qualify, which bounds
+    this table however large the log grows.
+    """
+    salts = F.least(F.lit(max_salts), F.ceil(F.col("asked") / F.lit(per_salt))).cast("int")
+    return distinct_q.filter(F.col("asked") > per_salt).select("qkey", "field", salts.alias("salts"))
+
+
+def join_answers(ok: DataFrame, ranked: DataFrame, hot: DataFrame) -> DataFrame:
+    """Each request's own first k ranked rows.
+
+    A hot query's requests are split over ``salts`` join keys by request id,
+    and its ranked rows (at most k) are copied to each of them, so no task
+    receives all requests of a query asked by a large share of users. The
+    hot-query table is bounded (see ``hot_queries``) and broadcast.
+    """
+    hot = F.broadcast(hot)
+    reqs = ok.join(hot, ["qkey", "field"], "left").select(
+        "request_id",
+        "qkey",
+        "field",
+        F.col("k").alias("want"),
+        F.pmod(F.xxhash64("request_id"), F.coalesce(F.col("salts"), F.lit(1))).alias("salt"),
+    )
+    copies = ranked.join(hot, ["qkey", "field"], "left").select(
+        "*", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt")
+    ).drop("salts")
+    answers = reqs.join(copies, ["qkey", "field", "salt"])
+    return answers.filter(F.col("rank") <= F.col("want"))
+
+
 def query_counts(requests: DataFrame) -> DataFrame:
     """Requests per field (null kept) and analysed query text."""
     terms = F.array_join(analyze(F.col("query")), " ")

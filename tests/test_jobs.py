@@ -388,3 +388,22 @@ def test_decoder_failures_stay_with_their_file(spark):
     assert rows["x/a.pdf"].failed and rows["x/a.pdf"].pages is None
     assert rows["x/a.pdf"].error == "RuntimeError: cannot open"
     assert not rows["x/b.pdf"].failed and rows["x/b.pdf"].pages == ["", "texto"]
+
+
+def test_hot_query_salting_keeps_every_answer(spark):
+    # made-up request log: one query asked 50 times, one asked twice
+    reqs = spark.createDataFrame(
+        [(i, "q-hot", "objeto", 2) for i in range(50)] + [(100, "q-cold", "objeto", 1), (101, "q-cold", "objeto", 3)],
+        "request_id long, qkey string, field string, k int",
+    )
+    ranked = spark.createDataFrame(
+        [("q-hot", "objeto", r, f"h{r}.pdf", 1.0 / r) for r in (1, 2, 3)]
+        + [("q-cold", "objeto", r, f"c{r}.pdf", 1.0 / r) for r in (1, 2)],
+        "qkey string, field string, rank int, source_filename string, score double",
+    )
+    asked = reqs.groupBy("qkey", "field").agg(F.count(F.lit(1)).alias("asked"))
+    hot = S.hot_queries(asked, per_salt=10, max_salts=4)
+    assert {(r.qkey, r.salts) for r in hot.collect()} == {("q-hot", 4)}
+    got = sorted((r.request_id, r.rank) for r in S.join_answers(reqs, ranked, hot).collect())
+    want = sorted([(i, r) for i in range(50) for r in (1, 2)] + [(100, 1), (101, 1), (101, 2)])
+    assert got == want
