@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the reconciliation job of ``catalog.py``."""
+"""DuckDB SQL stating the rows of the reconciliation job of ``catalog.py``."""
 
 from __future__ import annotations
 

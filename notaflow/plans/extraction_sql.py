@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the extraction jobs of ``extraction.py`` and ``analytics.py``.
+"""DuckDB SQL stating the rows of the extraction jobs of ``extraction.py`` and ``analytics.py``.
 
 Each constant states, over views named like the input tables, the rows its
 job must return. The tests run both and compare them. The field rules use the

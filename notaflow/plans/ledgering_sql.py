@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ledger jobs of ``ledgering.py``.
+"""DuckDB SQL stating the rows of the ledger jobs of ``ledgering.py``.
 
 Each constant states the rows its job returns over views named like the input
 tables. The stateful jobs are stated by their result: the records one run

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the record-table merge of ``merging.py``."""
+"""DuckDB SQL stating the rows of the record-table merge of ``merging.py``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the record-file jobs of ``publishing.py``.
+"""DuckDB SQL stating the rows of the record-file jobs of ``publishing.py``.
 
 Each constant states the rows its job returns over views named like the input
 tables (``record_lines``, ``upload_receipts``). A line is a valid record when

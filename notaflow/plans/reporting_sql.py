@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the coverage jobs of ``reporting.py``.
+"""DuckDB SQL stating the rows of the coverage jobs of ``reporting.py``.
 
 Each constant states the rows its job returns over views named like the input
 tables. The filled test reads the JSON type of each value: a string with a
@@ -16,7 +16,8 @@ from notaflow.schema import COVERAGE_FIELDS, KEY_TO_COLUMN
 
 _NON_WS = _re2(P.NON_WS)
 
-# The 12 fields with their report order.
+# The 12 fields with their report order, as a table and as a list of structs.
+_FIELD_LIST = ", ".join(f"{{'ord': {i}, 'field': '{k}'}}" for i, k in enumerate(COVERAGE_FIELDS, 1))
 FIELDS = "(VALUES " + ", ".join(f"({i}, '{k}')" for i, k in enumerate(COVERAGE_FIELDS, 1)) + ") AS fields(ord, field)"
 
 
@@ -141,12 +142,13 @@ files AS (
   SELECT batch_file, count(*) FILTER (WHERE valid) AS records, bool_or(NOT blank AND NOT valid) AS has_invalid
   FROM lines GROUP BY batch_file
 ),
-counts AS (SELECT batch_file, ord, count(*) FILTER (WHERE filled) AS extracted FROM flags GROUP BY ALL)
-SELECT batch_file, CAST(fields.ord AS INTEGER) AS ord, fields.field, records,
+counts AS (SELECT batch_file, ord, count(*) FILTER (WHERE filled) AS extracted FROM flags GROUP BY ALL),
+file_fields AS (SELECT batch_file, records, has_invalid, unnest([{_FIELD_LIST}], max_depth := 2) FROM files)
+SELECT batch_file, CAST(ord AS INTEGER) AS ord, field, records,
        coalesce(extracted, 0) AS extracted, records - coalesce(extracted, 0) AS missing,
        CASE WHEN records = 0 THEN 0.0 ELSE coalesce(extracted, 0)::DOUBLE / records::DOUBLE * 100 END AS rate,
        has_invalid
-FROM files CROSS JOIN {FIELDS} LEFT JOIN counts USING (batch_file, ord)"""
+FROM file_fields LEFT JOIN counts USING (batch_file, ord)"""
 
 _TEXT_FLAGS = ", ".join(
     f"{{'ord': {i}, 'field': '{k}', 'filled': coalesce(regexp_matches(\"{KEY_TO_COLUMN.get(k, k)}\", '{_NON_WS}'), false)}}"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the search jobs of ``searching.py``.
+"""DuckDB SQL stating the rows of the search jobs of ``searching.py``.
 
 Text is analysed as in the jobs: NFC normalisation, lower case, maximal runs
 of letters and digits. Ranking is BM25 with k1 = 1.2 and b = 0.75 over the

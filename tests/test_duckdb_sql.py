@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables.
+"""Jobs compared with the DuckDB SQL that states their rows, run over the same tables.
 
 Every ``<NAME>_SQL`` constant of the ``*_sql`` modules states the rows of the
 job ``<name>``; both run over the small scale and the copy with nulls,
@@ -79,7 +79,7 @@ def _duckdb_over(folder):
 
 
 @pytest.mark.parametrize("job, sql", _cases())
-def test_job_equals_reference_sql(spark, folder, job, sql):
+def test_job_equals_its_sql(spark, folder, job, sql):
     got = job(spark, folder)
     want = _duckdb_over(folder).sql(sql)
     assert got.columns == want.columns
