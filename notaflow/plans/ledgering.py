@@ -19,7 +19,8 @@ from notaflow.schema import RECORD_COLUMNS
 from notaflow.session import new_work_dir
 from notaflow.sources.note_files import scan_listing
 
-DEFAULT_LIMIT = 5
+# No limit: a run takes every pending file unless asked for fewer.
+DEFAULT_LIMIT = None
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:

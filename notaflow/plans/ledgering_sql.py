@@ -8,7 +8,6 @@ writes and the ledger it leaves behind.
 from __future__ import annotations
 
 from notaflow.plans.extraction_sql import CONSIDERED_FILES, NOTES, RECORD_SELECT
-from notaflow.plans.ledgering import DEFAULT_LIMIT
 
 _PROCESSED = "(SELECT DISTINCT source_filename FROM extract_ledger WHERE status = 'processed')"
 
@@ -16,17 +15,15 @@ PENDING_FILES_SQL = f"""WITH{CONSIDERED_FILES}
 SELECT path, source_filename FROM considered
 WHERE source_filename NOT IN {_PROCESSED}"""
 
-NEXT_BATCH_SQL = f"""WITH{CONSIDERED_FILES},
-ordered AS (
-  SELECT path, source_filename, row_number() OVER (ORDER BY source_filename, path) AS pos
-  FROM considered WHERE source_filename NOT IN {_PROCESSED}
-)
-SELECT path, source_filename, pos FROM ordered WHERE pos <= {DEFAULT_LIMIT}"""
+# With no limit, the batch is every pending file, numbered in name order.
+NEXT_BATCH_SQL = f"""WITH{CONSIDERED_FILES}
+SELECT path, source_filename, row_number() OVER (ORDER BY source_filename, path) AS pos
+FROM considered WHERE source_filename NOT IN {_PROCESSED}"""
 
 READ_LEDGER_SQL = "SELECT source_filename, status, run_id FROM extract_ledger"
 
 LEDGER_TOTALS_SQL = f"""WITH{CONSIDERED_FILES}
-SELECT least((SELECT count(*) FROM considered WHERE source_filename NOT IN {_PROCESSED}), {DEFAULT_LIMIT}) AS pending,
+SELECT (SELECT count(*) FROM considered WHERE source_filename NOT IN {_PROCESSED}) AS pending,
        (SELECT count(*) FROM extract_ledger WHERE status = 'processed') AS processed,
        (SELECT count(*) FROM extract_ledger WHERE status = 'failed') AS failed"""
 
