@@ -18,7 +18,7 @@ from notaflow.operators.extract import notes, record_columns
 from notaflow.operators.incremental import chosen_files
 from notaflow.schema import FAILED, LEDGER_SCHEMA, PROCESSED, RECORD_COLUMNS
 from notaflow.sources.note_files import scan_files
-from notaflow.streaming.runner import BATCH_COL, path_exists, run_until_drained, write_batch_partition
+from notaflow.streaming.runner import BATCH_COL, path_exists, read_state, run_until_drained, write_batch_partition
 
 
 def extract_stream(spark: SparkSession, files: DataFrame, ledger: DataFrame, state: str, checkpoint: str) -> None:
@@ -65,4 +65,4 @@ def extract_stream(spark: SparkSession, files: DataFrame, ledger: DataFrame, sta
 def records_from_state(spark: SparkSession, state: str) -> DataFrame:
     """Records the stream has written so far; no rows before its first non-empty micro-batch."""
     schema = ", ".join(["path STRING"] + [f"`{c}` STRING" for c in RECORD_COLUMNS])
-    return spark.read.schema(schema).parquet(f"{state}/records").select(*RECORD_COLUMNS)
+    return read_state(spark, f"{state}/records", schema).select(*RECORD_COLUMNS)

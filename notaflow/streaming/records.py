@@ -17,7 +17,7 @@ from notaflow.operators import coverage as C
 from notaflow.operators import publish as PB
 from notaflow.schema import COVERAGE_FIELDS, PUBLISHED_COLUMNS
 from notaflow.sources import records as R
-from notaflow.streaming.runner import BATCH_COL, path_exists, run_until_drained, write_batch_partition
+from notaflow.streaming.runner import BATCH_COL, path_exists, read_state, run_until_drained, write_batch_partition
 
 
 def _quarantine(parsed: DataFrame, batch_id: int, path: str) -> None:
@@ -79,4 +79,6 @@ def publish_stream(
 
 
 def published_from_state(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/published").select(*PUBLISHED_COLUMNS)
+    """Published rows the stream has written so far; no rows before its first micro-batch."""
+    schema = ", ".join(f"`{c}` {'BOOLEAN' if c == 'is_legado' else 'STRING'}" for c in PUBLISHED_COLUMNS)
+    return read_state(spark, f"{state}/published", schema).select(*PUBLISHED_COLUMNS)

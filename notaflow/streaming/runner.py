@@ -62,6 +62,13 @@ def run_until_drained(
     query.awaitTermination()
 
 
+def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A sink folder written per micro-batch, read with ``schema``; no rows before the first one."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
