@@ -407,3 +407,30 @@ def test_hot_query_salting_keeps_every_answer(spark):
     got = sorted((r.request_id, r.rank) for r in S.join_answers(reqs, ranked, hot).collect())
     want = sorted([(i, r) for i in range(50) for r in (1, 2)] + [(100, 1), (101, 1), (101, 2)])
     assert got == want
+
+
+def test_stream_publish_resumes(spark, scratch_dir, data_root):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("odd tables are absent")
+    table = pq.read_table(os.path.join(odd, "record_lines.parquet"))
+    folder = os.path.join(scratch_dir, "lines")
+    stream_dir = os.path.join(folder, "record_lines.parquet")
+    os.makedirs(stream_dir)
+    os.link(os.path.join(odd, "upload_receipts.parquet"), os.path.join(folder, "upload_receipts.parquet"))
+    third = table.num_rows // 3
+    pq.write_table(table.slice(0, third), os.path.join(stream_dir, "part-0.parquet"))
+    state = os.path.join(scratch_dir, "publish-state")
+    first = streams.stream_publish(spark, folder, state=state).count()
+    pq.write_table(table.slice(third), os.path.join(stream_dir, "part-1.parquet"))
+    got = streams.stream_publish(spark, folder, state=state)
+    again = streams.stream_publish(spark, folder, state=state)
+    want = publishing_rows(spark, odd)
+    assert 0 < first < got.count()
+    assert sorted(got.collect()) == sorted(again.collect()) == sorted(want)
+
+
+def publishing_rows(spark, folder):
+    from notaflow.plans import publishing
+
+    return publishing.publish_records(spark, folder).collect()
