@@ -282,3 +282,38 @@ def test_search_query_counts(spark, folder):
     want = collections.Counter((r["field"], analysed(r["query"])) for r in table(folder, "search_requests"))
     got = spark_bag(searching.search_query_counts(spark, folder), ["field", "terms", "requests"])
     assert got == bag((f, t, n) for (f, t), n in want.items())
+
+
+def decode_legacy(content):
+    if content[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        return "utf-16", content.decode("utf-16")
+    if content[:3] == b"\xef\xbb\xbf":
+        return "utf-8-bom", content[3:].decode("utf-8")
+    try:
+        return "utf-8", content.decode("utf-8")
+    except UnicodeDecodeError:
+        return "latin-1", content.decode("latin-1")
+
+
+def test_legacy_csv(spark, folder):
+    import csv
+    import io
+
+    from notaflow.schema import CSV_COLUMNS, CSV_KEYS
+
+    rows, profiles, encodings = [], [], []
+    for r in table(folder, "legacy_csv"):
+        encoding, text = decode_legacy(r["content"])
+        parsed = list(csv.reader(io.StringIO(text, newline="")))
+        header, data = parsed[0], parsed[1:]
+        keep = [i for i, h in enumerate(header) if h.strip()]
+        ghosts = len(header) - len(keep)
+        encodings.append((r["path"], encoding, ghosts, len(data)))
+        surplus = sum(len(cells) > len(header) for cells in data)
+        profiles.append((r["path"], len(header), ghosts, surplus, ",".join(header[i] for i in keep)))
+        for cells in data:
+            by_name = {header[i]: (cells[i] if i < len(cells) and cells[i] != "" else None) for i in keep}
+            rows.append((r["path"], *[by_name.get(k) for k in CSV_KEYS]))
+    assert spark_bag(publishing.legacy_csv_import(spark, folder), ["path", *CSV_COLUMNS]) == bag(rows)
+    assert spark_bag(publishing.legacy_csv_encodings(spark, folder)) == bag(encodings)
+    assert spark_bag(publishing.drop_ghost_columns(spark, folder)) == bag(profiles)
