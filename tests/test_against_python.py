@@ -317,3 +317,16 @@ def test_legacy_csv(spark, folder):
     assert spark_bag(publishing.legacy_csv_import(spark, folder), ["path", *CSV_COLUMNS]) == bag(rows)
     assert spark_bag(publishing.legacy_csv_encodings(spark, folder)) == bag(encodings)
     assert spark_bag(publishing.drop_ghost_columns(spark, folder)) == bag(profiles)
+
+
+def test_bulk_actions_hold_the_serving_rows(spark, folder):
+    from notaflow.schema import SERVING_COLUMNS
+
+    serving = [
+        tuple(v.isoformat() if isinstance(v, datetime.date) else v for v in r)
+        for r in publishing.load_serving_table(spark, folder).select(*SERVING_COLUMNS).collect()
+    ]
+    actions = [json.loads(r.action) for r in publishing.bulk_export_actions(spark, folder).collect()]
+    assert {a["_index"] for a in actions} <= {publishing.DEFAULT_INDEX}
+    assert all(set(a["_source"]) == set(SERVING_COLUMNS) for a in actions)
+    assert bag(tuple(a["_source"][c] for c in SERVING_COLUMNS) for a in actions) == bag(serving)
