@@ -29,6 +29,17 @@ RECEIPT_SCHEMA = T.StructType(
 )
 
 
+def _remove_own_staging(filesystem, staging: str) -> None:
+    """Remove the attempt-unique staging object this task wrote, if it is still there."""
+    from pyarrow import fs as pafs
+
+    try:
+        if filesystem.get_file_info(staging).type != pafs.FileType.NotFound:
+            filesystem.delete_file(staging)
+    except OSError:
+        pass
+
+
 def _copier(target: str):
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
@@ -54,6 +65,7 @@ def _copier(target: str):
                 except Exception as exc:  # a failed copy is a receipt, not a failed job
                     oks.append(False)
                     errors.append(f"{type(exc).__name__}: {exc}")
+                    _remove_own_staging(filesystem, staging)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(paths, pa.string()), pa.array(names, pa.string()), pa.array(oks, pa.bool_()),
                  pa.array(errors, pa.string())],
