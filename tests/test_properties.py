@@ -92,3 +92,23 @@ def test_normalize_text_is_python_rule(spark, values):
     got = {r.i: r.n for r in _column(spark, values).select("i", X.normalize_text(F.col("v")).alias("n")).collect()}
     want = {i: " ".join(line.strip() for line in v.split("\n") if line.strip()) for i, v in enumerate(values)}
     assert got == want
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    import pytest
+
+    from notaflow.operators.extract import extract_records, notes
+    from notaflow.plans import reporting
+    from notaflow.sources.note_files import scan_files
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is absent")
+    files = scan_files(spark.read.parquet(os.path.join(folder, "note_files.parquet")))
+    one = extract_records(notes(files.repartition(1)))
+    many = extract_records(notes(files.repartition(13, "content")))
+    assert sorted(one.collect()) == sorted(many.collect())
+    total = reporting.coverage_summary(spark, folder).first().documents
+    assert all(r.extracted + r.missing == total for r in reporting.field_coverage(spark, folder).collect())
