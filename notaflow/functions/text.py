@@ -39,8 +39,13 @@ def first_match(c: Column, pattern: str, group: int = 1) -> Column:
 
 
 def section(c: Column, pattern: str, group: int = 1) -> Column:
-    """Group of the first match, keeping '' apart from no match (null)."""
-    return F.try_element_at(F.regexp_extract_all(c, F.lit(pattern), group), F.lit(1))
+    """Group of the first match, keeping '' apart from no match (null).
+
+    ``pattern`` must not match the empty string. The text is scanned once,
+    up to the first match only; the group is then read from that match,
+    which the pattern matches the same way on its own.
+    """
+    return let(F.regexp_extract(c, pattern, 0), lambda m: F.when(m != "", F.regexp_extract(m, pattern, group)))
 
 
 def last_match(c: Column, pattern: str, group: int) -> Column:
