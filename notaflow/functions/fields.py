@@ -52,12 +52,22 @@ def note_number(text: Column, name: Column) -> Column:
     return F.coalesce(first_match(F.left(text, F.lit(HEAD_WINDOW)), P.NOTE), first_match(name, P.NOTE_FILE))
 
 
+def diagnosed_code(text: Column) -> Column:
+    """The last code after the first 'diagnóstico', as ``CID_DIAGNOSIS`` captures it.
+
+    The greedy pattern runs to the end of the text and backs up one
+    character at a time; cutting the text after the first anchor and taking
+    the last code match in it gives the same capture in two forward scans.
+    """
+    return last_match(F.regexp_extract(text, P.AFTER_DIAGNOSIS, 1), P.ICD_CODE, 1)
+
+
 def diagnosis_code(text: Column) -> Column:
     """ICD-10 code; internal spaces removed, case kept."""
     code = F.coalesce(
         first_match(text, P.CID_PLAIN),
         first_match(text, P.CID_SPACED),
-        first_match(text, P.CID_DIAGNOSIS),
+        diagnosed_code(text),
     )
     return F.replace(code, F.lit(" "), F.lit(""))
 

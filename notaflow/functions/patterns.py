@@ -34,6 +34,10 @@ NOTE_FILE = rf"^({DIGIT}+){WS}"
 CID_PLAIN = rf"(?iu)cid(?:-10)?{SEP}([a-z]{DIGIT}{{2}}(?:\.?{DIGIT})?)"
 CID_SPACED = rf"(?iu)cid{SEP}([a-z]{WS}?{DIGIT}{{2}}(?:\.?{DIGIT})?)"
 CID_DIAGNOSIS = rf"(?ius)diagnóstico.*([a-z]{DIGIT}{{2}}(?:\.{DIGIT})?)"
+# The same rule in two linear passes: the text after the first 'diagnóstico',
+# then the last code in it (a code cannot start inside another code).
+AFTER_DIAGNOSIS = r"(?ius)diagnóstico(.*)"
+ICD_CODE = rf"(?iu)([a-z]{DIGIT}{{2}}(?:\.{DIGIT})?)"
 
 # Subject heading up to the next section marker or the end of the text.
 SUBJECT = (

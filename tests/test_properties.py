@@ -112,3 +112,18 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     assert sorted(one.collect()) == sorted(many.collect())
     total = reporting.coverage_summary(spark, folder).first().documents
     assert all(r.extracted + r.missing == total for r in reporting.field_coverage(spark, folder).collect())
+
+
+CODE_TEXT = st.text(alphabet=st.sampled_from(list("aZk12.3 \nDdiagnósticoDIAGNÓSTICO")), max_size=40)
+
+
+@SETTINGS
+@given(st.lists(CODE_TEXT, min_size=1, max_size=40))
+def test_diagnosed_code_is_the_greedy_pattern(spark, values):
+    from notaflow.functions import patterns as P
+    from notaflow.functions.text import first_match
+
+    out = _column(spark, values).select(
+        "i", X.diagnosed_code(F.col("v")).alias("fast"), first_match(F.col("v"), P.CID_DIAGNOSIS).alias("greedy")
+    )
+    assert all(r.fast == r.greedy for r in out.collect())
