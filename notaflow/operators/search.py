@@ -182,7 +182,8 @@ def answer_requests(requests: DataFrame, postings: DataFrame, n_docs: int) -> Da
     Each distinct (field, terms) query is scored once and ranked up to the
     largest k asked for it; requests then take their own first k rows.
     """
-    ok = materialize(answerable(requests))
+    # requests are re-read rather than stored: analysing short queries costs less than writing the log
+    ok = answerable(requests)
     distinct_q = materialize(
         ok.groupBy("qkey", "field").agg(
             F.max("k").alias("k"), F.first("terms").alias("terms"), F.count(F.lit(1)).alias("asked")
