@@ -434,3 +434,33 @@ def publishing_rows(spark, folder):
     from notaflow.plans import publishing
 
     return publishing.publish_records(spark, folder).collect()
+
+
+def test_earlier_checkpoint_and_record_arrays(spark, scratch_dir):
+    from notaflow.schema import RECORD_COLUMNS
+    from notaflow.sources import earlier_outputs as EO
+
+    # a made-up checkpoint and a made-up indented record array
+    checkpoint = os.path.join(scratch_dir, "checkpoint.json")
+    with open(checkpoint, "w", encoding="utf-8") as f:
+        json.dump({"processed": ["a.pdf", "b.pdf"], "failed": ["c.pdf", "c.pdf"]}, f, indent=4)
+    got = sorted((r.source_filename, r.status, r.run_id) for r in EO.read_checkpoint(spark, checkpoint).collect())
+    assert got == [("a.pdf", "processed", 0), ("b.pdf", "processed", 0), ("c.pdf", "failed", 0), ("c.pdf", "failed", 0)]
+    assert EO.read_checkpoint(spark, os.path.join(scratch_dir, "absent.json")).count() == 0
+
+    records = os.path.join(scratch_dir, "records.json")
+    with open(records, "w", encoding="utf-8") as f:
+        json.dump(
+            [
+                {"source_filename": "a.pdf", "Classificação": "Não identificado", "objeto": ["x", "y"], "extra": 1},
+                {"source_filename": "b.pdf", "cid": None},
+            ],
+            f,
+            ensure_ascii=False,
+            indent=4,
+        )
+    rows = {r.source_filename: r for r in EO.read_record_arrays(spark, records).collect()}
+    assert list(EO.read_record_arrays(spark, records).columns) == list(RECORD_COLUMNS)
+    assert rows["a.pdf"].classificacao == "Não identificado"
+    assert json.loads(rows["a.pdf"].objeto) == ["x", "y"]
+    assert rows["b.pdf"].cid is None and rows["b.pdf"].tipo_arquivo is None
