@@ -10,6 +10,9 @@ from notaflow.schema import CSV_COLUMNS, PUBLISHED_COLUMNS, RECORD_COLUMNS, RECO
 from notaflow.sources.records import as_text, field, is_string
 
 LEGACY_FLAG = "is_legado"
+# Join keys per archived name when attaching URLs: the records of one name (a
+# scan name can be a tenth of a collection) are spread over this many tasks.
+URL_SALTS = 8
 
 
 def latest_receipts(receipts: DataFrame) -> DataFrame:
@@ -42,17 +45,35 @@ def attach_urls(
     bucket: str,
     secure: bool = False,
     key_col: str = "_name_key",
+    salt_col: str | None = None,
+    salts: int = URL_SALTS,
 ) -> DataFrame:
     """Add ``url_pdf`` and ``caminho_arquivo`` to every record.
 
     Both hold the archive URL when the record's name key has a latest receipt
     that succeeded, else null. No record is dropped or repeated, because
     ``latest`` has one row per name.
+
+    With ``salt_col`` (a value in 0..salts-1 that spreads the records of a
+    name, such as a hash of the line's position), each archived name is
+    copied to every salt and the join runs on (name, salt), so a name shared
+    by a large share of the records is split over ``salts`` tasks. The copied
+    side is one short row per archived name and salt.
     """
     archived = latest.filter(F.col("ok")).select(F.col("source_filename").alias("_archived"))
-    joined = records.join(archived, records[key_col] == archived["_archived"], "left")
+    condition = records[key_col] == archived["_archived"]
+    if salt_col is not None:
+        archived = archived.select("_archived", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_archived_salt"))
+        condition = (records[key_col] == archived["_archived"]) & (records[salt_col] == archived["_archived_salt"])
+    joined = records.join(archived, condition, "left")
     url = F.when(F.col("_archived").isNotNull(), X.object_url(F.col(key_col), endpoint, bucket, secure))
-    return joined.withColumn("url_pdf", url).withColumn("caminho_arquivo", url).drop("_archived")
+    out = joined.withColumn("url_pdf", url).withColumn("caminho_arquivo", url).drop("_archived")
+    return out.drop("_archived_salt") if salt_col is not None else out
+
+
+def line_salt(salts: int = URL_SALTS) -> Column:
+    """A salt in 0..salts-1 from a record line's position (file and line number)."""
+    return F.pmod(F.xxhash64("batch_file", "line_no"), F.lit(salts)).cast("int")
 
 
 def conformed_values(keep: tuple[str, ...] = ()) -> list[Column]:
@@ -89,8 +110,10 @@ def publish_with_latest(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Published table from parsed valid lines and one current receipt per name."""
-    conformed = valid.select(*conformed_values(keep), name_key(field("source_filename")).alias("_name_key"))
-    with_urls = attach_urls(tag_legacy(conformed), latest, endpoint, bucket, secure)
+    conformed = valid.select(
+        *conformed_values(keep), name_key(field("source_filename")).alias("_name_key"), line_salt().alias("_salt")
+    )
+    with_urls = attach_urls(tag_legacy(conformed), latest, endpoint, bucket, secure, salt_col="_salt")
     return with_urls.select(*keep, *PUBLISHED_COLUMNS)
 
 
