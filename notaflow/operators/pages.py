@@ -95,17 +95,27 @@ def with_pages(files: DataFrame, decoder: PageDecoder | None = None) -> DataFram
     return decoded.withColumn("pages", F.transform("pages", lambda p: F.coalesce(p, F.lit(""))))
 
 
-def decode_pages(files: DataFrame) -> DataFrame:
-    """One row per page of each readable file; one error row for a failed file."""
-    paged = with_pages(files)
+def decode_pages(files: DataFrame, decoder: PageDecoder | None = None) -> DataFrame:
+    """One row per page of each readable file; one error row for a failed file.
+
+    With ``decoder``, pages and errors come from it (see ``with_pages``).
+    """
+    if decoder is None:
+        paged = files.withColumn(
+            "error",
+            F.when(F.length("content") == 0, F.lit("empty file")).when(
+                ~is_readable(F.col("content")), F.lit("content is not valid UTF-8")
+            ),
+        )
+        paged = with_pages(paged)
+    else:
+        paged = with_pages(files, decoder)
     exploded = paged.select(
         "path",
         "source_filename",
         F.when(~F.col("failed"), F.size("pages")).cast("int").alias("n_pages"),
         F.when(F.col("failed"), F.array(F.lit(None).cast("string"))).otherwise(F.col("pages")).alias("pages"),
-        F.when(F.length("content") == 0, F.lit("empty file"))
-        .when(F.col("failed"), F.lit("content is not valid UTF-8"))
-        .alias("error"),
+        "error",
     )
     return exploded.select(
         "path",

@@ -464,3 +464,24 @@ def test_earlier_checkpoint_and_record_arrays(spark, scratch_dir):
     assert rows["a.pdf"].classificacao == "Não identificado"
     assert json.loads(rows["a.pdf"].objeto) == ["x", "y"]
     assert rows["b.pdf"].cid is None and rows["b.pdf"].tipo_arquivo is None
+
+
+def test_decode_pages_with_a_decoder(spark):
+    from notaflow.operators import pages as PG
+
+    def two_pages(content: bytes) -> list:
+        if not content:
+            raise ValueError("empty file")
+        return [content.decode("utf-8"), None]
+
+    # made-up file contents
+    files = spark.createDataFrame(
+        [("x/a.pdf", "a.pdf", bytearray(b"um")), ("x/b.pdf", "b.pdf", bytearray(b""))],
+        "path string, source_filename string, content binary",
+    )
+    rows = sorted(tuple(r) for r in PG.decode_pages(files, two_pages).collect())
+    assert rows == [
+        ("x/a.pdf", "a.pdf", 1, 2, "um", None),
+        ("x/a.pdf", "a.pdf", 2, 2, "", None),
+        ("x/b.pdf", "b.pdf", None, None, None, "ValueError: empty file"),
+    ]
