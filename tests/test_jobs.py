@@ -485,3 +485,17 @@ def test_decode_pages_with_a_decoder(spark):
         ("x/a.pdf", "a.pdf", 2, 2, "", None),
         ("x/b.pdf", "b.pdf", None, None, None, "ValueError: empty file"),
     ]
+
+
+def test_pdf_decoder_fails_files_alone_without_its_library(spark):
+    import importlib.util
+
+    from notaflow.operators import pages as PG
+    from notaflow.sources.pdf import pdf_pages
+
+    if importlib.util.find_spec("pdfplumber") is not None:
+        pytest.skip("pdfplumber is installed; this checks the behaviour without it")
+    # made-up file contents
+    files = spark.createDataFrame([("x/a.pdf", bytearray(b"%PDF-1.4"))], "path string, content binary")
+    row = PG.with_pages(files, pdf_pages).first()
+    assert row.failed and row.pages is None and row.error.startswith("ModuleNotFoundError")
