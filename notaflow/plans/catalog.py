@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notaflow.functions.text import has_text
+from notaflow.operators import pages as PG
 from notaflow.operators import publish as PB
 from notaflow.plans.tables import read_table
 from notaflow.schema import COVERAGE_FIELDS, KEY_TO_COLUMN
 from notaflow.sources import records as R
-from notaflow.sources.note_files import scan_listing
+from notaflow.sources.note_files import scan_files, scan_listing
 
 UNEXTRACTED = "unextracted"
 ORPHAN_RECORD = "orphan_record"
@@ -115,3 +117,26 @@ def reextraction_changes(spark: SparkSession, folder: str) -> DataFrame:
         "p.first_value",
         "p.latest_value",
     )
+
+
+def folder_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per drop folder, what an extraction run would meet in it.
+
+    Over the files a run considers, grouped by the path up to its last '/':
+    files, empty_files (no bytes), invalid_files (bytes that are not UTF-8),
+    textless_files (readable, but no character other than whitespace in the
+    note text, such as scans awaiting character recognition) and pages (the
+    pages of its readable files). A folder holding a large share of the files
+    reaches the shuffle as one partial row per task.
+    """
+    files = scan_files(read_table(spark, folder, "note_files"))
+    paged = PG.with_pages(files.withColumn("drop_folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1)))
+    text = PG.assemble(PG.kept_pages(F.col("pages")))
+    empty = F.length("content") == 0
+    return paged.groupBy("drop_folder").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(empty).alias("empty_files"),
+        F.count_if(~empty & F.col("failed")).alias("invalid_files"),
+        F.count_if(~F.col("failed") & ~F.coalesce(has_text(text), F.lit(False))).alias("textless_files"),
+        F.coalesce(F.sum(F.when(~F.col("failed"), F.size("pages"))), F.lit(0)).cast("long").alias("pages"),
+    )

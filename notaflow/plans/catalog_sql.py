@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from notaflow.plans.extraction_sql import CONSIDERED_FILES
+from notaflow.functions import patterns as P
+from notaflow.plans.extraction_sql import CONSIDERED_FILES, NOTES, _re2
 from notaflow.plans.publishing_sql import LATEST, RECORDS
 from notaflow.schema import COVERAGE_FIELDS, KEY_TO_COLUMN
 
@@ -49,3 +50,12 @@ changes AS (
 SELECT source_filename, records, CAST(ord AS INTEGER) AS ord, field, first_batch_file, latest_batch_file,
        first_value, latest_value
 FROM changes WHERE first_value IS DISTINCT FROM latest_value"""
+
+FOLDER_HEALTH_SQL = f"""{NOTES}
+SELECT regexp_extract(paged.path, '^(.*)/[^/]*$', 1) AS drop_folder, count(*) AS files,
+       count(*) FILTER (WHERE empty) AS empty_files,
+       count(*) FILTER (WHERE failed AND NOT empty) AS invalid_files,
+       count(*) FILTER (WHERE NOT failed AND NOT regexp_matches(notes.inteiro_teor, '{_re2(P.NON_WS)}')) AS textless_files,
+       coalesce(sum(len(paged.pages)) FILTER (WHERE NOT failed), 0) AS pages
+FROM paged LEFT JOIN notes USING (path)
+GROUP BY 1"""
