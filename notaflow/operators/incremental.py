@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from notaflow.operators import ledger as L
 from notaflow.operators.extract import notes, record_columns
+from notaflow.operators.skew import hot_key_join
 from notaflow.schema import FAILED, PROCESSED, RECORD_COLUMNS
 
 # Stored layouts of the run state; explicit so an empty run reads back as no rows.
@@ -39,7 +40,7 @@ def pending_candidates(listing: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def failed_only_candidates(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Files whose names have failed and were never processed."""
-    return listing.join(L.failed_only_names(ledger), "source_filename", "left_semi")
+    return hot_key_join(listing, L.failed_only_names(ledger), ["source_filename"], "left_semi", ["path"])
 
 
 def _write_partition(df: DataFrame, path: str) -> None:

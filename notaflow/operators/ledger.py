@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from notaflow.operators.skew import hot_key_join
 from notaflow.schema import FAILED, LEDGER_SCHEMA, PROCESSED
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -62,8 +63,11 @@ def failed_only_names(ledger: DataFrame) -> DataFrame:
 
 
 def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Files whose base name the ledger doesn't mark processed; failed names stay pending."""
-    return listing.join(processed_names(ledger), "source_filename", "left_anti")
+    """Files whose base name the ledger doesn't mark processed; failed names stay pending.
+
+    A name shared by a large share of the files is split over several tasks.
+    """
+    return hot_key_join(listing, processed_names(ledger), ["source_filename"], "left_anti", ["path"])
 
 
 def number_rows(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
@@ -170,7 +174,7 @@ def stale_processed(listing: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy("source_filename")
         .agg(F.max("logged_at").alias("processed_at"))
     )
-    joined = listing.join(last_ok, "source_filename")
+    joined = hot_key_join(listing, last_ok, ["source_filename"], "inner", ["path"])
     return joined.filter(F.col("modification_time") > F.col("processed_at")).select(
         "path", "source_filename", "modification_time", "processed_at"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from notaflow.functions.stemming import light_stem
 from notaflow.functions.text import analyze
 from notaflow.schema import SEARCH_FIELDS
+from notaflow.operators.skew import hot_keys, join_split
 from notaflow.session import materialize
 
 K1 = 1.2
@@ -198,35 +199,23 @@ def answer_requests(requests: DataFrame, postings: DataFrame, n_docs: int) -> Da
 
 
 def hot_queries(distinct_q: DataFrame, per_salt: int = REQUESTS_PER_SALT, max_salts: int = MAX_REQUEST_SALTS) -> DataFrame:
-    """(qkey, field, salts) for queries asked more than ``per_salt`` times.
+    """Queries asked more than ``per_salt`` times, with the number of join keys to split their requests over.
 
     At most (all requests / ``per_salt``) queries can qualify, which bounds
     this table however large the log grows.
     """
-    salts = F.least(F.lit(max_salts), F.ceil(F.col("asked") / F.lit(per_salt))).cast("int")
-    return distinct_q.filter(F.col("asked") > per_salt).select("qkey", "field", salts.alias("salts"))
+    return hot_keys(distinct_q, ["qkey", "field"], "asked", per_salt, max_salts)
 
 
 def join_answers(ok: DataFrame, ranked: DataFrame, hot: DataFrame) -> DataFrame:
     """Each request's own first k ranked rows.
 
-    A hot query's requests are split over ``salts`` join keys by request id,
+    A hot query's requests are split over several join keys by request id,
     and its ranked rows (at most k) are copied to each of them, so no task
-    receives all requests of a query asked by a large share of users. The
-    hot-query table is bounded (see ``hot_queries``) and broadcast.
+    receives all requests of a query asked by a large share of users.
     """
-    hot = F.broadcast(hot)
-    reqs = ok.join(hot, ["qkey", "field"], "left").select(
-        "request_id",
-        "qkey",
-        "field",
-        F.col("k").alias("want"),
-        F.pmod(F.xxhash64("request_id"), F.coalesce(F.col("salts"), F.lit(1))).alias("salt"),
-    )
-    copies = ranked.join(hot, ["qkey", "field"], "left").select(
-        "*", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt")
-    ).drop("salts")
-    answers = reqs.join(copies, ["qkey", "field", "salt"])
+    reqs = ok.select("request_id", "qkey", "field", F.col("k").alias("want"))
+    answers = join_split(reqs, ranked, ["qkey", "field"], "inner", hot, ["request_id"])
     return answers.filter(F.col("rank") <= F.col("want"))
 
 

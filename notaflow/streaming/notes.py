@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from notaflow.operators import ledger as L
 from notaflow.operators.extract import notes, record_columns
 from notaflow.operators.incremental import chosen_files
+from notaflow.operators.skew import hot_key_join
 from notaflow.schema import FAILED, LEDGER_SCHEMA, PROCESSED, RECORD_COLUMNS
 from notaflow.sources.note_files import scan_files
 from notaflow.streaming.runner import BATCH_COL, path_exists, read_state, run_until_drained, write_batch_partition
@@ -40,7 +41,7 @@ def extract_stream(spark: SparkSession, files: DataFrame, ledger: DataFrame, sta
     def process(batch: DataFrame, batch_id: int) -> None:
         # names are compared on the listing; contents are then picked by path
         listing = scan_files(batch).select("path", "source_filename")
-        candidates = listing.join(processed, "source_filename", "left_anti")
+        candidates = hot_key_join(listing, processed, ["source_filename"], "left_anti", ["path"])
         noted = notes(chosen_files(batch, candidates)).persist()
         try:
             records = noted.filter(~F.col("failed")).select("path", *record_columns())

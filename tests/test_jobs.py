@@ -403,7 +403,7 @@ def test_hot_query_salting_keeps_every_answer(spark):
     )
     asked = reqs.groupBy("qkey", "field").agg(F.count(F.lit(1)).alias("asked"))
     hot = S.hot_queries(asked, per_salt=10, max_salts=4)
-    assert {(r.qkey, r.salts) for r in hot.collect()} == {("q-hot", 4)}
+    assert [(r.qkey, r[-1]) for r in hot.collect()] == [("q-hot", 4)]
     got = sorted((r.request_id, r.rank) for r in S.join_answers(reqs, ranked, hot).collect())
     want = sorted([(i, r) for i in range(50) for r in (1, 2)] + [(100, 1), (101, 1), (101, 2)])
     assert got == want
@@ -499,3 +499,18 @@ def test_pdf_decoder_fails_files_alone_without_its_library(spark):
     files = spark.createDataFrame([("x/a.pdf", bytearray(b"%PDF-1.4"))], "path string, content binary")
     row = PG.with_pages(files, pdf_pages).first()
     assert row.failed and row.pages is None and row.error.startswith("ModuleNotFoundError")
+
+
+def test_hot_key_join_equals_the_plain_join(spark):
+    from notaflow.operators.skew import hot_key_join
+
+    # made-up listing: one name on 40 paths, others once
+    left = spark.createDataFrame(
+        [(f"p{i}", "scan.pdf") for i in range(40)] + [(f"q{i}", f"n{i}.pdf") for i in range(10)],
+        "path string, source_filename string",
+    )
+    right = spark.createDataFrame([("scan.pdf", 1), ("n1.pdf", 2), ("n2.pdf", 3), ("other.pdf", 4)], "source_filename string, v int")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = sorted(tuple(r) for r in left.join(right, ["source_filename"], how).collect())
+        split = hot_key_join(left, right, ["source_filename"], how, ["path"], per_task=5, max_salts=4)
+        assert sorted(tuple(r) for r in split.select(*left.join(right, ["source_filename"], how).columns).collect()) == plain
