@@ -25,6 +25,10 @@ SALT_BUCKETS = 32
 # one more per this many requests, up to MAX_REQUEST_SALTS.
 REQUESTS_PER_SALT = 100_000
 MAX_REQUEST_SALTS = 64
+# A query term with more postings than this has them spread over several join
+# keys when scored, one more per this many postings, up to MAX_TERM_SALTS.
+POSTINGS_PER_TASK = 1_000_000
+MAX_TERM_SALTS = 64
 
 # Serving field name -> published column holding its text.
 _SOURCE_COLUMN = {"assunto": "Assunto"}
@@ -100,6 +104,11 @@ def score_queries(queries: DataFrame, postings: DataFrame, n_docs: int) -> DataF
     ``queries`` has (qkey, field, term), one row per distinct query term. Only
     postings of query terms are touched; document frequencies and lengths are
     computed for the matched names only.
+
+    Each query term gets its document frequency first (one row per query
+    term). The postings of a common term (one in a third of the records, say)
+    are then spread over several join keys by record name, with the query
+    terms copied to each, so no task holds all of that term's postings.
     """
     wanted = queries.select("field", "term").distinct()
     # the postings of query terms feed three branches below; find them once
@@ -112,12 +121,13 @@ def score_queries(queries: DataFrame, postings: DataFrame, n_docs: int) -> DataF
     stats = F.broadcast(_field_stats(postings, n_docs))  # one row per text field
     idf = F.log(1 + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + K1 * (1 - B + B * F.col("len") / F.col("avglen"))
+    weighted = queries.join(df, ["field", "term"]).select("qkey", "field", "term", idf.alias("idf"))
+    hot_terms = hot_keys(df, ["field", "term"], "df", POSTINGS_PER_TASK, MAX_TERM_SALTS)
     per_term = (
-        queries.join(hits, ["field", "term"])
-        .join(df, ["field", "term"])
+        join_split(hits, weighted, ["field", "term"], "inner", hot_terms, ["source_filename"])
         .join(lengths, ["field", "source_filename"])
         .join(stats, "field")
-        .select("qkey", "field", "source_filename", (idf * F.col("tf") * (K1 + 1) / norm).alias("part"))
+        .select("qkey", "field", "source_filename", (F.col("idf") * F.col("tf") * (K1 + 1) / norm).alias("part"))
     )
     return per_term.groupBy("qkey", "field", "source_filename").agg(F.sum("part").alias("score")).filter(
         F.col("score") > 0

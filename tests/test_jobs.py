@@ -514,3 +514,26 @@ def test_hot_key_join_equals_the_plain_join(spark):
         plain = sorted(tuple(r) for r in left.join(right, ["source_filename"], how).collect())
         split = hot_key_join(left, right, ["source_filename"], how, ["path"], per_task=5, max_salts=4)
         assert sorted(tuple(r) for r in split.select(*left.join(right, ["source_filename"], how).columns).collect()) == plain
+
+
+def test_scores_equal_with_every_term_split(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is absent")
+    from notaflow.plans import searching
+
+    postings, n_docs = searching.stored_index(spark, folder)
+    queries = spark.createDataFrame(
+        [("q1", "inteiro_teor", "insulina"), ("q1", "inteiro_teor", "de"), ("q2", "objeto", "medicamento")],
+        "qkey string, field string, term string",
+    )
+
+    def scores():
+        return {(r.qkey, r.source_filename): r.score for r in S.score_queries(queries, postings, n_docs).collect()}
+
+    plain = scores()
+    monkeypatch.setattr(S, "POSTINGS_PER_TASK", 1)
+    monkeypatch.setattr(S, "MAX_TERM_SALTS", 4)
+    split = scores()
+    assert plain and split.keys() == plain.keys()
+    assert all(math.isclose(split[k], plain[k], rel_tol=1e-12) for k in plain)
