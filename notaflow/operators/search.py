@@ -123,9 +123,12 @@ def score_queries(queries: DataFrame, postings: DataFrame, n_docs: int) -> DataF
     norm = F.col("tf") + K1 * (1 - B + B * F.col("len") / F.col("avglen"))
     weighted = queries.join(df, ["field", "term"]).select("qkey", "field", "term", idf.alias("idf"))
     hot_terms = hot_keys(df, ["field", "term"], "df", POSTINGS_PER_TASK, MAX_TERM_SALTS)
+    if hot_terms.isEmpty():
+        term_hits = hits.join(weighted, ["field", "term"])
+    else:
+        term_hits = join_split(hits, weighted, ["field", "term"], "inner", hot_terms, ["source_filename"])
     per_term = (
-        join_split(hits, weighted, ["field", "term"], "inner", hot_terms, ["source_filename"])
-        .join(lengths, ["field", "source_filename"])
+        term_hits.join(lengths, ["field", "source_filename"])
         .join(stats, "field")
         .select("qkey", "field", "source_filename", (F.col("idf") * F.col("tf") * (K1 + 1) / norm).alias("part"))
     )
