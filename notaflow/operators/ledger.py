@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from notaflow.operators.skew import hot_key_join
 from notaflow.schema import FAILED, LEDGER_SCHEMA, PROCESSED
+from notaflow.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -81,7 +82,7 @@ def number_rows(df: DataFrame, order: list[str], partitions: int | None = None)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ided = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ided = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_id"), _ROW_BITS)
     row = F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     ided = ided.withColumn("_part", part).withColumn("_row", row)
