@@ -537,3 +537,23 @@ def test_scores_equal_with_every_term_split(spark, data_root, monkeypatch):
     split = scores()
     assert plain and split.keys() == plain.keys()
     assert all(math.isclose(split[k], plain[k], rel_tol=1e-12) for k in plain)
+
+
+def test_binary_folder_reads_as_note_files(spark, scratch_dir):
+    from notaflow.operators.extract import extract_records, notes
+    from notaflow.sources.note_files import read_binary_folder, scan_files
+
+    folder = os.path.join(scratch_dir, "drop")
+    os.makedirs(folder)
+    # made-up note files; Spark's listing skips zero-byte files and names starting with '_'
+    files = {"12 N.T caso.pdf": "NOTA TÉCNICA Nº 12/2024\x0cCID-10: C50.9", "_oculto.pdf": "x", "vazio.pdf": "",
+             "outro.PDF": "y"}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(text.encode("utf-8"))
+    table = read_binary_folder(spark, folder)
+    assert table.columns == ["path", "modification_time", "length", "content"]
+    records = extract_records(notes(scan_files(table))).collect()
+    assert [(r.source_filename, r.n_nota_tecnica, r.cid, r.tipo_arquivo) for r in records] == [
+        ("12 N.T caso.pdf", "12/2024", "C50.9", "Nota Técnica")
+    ]
