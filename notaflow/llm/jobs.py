@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notaflow.llm import mixing, packing, simhash
+from notaflow.llm import languages, mixing, packing, simhash
 from notaflow.session import materialize
 
 
@@ -33,3 +33,12 @@ def pack_sequences(spark: SparkSession, folder: str, tokenizer: str | None = Non
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(_documents(spark, folder), path)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language; a quarter of the documents, chosen by id, is held out from training."""
+    documents = _documents(spark, folder)
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+    model = languages.train_languages(documents.filter(~held_out))
+    found = languages.with_language(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_200_000
 _SEPARATORS = "[\x1c-\x1f]"
 
 
