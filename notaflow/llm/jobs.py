@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notaflow.llm import languages, mixing, packing, simhash
+from notaflow.llm import languages, mixing, packing, secrets, simhash
 from notaflow.session import materialize
 
 
@@ -42,3 +42,11 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.train_languages(documents.filter(~held_out))
     found = languages.with_language(documents.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of each document: counts by form, a checksum of their spans, and all spans with those found by entropy."""
+    found = secrets.with_spans(_documents(spark, folder).select("doc_id", "text")).select("doc_id", "secret_spans")
+    by_form = F.filter("secret_spans", lambda span: span["rank"] < 3)
+    count = [F.size(F.filter("secret_spans", lambda span, rank=rank: span["rank"] == rank)).cast("long").alias(f"n_{secrets.KINDS[rank]}") for rank in range(3)]
+    return found.select("doc_id", *count, F.sha2(secrets.described(by_form), 256).alias("base_sha256"), secrets.described(F.col("secret_spans")).alias("spans"))
