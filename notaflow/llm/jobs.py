@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notaflow.llm import languages, mixing, packing, secrets, simhash
+from notaflow.llm import languages, mixing, neighbours, packing, secrets, simhash
 from notaflow.session import materialize
 
 
@@ -50,3 +50,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     by_form = F.filter("secret_spans", lambda span: span["rank"] < 3)
     count = [F.size(F.filter("secret_spans", lambda span, rank=rank: span["rank"] == rank)).cast("long").alias(f"n_{secrets.KINDS[rank]}") for rank in range(3)]
     return found.select("doc_id", *count, F.sha2(secrets.described(by_form), 256).alias("base_sha256"), secrets.described(F.col("secret_spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every twentieth vector (ids divisible by 20)."""
+    return neighbours.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), "id % 20 = 0")
