@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 TEXT_BYTES = 8 << 20
 
@@ -13,8 +14,7 @@ TEXT_BYTES = 8 << 20
 def bounded(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in the same order, in slices of at most ``most`` bytes of ``column`` (or one longer row)."""
     for batch in batches:
-        sizes = np.asarray(batch.column(column).fill_null("").cast(pa.large_string()).cast(pa.large_binary()).buffers()[1]).view(np.int64)
-        ends = sizes[1 : batch.num_rows + 1]
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(), dtype=np.int64)
         begin = 0
         while begin < batch.num_rows:
             base = ends[begin - 1] if begin else 0

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notaflow.llm import languages, mixing, neighbours, packing, secrets, simhash
+from notaflow.llm import languages, mixing, neighbours, packing, repeats, secrets, simhash
 from notaflow.session import materialize
 
 
@@ -55,3 +55,16 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors by inner product of every twentieth vector (ids divisible by 20)."""
     return neighbours.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), "id % 20 = 0")
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document lie in passages of 200 bytes that also occur elsewhere, and a checksum of the rest."""
+    cut = repeats.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, part: total + part["end"] - part["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
