@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notaflow.llm import languages, mixing, neighbours, packing, repeats, secrets, simhash
+from notaflow.llm import languages, mixing, neighbours, packing, pages, repeats, scoring, secrets, simhash
 from notaflow.session import materialize
 
 
@@ -68,3 +68,15 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's words are, given the words around them, under a model of all documents."""
+    documents = _documents(spark, folder)
+    return scoring.with_scores(documents, scoring.train_words(documents))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without what its host's template and its markup put around it."""
+    found = pages.with_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
