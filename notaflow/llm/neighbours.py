@@ -46,7 +46,7 @@ class Hashes:
         self.longest, self.width = longest, width
         self.directions = random.standard_normal((tables, dimension + 1, projections))
         self.shifts = random.random((tables, 1, projections)) * width
-        self.steps = np.array(list(itertools.product((0, -1, 1), repeat=projections)), np.int64).reshape(-1, projections)
+        self.steps = np.array(list(itertools.product((0, -1, 1), repeat=projections)), np.int64).reshape(3**projections, projections)
 
     def _places(self, rows: np.ndarray) -> np.ndarray:
         return (rows @ self.directions + self.shifts) / self.width
