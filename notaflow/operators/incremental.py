@@ -8,8 +8,9 @@ State layout under ``state``:
 
 A run first writes its candidate listing, then its records, then its ledger
 entries. Each write replaces only its own ``run_id`` partition, and the run
-id comes from the ledger, so a run that stopped before logging is simply
-repeated under the same id: its records are replaced, never doubled.
+id comes from the ledger. A run that stopped before logging is finished first:
+the next one has the same id, takes the candidate listing stored for it
+whatever its own limit, and replaces its records, so none is doubled.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ RECORDS_SCHEMA = (
 )
 from notaflow.session import spread
 from notaflow.sources.note_files import scan_files, scan_listing
+from notaflow.streaming.runner import path_exists
 
 
 def pending_candidates(listing: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -76,6 +78,13 @@ def read_run_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORDS_SCHEMA).parquet(path)
 
 
+def _stored_batch(spark: SparkSession, state: str, run: int) -> DataFrame | None:
+    """The candidate listing stored for ``run``, or None before any run has stored one."""
+    if not path_exists(spark, f"{state}/batches"):
+        return None
+    return spark.read.schema(BATCH_SCHEMA).parquet(f"{state}/batches").filter(F.col("run_id") == run).drop("run_id")
+
+
 def extract_run(
     spark: SparkSession,
     files: DataFrame,
@@ -91,13 +100,15 @@ def extract_run(
     ledger = L.read_ledger(spark, ledger_path)
     run = L.next_run_id(ledger)
 
-    candidates = select(scan_listing(files), ledger).select("path", "source_filename")
-    batch = L.next_batch(candidates, limit).select("path", "source_filename") if limit else candidates
-    _write_partition(batch.withColumn("run_id", F.lit(run).cast("long")), f"{state}/batches")
-    batch = spark.read.schema(BATCH_SCHEMA).parquet(f"{state}/batches").filter(F.col("run_id") == run).drop("run_id")
+    batch = _stored_batch(spark, state, run)
+    if batch is None or batch.isEmpty():
+        candidates = select(scan_listing(files), ledger).select("path", "source_filename")
+        batch = L.next_batch(candidates, limit).select("path", "source_filename") if limit else candidates
+        _write_partition(batch.withColumn("run_id", F.lit(run).cast("long")), f"{state}/batches")
+        batch = _stored_batch(spark, state, run)
 
     chosen = chosen_files(files, batch)
-    noted = notes(spread(chosen, key="path"))
+    noted = notes(spread(chosen, key="path", source=files))
     records = noted.filter(~F.col("failed")).select(
         "path", "modification_time", *record_columns(), F.lit(run).cast("long").alias("run_id")
     )

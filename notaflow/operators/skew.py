@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
-MAX_SALTS = 64
 _SALTS = "_hot_salts"
 _SALT = "_hot_salt"
 
 
-def hot_keys(counts: DataFrame, keys: list[str], count_col: str, per_task: int = ROWS_PER_TASK, max_salts: int = MAX_SALTS) -> DataFrame:
-    """(keys..., salts) for keys counted above ``per_task``: one salt per ``per_task`` rows, at most ``max_salts``."""
+def hot_keys(counts: DataFrame, keys: list[str], count_col: str, per_task: int = ROWS_PER_TASK, max_salts: int | None = None) -> DataFrame:
+    """(keys..., salts) for keys counted above ``per_task``: one salt per ``per_task`` rows, at most ``max_salts`` if given."""
     salts = F.least(F.lit(max_salts), F.ceil(F.col(count_col) / F.lit(per_task))).cast("int")
     return counts.filter(F.col(count_col) > per_task).select(*keys, salts.alias(_SALTS))
 
@@ -54,7 +53,7 @@ def hot_key_join(
     how: str,
     spread: list[str],
     per_task: int = ROWS_PER_TASK,
-    max_salts: int = MAX_SALTS,
+    max_salts: int | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` (inner, left, left_semi or left_anti), splitting keys hot on the left.
 

@@ -28,7 +28,7 @@ def _stream(spark: SparkSession, folder: str, name: str, max_files: int | None)
 
 
 def stream_coverage(
-    spark: SparkSession, folder: str, state: str | None = None, max_files: int | None = 1
+    spark: SparkSession, folder: str, state: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Field coverage kept up to date over record-line files arriving as a stream."""
     state = _state(spark, "stream-coverage", state)
@@ -41,7 +41,7 @@ def stream_publish(
     spark: SparkSession,
     folder: str,
     state: str | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
     endpoint: str = DEFAULT_ENDPOINT,
     bucket: str = DEFAULT_BUCKET,
     secure: bool = False,
@@ -55,7 +55,7 @@ def stream_publish(
 
 
 def stream_extract(
-    spark: SparkSession, folder: str, state: str | None = None, max_files: int | None = 1
+    spark: SparkSession, folder: str, state: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Records of note files arriving as a stream, skipping names already processed."""
     state = _state(spark, "stream-extract", state)

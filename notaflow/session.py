@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -50,15 +52,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, key: str | None = None, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None, min_partitions: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Repartition (by ``key`` when given) if the input has fewer partitions than cores.
 
     Large inputs already arrive in many splits and pass through untouched; a
     small table stored as one row group would otherwise put all the regex
-    work of a query on a single core.
+    work of a query on a single core. ``source`` is the table ``df`` was made
+    from; asking that for its partitions runs no joins.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if (source or df).rdd.getNumPartitions() < target:
         return df.repartition(target, key) if key else df.repartition(target)
     return df

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from notaflow.operators.ledger import empty_ledger, path_exists
 from notaflow.schema import FAILED, LEDGER_SCHEMA, PROCESSED, RECORD_COLUMNS, RECORD_KEYS
+from notaflow.sources.records import ANY_LENGTH
 
 # Run number given to entries carried over from a checkpoint, which records no runs.
 CARRIED_RUN = 0
@@ -28,7 +29,7 @@ def read_checkpoint(spark: SparkSession, path: str, run_id: int = CARRIED_RUN) -
         return empty_ledger(spark)
     state = spark.read.schema("processed ARRAY<STRING>, failed ARRAY<STRING>").option("multiLine", "true").option(
         "mode", "FAILFAST"
-    ).json(path)
+    ).options(**ANY_LENGTH).json(path)
     entries = state.select(F.explode("processed").alias("source_filename"), F.lit(PROCESSED).alias("status")).unionByName(
         state.select(F.explode("failed").alias("source_filename"), F.lit(FAILED).alias("status"))
     )
@@ -49,5 +50,5 @@ def read_record_arrays(spark: SparkSession, path: str) -> DataFrame:
     read instead of turning into an empty row.
     """
     schema = ", ".join(f"`{k}` STRING" for k in RECORD_KEYS)
-    records = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    records = spark.read.schema(schema).option("multiLine", "true").options(mode="FAILFAST", **ANY_LENGTH).json(path)
     return records.select(*[F.col(f"`{k}`").alias(c) for k, c in zip(RECORD_KEYS, RECORD_COLUMNS)])

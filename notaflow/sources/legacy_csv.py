@@ -22,10 +22,12 @@ UTF8 = "utf-8"
 LATIN1 = "latin-1"
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-# One logical CSV row: quoted cells or runs of other characters, up to a line end.
-_ROW = rf'((?:{_QUOTED}|[^"\r\n]++)*+)(?:\r?\n|\z)'
-# One cell: at the row start or after a comma, a quoted cell or an unquoted run.
-_CELL = rf'(?:^|,)({_QUOTED}|[^",]*+)'
+# A quote opens a quoted cell only where the cell starts; elsewhere it is a character like any other.
+_VALUE = rf'(?:{_QUOTED}(?=,|\r?\n|\z)|[^,\r\n]*+)'
+# One logical CSV row: values between commas, up to a line end.
+_ROW = rf'({_VALUE}(?:,{_VALUE})*+)(?:\r?\n|\z)'
+# One cell of a row that has a comma put in front.
+_CELL = rf',({_VALUE})'
 
 
 def encoding(content: Column) -> Column:
@@ -62,7 +64,7 @@ def _unquote(cell: Column) -> Column:
 
 def cells(row: Column) -> Column:
     """Cell values of one row, unquoted; empty cells are ''."""
-    return F.transform(F.regexp_extract_all(row, F.lit(_CELL), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(_CELL), 1), _unquote)
 
 
 def parsed_files(files: DataFrame) -> DataFrame:
@@ -101,13 +103,9 @@ def records(parsed: DataFrame) -> DataFrame:
     """One row per data row: path and the 13 CSV columns, looked up by header name.
 
     Blank header cells and their cells are dropped, cells beyond the header
-    are ignored, and missing or empty cells are null.
+    are ignored, and missing or empty cells are null. Of columns with the same
+    name the first one counts.
     """
     data = parsed.select("path", "header", F.explode("data").alias("cells"))
-    pairs = F.filter(
-        F.arrays_zip(F.col("header").alias("h"), F.col("cells").alias("v")),
-        lambda p: p["h"].isNotNull() & ~_is_ghost(p["h"]),
-    )
-    by_name = data.select("path", F.map_from_entries(pairs).alias("m"))
-    values = [F.nullif(F.col("m").getItem(key), F.lit("")).alias(col) for key, col in zip(CSV_KEYS, CSV_COLUMNS)]
-    return by_name.select("path", *values)
+    place = {key: F.array_position("header", F.lit(key)).cast("int") - 1 for key in CSV_KEYS}
+    return data.select("path", *[F.nullif(F.get("cells", place[key]), F.lit("")).alias(col) for key, col in zip(CSV_KEYS, CSV_COLUMNS)])

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from notaflow.functions.text import has_text, let
 from notaflow.schema import RECORD_COLUMNS, RECORD_KEYS
 
+#: Spark's JSON readers otherwise refuse strings over 20,000,000 characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 _JSON_WS = "[ \\t\\n\\r]*"
 
 
@@ -40,7 +43,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     wrapped = F.from_json(
         F.concat(F.lit("["), line, F.lit("]")),
         f"ARRAY<{_variant_struct()}>",
-        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"},
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", **ANY_LENGTH},
     )
     rec = let(wrapped, lambda w: F.when(~blank & shaped & F.coalesce(F.size(w) == 1, F.lit(False)), F.get(w, 0)))
     parsed = F.struct(blank.alias("blank"), rec.alias("rec"))

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaflow.schema import COLUMN_TO_KEY, CSV_COLUMNS, CSV_KEYS, RECORD_COLUMNS, RECORD_KEYS
-from notaflow.sources.legacy_csv import parsed_files, records
+from notaflow.sources.records import ANY_LENGTH
 
 BOM = "\ufeff"
 BULK_CHUNK = 500
 POINTER = "_CURRENT"
+#: What the CSV reader puts in for a cell with nothing, not even quotes; it then makes it null.
+_NO_VALUE = "\x00none\x00"
 
 
 def _as_keys(df: DataFrame, columns) -> DataFrame:
@@ -25,14 +27,14 @@ def write_records_json(records: DataFrame, folder: str) -> None:
 def read_records_json(spark: SparkSession, folder: str) -> DataFrame:
     """Records written by ``write_records_json`` (or any JSON Lines with the record keys)."""
     schema = ", ".join(f"`{k}` STRING" for k in RECORD_KEYS)
-    df = spark.read.schema(schema).option("mode", "FAILFAST").json(folder)
+    df = spark.read.schema(schema).options(mode="FAILFAST", **ANY_LENGTH).json(folder)
     return df.select(*[F.col(f"`{k}`").alias(c) for k, c in zip(RECORD_KEYS, RECORD_COLUMNS)])
 
 
 def csv_cell(c: Column) -> Column:
-    """One CSV cell: null as empty, quoted (with doubled quotes) when it holds a comma, quote or line break."""
+    """One CSV cell: null as nothing, quoted (with doubled quotes) when empty or with a comma, quote or line break."""
     quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(c.isNull(), F.lit("")).when(c.rlike('[",\r\n]'), quoted).otherwise(c)
+    return F.when(c.isNull(), F.lit("")).when(c.rlike('[",\r\n]|^$'), quoted).otherwise(c)
 
 
 def _csv_header(keys) -> str:
@@ -62,8 +64,8 @@ def write_records_csv(records: DataFrame, folder: str) -> bool:
 
     Every part file starts with a UTF-8 byte-order mark and the header, uses
     CRLF line ends and double-quote quoting with doubled quotes, keeps values
-    exactly (line breaks inside values included) and writes null as an empty
-    cell. Lines are built with column functions and written as text; Python
+    exactly (line breaks inside values included), and writes null as nothing
+    and an empty string as ``""``. Lines are built with column functions and written as text; Python
     only puts the header in front of each partition's lines. Returns whether
     it wrote.
     """
@@ -87,9 +89,10 @@ def _rename_parts(spark: SparkSession, folder: str, old: str, new: str) -> None:
 
 
 def read_records_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read CSV written by ``write_records_csv``: header by name, empty cells as null, values exact."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path", "content")
-    return records(parsed_files(files)).drop("path")
+    """Read CSV written by ``write_records_csv``: values exact, nulls and empty strings apart."""
+    schema = ", ".join(f"`{c}` STRING" for c in CSV_COLUMNS)
+    reader = spark.read.schema(schema).options(header="true", multiLine="true", lineSep="\r\n", escape='"', emptyValue="", nullValue=_NO_VALUE, mode="FAILFAST")
+    return reader.option("pathGlobFilter", "*.csv").csv(folder)
 
 
 def bulk_actions(serving: DataFrame, index: str) -> DataFrame:

@@ -30,11 +30,11 @@ def extract_stream(spark: SparkSession, files: DataFrame, ledger: DataFrame, sta
     stream first starts, in ``state/processed``.
     """
     processed_path = f"{state}/processed"
-    if not path_exists(spark, processed_path):
-        L.processed_names(ledger).write.mode("overwrite").parquet(processed_path)
+    if not path_exists(spark, f"{processed_path}/_SUCCESS"):  # written last, so a start that stopped halfway is repeated
         ledger.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("base_run")).write.mode("overwrite").parquet(
             f"{state}/base_run"
         )
+        L.processed_names(ledger).write.mode("overwrite").parquet(processed_path)
     processed = spark.read.parquet(processed_path)
     base_run = spark.read.parquet(f"{state}/base_run").first().base_run
 

@@ -217,7 +217,7 @@ def test_stream_extract_resumes(spark, scratch_dir):
     os.makedirs(stream_dir)
     table = pq.read_table(os.path.join(scratch_dir, "note_files.parquet"))
     pq.write_table(table.slice(0, 8), os.path.join(stream_dir, "part-0.parquet"))
-    os.link(os.path.join(scratch_dir, "extract_ledger.parquet"), os.path.join(arriving, "extract_ledger.parquet"))
+    shutil.copyfile(os.path.join(scratch_dir, "extract_ledger.parquet"), os.path.join(arriving, "extract_ledger.parquet"))
     state = os.path.join(scratch_dir, "stream-state")
     first = streams.stream_extract(spark, arriving, state=state).count()
     pq.write_table(table.slice(8), os.path.join(stream_dir, "part-1.parquet"))
@@ -417,7 +417,7 @@ def test_stream_publish_resumes(spark, scratch_dir, data_root):
     folder = os.path.join(scratch_dir, "lines")
     stream_dir = os.path.join(folder, "record_lines.parquet")
     os.makedirs(stream_dir)
-    os.link(os.path.join(odd, "upload_receipts.parquet"), os.path.join(folder, "upload_receipts.parquet"))
+    shutil.copyfile(os.path.join(odd, "upload_receipts.parquet"), os.path.join(folder, "upload_receipts.parquet"))
     third = table.num_rows // 3
     pq.write_table(table.slice(0, third), os.path.join(stream_dir, "part-0.parquet"))
     state = os.path.join(scratch_dir, "publish-state")
