@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from notaflow.llm.batches import bounded, text_bytes
 
 SLOTS = 4096
-SAMPLE = 8000
+SAMPLE = 3000
 UNDETERMINED = "und"
 #: Languages of each family by their ISO 639-1 codes; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -65,13 +65,13 @@ def train_machine(rows: np.ndarray, signs: np.ndarray, penalty: float = 1e-4, ro
     Batch gradient descent with momentum on features as given; ``signs`` are 1 and -1,
     and both classes weigh the same.
     """
-    x = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
     share = np.where(signs > 0, 0.5 / max(1, (signs > 0).sum()), 0.5 / max(1, (signs < 0).sum())).astype(np.float32)
-    weights, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
+    weights, speed = np.zeros(rows.shape[1] + 1, np.float32), np.zeros(rows.shape[1] + 1, np.float32)
     for _ in range(rounds):
         ahead = weights + 0.9 * speed
-        loss = np.maximum(0, 1 - signs * (x @ ahead))
-        gradient = penalty * ahead - 2 * (share * signs * loss) @ x
+        loss = np.maximum(0, 1 - signs * (rows @ ahead[:-1] + ahead[-1]))
+        pull = share * signs * loss
+        gradient = penalty * ahead - 2 * np.append(pull @ rows, pull.sum())
         speed = 0.9 * speed - 0.2 * gradient
         weights = weights + speed
     return weights
