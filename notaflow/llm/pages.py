@@ -11,6 +11,7 @@ comments are left out as well.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -20,11 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notaflow.operators.skew import hot_key_join
+from notaflow.session import materialize
 
 MANY_PAGES = 5
 NEARLY_ALL = 0.8
 #: Alignments of longer child lists pair children in order.
 LONG_LIST = 60
+#: Reference pages of at most this many bytes in all are sent to every executor.
+SENT_BYTES = 32 << 20
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 SKIPPED = set("script style noscript template head title nav footer aside form button select textarea input iframe object svg canvas dialog menu".split())
@@ -222,11 +226,17 @@ def _numbered(root: Node) -> dict[int, int]:
     return places
 
 
+@functools.lru_cache(maxsize=64)
+def _reference(html: str) -> tuple[Node, dict[int, int]]:
+    """The article of a reference page and the places of the page's text nodes; kept for the next page of its host."""
+    root = parse(html)
+    return article(root), _numbered(root)
+
+
 def same_as_reference(html: str, reference: str) -> list[int]:
     """Text nodes of the reference page (by place) whose text the page has at the matching node."""
-    page, other = article(parse(html)), parse(reference)
-    places = _numbered(other)
-    return [places[id(b)] for a, b in matches(page, article(other)) if a.text.split() == b.text.split()]
+    other, places = _reference(reference)
+    return [places[id(b)] for a, b in matches(article(parse(html)), other) if a.text.split() == b.text.split()]
 
 
 def main_text(html: str | None, reference: str | None = None, constant: list[int] | None = None) -> str:
@@ -241,15 +251,22 @@ def main_text(html: str | None, reference: str | None = None, constant: list[int
     root = parse(html)
     whole = blocks(root)
     if reference and constant:
-        other = parse(reference)
-        places, known = _numbered(other), set(constant)
-        template = {id(a) for a, b in matches(article(root), article(other)) if places[id(b)] in known and a.text.split() == b.text.split()}
+        other, places = _reference(reference)
+        known = set(constant)
+        template = {id(a) for a, b in matches(article(root), other) if places[id(b)] in known and a.text.split() == b.text.split()}
         content = blocks(root, template)
         if 2 * sum(map(len, content)) > sum(map(len, whole)):
             whole = content
     return "\n".join(whole)
 
 
+def _by_host(rows: DataFrame, hosts: DataFrame, how: str, size: int) -> DataFrame:
+    """Pages with what is known of their host: without moving the pages if the ``size`` in bytes of that is small."""
+    if size <= SENT_BYTES:
+        return rows.join(F.broadcast(hosts), "host", how)
+    return hot_key_join(rows, hosts, ["host"], how, ["spread"], per_task=10_000)
+
+
 def with_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``main_text`` in place of the HTML.
 
@@ -260,14 +277,15 @@ def with_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     others = [F.col(f"`{c}`") for c in pages.columns if c != html_col]
     rows = pages.select(host.alias("host"), F.xxhash64(html_col, id_col).alias("spread"), F.col(html_col).alias("html"), F.struct(*others).alias("row"))
     full = rows.filter("html <> ''")
-    hosts = full.groupBy("host").agg(F.min_by("html", "spread").alias("reference"), F.count_distinct(F.xxhash64("html")).alias("pages")).filter(F.col("pages") >= MANY_PAGES)
+    hosts = materialize(full.groupBy("host").agg(F.min_by("html", "spread").alias("reference"), F.count_distinct(F.xxhash64("html")).alias("pages")).filter(F.col("pages") >= MANY_PAGES))
+    size = hosts.agg(F.sum(F.octet_length("reference"))).first()[0] or 0
 
     def vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [(host, page, node) for host, page, html, reference in zip(frame["host"], frame["page"], frame["html"], frame["reference"]) for node in same_as_reference(html, reference)]
             yield pd.DataFrame(found, columns=["host", "page", "node"])
 
-    compared = hot_key_join(full, hosts, ["host"], "inner", ["spread"], per_task=10_000)
+    compared = _by_host(full, hosts, "inner", size)
     votes = compared.select("host", F.xxhash64("html").alias("page"), "html", "reference").mapInPandas(vote, "host string, page long, node int")
     counted = votes.groupBy("host", "node").agg(F.count_distinct("page").alias("same")).join(hosts.select("host", "pages"), "host")
     constant = counted.filter(F.col("same") >= F.col("pages") * NEARLY_ALL).groupBy("host").agg(F.collect_list("node").alias("constant"))
@@ -278,6 +296,6 @@ def with_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
             texts = [main_text(html, reference, None if constant is None else list(constant)) for html, reference, constant in zip(frame["html"], frame["reference"], frame["constant"])]
             yield frame[["row"]].assign(main_text=texts)
 
-    joined = hot_key_join(rows, templates, ["host"], "left", ["spread"], per_task=10_000).select("row", "html", "reference", "constant")
+    joined = _by_host(rows, templates, "left", size).select("row", "html", "reference", "constant")
     row = rows.schema["row"].dataType.simpleString()
     return joined.mapInPandas(extract, f"row {row}, main_text string").select("row.*", "main_text")
