@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 KEPT_WORDS = 1_200_000
+#: Words encoded in one call; the tokenizer needs some hundred bytes a token while it works.
+WORDS_AT_ONCE = 20_000
 _SEPARATORS = "[\x1c-\x1f]"
 
 
@@ -77,19 +79,24 @@ class WordTokenizer:
         if None in found:
             if len(self._words) > KEPT_WORDS:
                 self._words = {"": b""}
-                self._learn(words)
+                unknown = words
             else:
-                self._learn([word for word, ids in zip(words, found) if ids is None])
+                unknown = [word for word, ids in zip(words, found) if ids is None]
+            for begin in range(0, len(unknown), WORDS_AT_ONCE):
+                self._learn(unknown[begin : begin + WORDS_AT_ONCE])
             found = list(map(self._words.__getitem__, words))
+        counted = offsets - offsets[0]
+        at = coded.indices.to_numpy()
+        del texts, split, coded, words
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         begins = np.cumsum(lengths) - lengths
-        at = coded.indices.to_numpy()
         counts = lengths[at]
         ends = np.concatenate(([0], np.cumsum(counts)))
         ids = np.frombuffer(b"".join(found), "<u4")
-        taken = np.repeat((begins[at] - ends[:-1]).astype(np.int64), counts)
-        taken += np.arange(ends[-1])
-        return ids[taken], np.diff(ends[offsets - offsets[0]])
+        place = np.int32 if max(ends[-1], len(ids)) < 1 << 31 else np.int64
+        taken = np.repeat((begins[at] - ends[:-1]).astype(place), counts)
+        taken += np.arange(ends[-1], dtype=place)
+        return ids[taken], np.diff(ends[counted])
 
 
 @functools.lru_cache(maxsize=2)
