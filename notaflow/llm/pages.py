@@ -13,15 +13,19 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from notaflow.llm.batches import bounded
 from notaflow.operators.skew import hot_key_join
-from notaflow.session import materialize
+from notaflow.session import materialize, new_work_dir
 
 MANY_PAGES = 5
 NEARLY_ALL = 0.8
@@ -29,6 +33,9 @@ NEARLY_ALL = 0.8
 LONG_LIST = 60
 #: Reference pages of at most this many bytes in all are sent to every executor.
 SENT_BYTES = 32 << 20
+#: At most this many names of hosts are sent to every executor.
+SENT_HOSTS = 200_000
+PIECES = ("texts", "blocks", "nodes")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 SKIPPED = set("script style noscript template head title nav footer aside form button select textarea input iframe object svg canvas dialog menu".split())
@@ -137,36 +144,48 @@ def article(root: Node) -> Node:
     return root
 
 
-def blocks(root: Node, template: set[int] = frozenset()) -> list[str]:
-    """The article's blocks of text in page order, white space as one space, without the nodes (by ``id``) in ``template``."""
+def pieces(root: Node, places: dict[int, int]) -> tuple[list[str], list[int], list[int]]:
+    """The article's text in page order: the pieces, the block each lies in, and its place in the reference page.
+
+    ``places`` has, by ``id``, the text nodes that the reference page repeats;
+    neighbouring pieces of one block without such a place (-1) are one piece.
+    """
     top = article(root)
     inside = top is not root
-    out: list[str] = []
-    line: list[str] = []
-
-    def end() -> None:
-        text = " ".join("".join(line).split())
-        if text:
-            out.append(text)
-        line.clear()
+    texts: list[str] = []
+    blocks: list[int] = []
+    nodes: list[int] = []
+    block = 0
+
+    def add(text: str, place: int) -> None:
+        if place < 0 and nodes and nodes[-1] < 0 and blocks[-1] == block:
+            texts[-1] += text
+        else:
+            texts.append(text)
+            blocks.append(block)
+            nodes.append(place)
 
     waiting: list[Node | None] = [top]
     while waiting:
         node = waiting.pop()
         if node is None:
-            end()
+            block += 1
         elif node.tag == "#text":
-            if id(node) not in template:
-                line.append(node.text)
+            add(node.text, places.get(id(node), -1))
         elif node.tag in ("#space", "br"):
-            line.append(" ")
+            add(" ", -1)
         elif node is top or not _skipped(node, inside):
             if node.tag not in INLINE:
-                end()
+                block += 1
                 waiting.append(None)
             waiting += reversed(node.children)
-    end()
-    return out
+    return texts, blocks, nodes
+
+
+def joined(texts: list[str], blocks: list[int]) -> str:
+    """Blocks of text joined by line feeds, white space in them as one space."""
+    found = (" ".join("".join(texts[i] for i, _ in group).split()) for _, group in groupby(enumerate(blocks), itemgetter(1)))
+    return "\n".join(filter(None, found))
 
 
 def matches(left: Node, right: Node) -> list[tuple[Node, Node]]:
@@ -233,31 +252,32 @@ def _reference(html: str) -> tuple[Node, dict[int, int]]:
     return article(root), _numbered(root)
 
 
-def same_as_reference(html: str, reference: str) -> list[int]:
-    """Text nodes of the reference page (by place) whose text the page has at the matching node."""
-    other, places = _reference(reference)
-    return [places[id(b)] for a, b in matches(article(parse(html)), other) if a.text.split() == b.text.split()]
+def split_page(html: str | None, reference: str | None) -> tuple[list[str], list[int], list[int]]:
+    """``pieces`` of a page, with the places of text that the reference page has at the matching node."""
+    if not html:
+        return [], [], []
+    root = parse(html)
+    same: dict[int, int] = {}
+    if reference:
+        other, places = _reference(reference)
+        same = {id(a): places[id(b)] for a, b in matches(article(root), other) if a.text.split() == b.text.split()}
+    return pieces(root, same)
 
 
-def main_text(html: str | None, reference: str | None = None, constant: list[int] | None = None) -> str:
-    """The page's main text: blocks joined by line feeds; empty for a null or empty page.
+def main_text(texts: list[str], blocks: list[int], nodes: list[int], constant: list[int] | None) -> str:
+    """The page's main text from its pieces, without those at ``constant`` nodes of its host's template.
 
-    Nodes that match a ``constant`` text node of the reference and repeat its
-    text are left out, unless they are half of the article or more: then the
-    host's pages are copies of one article.
+    Where these are half of the article or more, they stay: then the host's
+    pages are copies of one article.
     """
-    if not html:
-        return ""
-    root = parse(html)
-    whole = blocks(root)
-    if reference and constant:
-        other, places = _reference(reference)
+    whole = joined(texts, blocks)
+    if constant:
         known = set(constant)
-        template = {id(a) for a, b in matches(article(root), other) if places[id(b)] in known and a.text.split() == b.text.split()}
-        content = blocks(root, template)
-        if 2 * sum(map(len, content)) > sum(map(len, whole)):
-            whole = content
-    return "\n".join(whole)
+        kept = [i for i, node in enumerate(nodes) if node not in known]
+        content = joined([texts[i] for i in kept], [blocks[i] for i in kept])
+        if 2 * len(content) > len(whole):
+            return content
+    return whole
 
 
 def _by_host(rows: DataFrame, hosts: DataFrame, how: str, size: int) -> DataFrame:
@@ -272,30 +292,43 @@ def with_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
 
     A host needs ``MANY_PAGES`` different pages before it has a template. Null
     and empty pages have an empty text; pages without a host count as one host.
+    Each page is parsed once; its pieces of text are stored, and joined when
+    the templates are known.
     """
+    spark = pages.sparkSession
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^\w+://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     others = [F.col(f"`{c}`") for c in pages.columns if c != html_col]
     rows = pages.select(host.alias("host"), F.xxhash64(html_col, id_col).alias("spread"), F.col(html_col).alias("html"), F.struct(*others).alias("row"))
     full = rows.filter("html <> ''")
-    hosts = materialize(full.groupBy("host").agg(F.min_by("html", "spread").alias("reference"), F.count_distinct(F.xxhash64("html")).alias("pages")).filter(F.col("pages") >= MANY_PAGES))
-    size = hosts.agg(F.sum(F.octet_length("reference"))).first()[0] or 0
-
-    def vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [(host, page, node) for host, page, html, reference in zip(frame["host"], frame["page"], frame["html"], frame["reference"]) for node in same_as_reference(html, reference)]
-            yield pd.DataFrame(found, columns=["host", "page", "node"])
-
-    compared = _by_host(full, hosts, "inner", size)
-    votes = compared.select("host", F.xxhash64("html").alias("page"), "html", "reference").mapInPandas(vote, "host string, page long, node int")
+    page = F.xxhash64("html")
+    hosts = materialize(full.groupBy("host").agg(F.min("spread").alias("spread"), F.count_distinct(page).alias("pages")).filter(F.col("pages") >= MANY_PAGES))
+    firsts = hosts.select("host", "spread")
+    if firsts.count() <= SENT_HOSTS:
+        firsts = F.broadcast(firsts)
+    references = materialize(full.join(firsts, ["host", "spread"]).groupBy("host").agg(F.min("html").alias("reference")))
+    size = references.agg(F.sum(F.octet_length("reference"))).first()[0] or 0
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "html"):
+            found = list(map(split_page, batch["html"].to_pylist(), batch["reference"].to_pylist()))
+            lists = [pa.array([parts[k] for parts in found], pa.list_(kind)) for k, kind in enumerate((pa.string(), pa.int32(), pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch["host"], batch["spread"], batch["page"], batch["row"], *lists], ["host", "spread", "page", "row", *PIECES])
+
+    row = rows.schema["row"].dataType
+    keys = T.StructType().add("host", "string").add("spread", "long").add("page", "long").add("row", row)
+    schema = T.StructType([*keys, *(T.StructField(c, T.ArrayType(T.StringType() if c == "texts" else T.IntegerType())) for c in PIECES)])
+    path = new_work_dir(spark, "pages")
+    _by_host(rows, references, "left", size).select("host", "spread", page.alias("page"), "row", "html", "reference").mapInArrow(split, schema).write.parquet(path)
+    parts = spark.read.schema(schema).parquet(path)
+
+    votes = parts.select("host", "page", F.explode(F.filter("nodes", lambda node: node >= 0)).alias("node"))
     counted = votes.groupBy("host", "node").agg(F.count_distinct("page").alias("same")).join(hosts.select("host", "pages"), "host")
-    constant = counted.filter(F.col("same") >= F.col("pages") * NEARLY_ALL).groupBy("host").agg(F.collect_list("node").alias("constant"))
-    templates = hosts.join(constant, "host").select("host", "reference", "constant")
+    constant = materialize(counted.filter(F.col("same") >= F.col("pages") * NEARLY_ALL).groupBy("host").agg(F.collect_list("node").alias("constant")))
 
-    def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = [main_text(html, reference, None if constant is None else list(constant)) for html, reference, constant in zip(frame["html"], frame["reference"], frame["constant"])]
-            yield frame[["row"]].assign(main_text=texts)
+    def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = list(map(main_text, *(batch[c].to_pylist() for c in (*PIECES, "constant"))))
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "main_text"])
 
-    joined = _by_host(rows, templates, "left", size).select("row", "html", "reference", "constant")
-    row = rows.schema["row"].dataType.simpleString()
-    return joined.mapInPandas(extract, f"row {row}, main_text string").select("row.*", "main_text")
+    known = _by_host(parts, constant, "left", size).select("row", *PIECES, "constant")
+    return known.mapInArrow(join_pieces, T.StructType().add("row", row).add("main_text", "string")).select("row.*", "main_text")
