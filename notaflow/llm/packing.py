@@ -34,6 +34,8 @@ SENTENCE_CUT = 8
 INNER_CUT = 64
 INNER_STEP = 64
 STREAM = 1 << 19
+#: Bytes of text tokenized at once; their ids take about five times as much memory.
+TEXT_BYTES = 4 << 20
 _PARTITION_BITS = 36
 
 
@@ -178,7 +180,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, id_col
             arrays = [pa.array(out.pop("name"), name_type)] + [pa.array(v, pa.binary() if c == "ids" else pa.int64()) for c, v in out.items()]
             return pa.RecordBatch.from_arrays(arrays, [id_col, *out])
 
-        for batch in bounded(batches):
+        for batch in bounded(batches, most=TEXT_BYTES):
             name_type = batch.column("name").type
             ids, counts = words.ids(batch.column("text"))
             stream.add(np.insert(ids, np.cumsum(counts), END_ID), batch.column("name").to_pylist(), (counts + 1).tolist())
