@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from notaflow.llm import languages, mixing, packing, secrets, simhash
 from notaflow.session import new_work_dir
 
+#: Bytes of text that packing tokenizes at once: little, since executors still hold memory from the earlier stages.
+PACKED_AT_ONCE = 2 << 20
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and texts without a letter."""
@@ -37,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into training sequences of 2,048."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), text_bytes=PACKED_AT_ONCE)
 
 
 STAGES = [

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from notaflow.llm.batches import bounded
+from notaflow.llm.batches import TEXT_BYTES, bounded
 from notaflow.llm.tokens import word_tokenizer
 
 LENGTH = 2048
@@ -34,8 +34,6 @@ SENTENCE_CUT = 8
 INNER_CUT = 64
 INNER_STEP = 64
 STREAM = 1 << 19
-#: Bytes of text tokenized at once; their ids take about five times as much memory.
-TEXT_BYTES = 4 << 20
 _PARTITION_BITS = 36
 
 
@@ -152,10 +150,14 @@ class _Stream:
         return out
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", text_bytes: int = TEXT_BYTES
+) -> DataFrame:
     """Every document's token ids, then ``END_ID``, cut into pieces of sequences of at most ``length`` ids.
 
     ``tokenizer`` is the path of a tokenizer file that all executors can read.
+    ``text_bytes`` of text are tokenized at once: less takes less memory and
+    more time, and may move cuts.
     Returns one row per piece: the document's id, ``start`` (its ids before
     the piece), ``length``, ``doc_tokens`` (all its ids), ``sequence_id``,
     ``offset`` (in the sequence) and ``ids`` (little-endian 32-bit numbers).
@@ -180,7 +182,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, id_col
             arrays = [pa.array(out.pop("name"), name_type)] + [pa.array(v, pa.binary() if c == "ids" else pa.int64()) for c, v in out.items()]
             return pa.RecordBatch.from_arrays(arrays, [id_col, *out])
 
-        for batch in bounded(batches, most=TEXT_BYTES):
+        for batch in bounded(batches, most=text_bytes):
             name_type = batch.column("name").type
             ids, counts = words.ids(batch.column("text"))
             stream.add(np.insert(ids, np.cumsum(counts), END_ID), batch.column("name").to_pylist(), (counts + 1).tolist())
