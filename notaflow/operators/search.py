@@ -22,13 +22,11 @@ B = 0.75
 DEFAULT_K = 10
 SALT_BUCKETS = 32
 # A query asked more often than this is spread over several join tasks,
-# one more per this many requests, up to MAX_REQUEST_SALTS.
+# one more per this many requests.
 REQUESTS_PER_SALT = 100_000
-MAX_REQUEST_SALTS = 64
 # A query term with more postings than this has them spread over several join
-# keys when scored, one more per this many postings, up to MAX_TERM_SALTS.
+# keys when scored, one more per this many postings.
 POSTINGS_PER_TASK = 1_000_000
-MAX_TERM_SALTS = 64
 
 # Serving field name -> published column holding its text.
 _SOURCE_COLUMN = {"assunto": "Assunto"}
@@ -122,7 +120,7 @@ def score_queries(queries: DataFrame, postings: DataFrame, n_docs: int) -> DataF
     idf = F.log(1 + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + K1 * (1 - B + B * F.col("len") / F.col("avglen"))
     weighted = queries.join(df, ["field", "term"]).select("qkey", "field", "term", idf.alias("idf"))
-    hot_terms = hot_keys(df, ["field", "term"], "df", POSTINGS_PER_TASK, MAX_TERM_SALTS)
+    hot_terms = hot_keys(df, ["field", "term"], "df", POSTINGS_PER_TASK)
     if hot_terms.isEmpty():
         term_hits = hits.join(weighted, ["field", "term"])
     else:
@@ -211,7 +209,7 @@ def answer_requests(requests: DataFrame, postings: DataFrame, n_docs: int) -> Da
     )
 
 
-def hot_queries(distinct_q: DataFrame, per_salt: int = REQUESTS_PER_SALT, max_salts: int = MAX_REQUEST_SALTS) -> DataFrame:
+def hot_queries(distinct_q: DataFrame, per_salt: int = REQUESTS_PER_SALT, max_salts: int | None = None) -> DataFrame:
     """Queries asked more than ``per_salt`` times, with the number of join keys to split their requests over.
 
     At most (all requests / ``per_salt``) queries can qualify, which bounds

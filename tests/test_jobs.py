@@ -533,7 +533,6 @@ def test_scores_equal_with_every_term_split(spark, data_root, monkeypatch):
 
     plain = scores()
     monkeypatch.setattr(S, "POSTINGS_PER_TASK", 1)
-    monkeypatch.setattr(S, "MAX_TERM_SALTS", 4)
     split = scores()
     assert plain and split.keys() == plain.keys()
     assert all(math.isclose(split[k], plain[k], rel_tol=1e-12) for k in plain)
