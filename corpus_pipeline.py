@@ -16,6 +16,8 @@ from notaflow.session import new_work_dir
 
 #: Bytes of text that packing tokenizes at once: little, since executors still hold memory from the earlier stages.
 PACKED_AT_ONCE = 2 << 20
+#: Words whose token ids each packing process remembers, for the same reason.
+PACKED_WORDS = 150_000
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into training sequences of 2,048."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), text_bytes=PACKED_AT_ONCE)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(docs, tokenizer, text_bytes=PACKED_AT_ONCE, kept_words=PACKED_WORDS)
 
 
 STAGES = [

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from notaflow.llm.batches import TEXT_BYTES, bounded
-from notaflow.llm.tokens import word_tokenizer
+from notaflow.llm.tokens import KEPT_WORDS, word_tokenizer
 
 LENGTH = 2048
 END_ID = 1
@@ -151,13 +151,20 @@ class _Stream:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", text_bytes: int = TEXT_BYTES
+    docs: DataFrame,
+    tokenizer: str,
+    length: int = LENGTH,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    text_bytes: int = TEXT_BYTES,
+    kept_words: int = KEPT_WORDS,
 ) -> DataFrame:
     """Every document's token ids, then ``END_ID``, cut into pieces of sequences of at most ``length`` ids.
 
     ``tokenizer`` is the path of a tokenizer file that all executors can read.
     ``text_bytes`` of text are tokenized at once: less takes less memory and
-    more time, and may move cuts.
+    more time, and may move cuts. ``kept_words`` words are remembered with
+    their ids; fewer take less memory and more time, and change no result.
     Returns one row per piece: the document's id, ``start`` (its ids before
     the piece), ``length``, ``doc_tokens`` (all its ids), ``sequence_id``,
     ``offset`` (in the sequence) and ``ids`` (little-endian 32-bit numbers).
@@ -173,7 +180,7 @@ def pack_documents(
     )
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(tokenizer)
+        words = word_tokenizer(tokenizer, kept_words)
         stream = _Stream(words.ends_sentence, length, TaskContext.get().partitionId() << _PARTITION_BITS)
         name_type = None
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Words whose ids a process keeps, at some 200 bytes each; fewer take more time.
 KEPT_WORDS = 1_200_000
 #: Words encoded in one call; the tokenizer needs some hundred bytes a token while it works.
 WORDS_AT_ONCE = 20_000
@@ -23,7 +24,8 @@ _SEPARATORS = "[\x1c-\x1f]"
 class WordTokenizer:
     """Ids as ``encode(text, add_special_tokens=False)`` gives them, for tokenizers that mark word ends with ``</w>``."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
+        self._kept_words = kept_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -77,7 +79,7 @@ class WordTokenizer:
         words = coded.dictionary.to_pylist()
         found = list(map(self._words.get, words))
         if None in found:
-            if len(self._words) > KEPT_WORDS:
+            if len(self._words) > self._kept_words:
                 self._words = {"": b""}
                 unknown = words
             else:
@@ -100,6 +102,6 @@ class WordTokenizer:
 
 
 @functools.lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, kept_words: int = KEPT_WORDS) -> WordTokenizer:
     """The tokenizer of ``path``, loaded once per worker process."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, kept_words)

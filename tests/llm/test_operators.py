@@ -164,6 +164,8 @@ def test_packing_round_trip(docs, none):
         sizes.append(sum(piece["length"] for piece in sequence))
     assert max(sizes) <= 256 and sum(256 - size for size in sizes if size & (size - 1)) < 0.1 * sum(sizes)
     assert packing.pack_documents(none, path).count() == 0
+    forgetful = packing.pack_documents(docs.filter("doc_id <> 200"), path, length=256, text_bytes=100, kept_words=3)
+    assert {(row["doc_id"], row["doc_tokens"]) for row in forgetful.collect()} == {(row["doc_id"], row["doc_tokens"]) for row in pieces}
 
 
 def test_cheapest_cuts():
