@@ -59,8 +59,8 @@ def _write_partition(df: DataFrame, path: str) -> None:
 BROADCAST_PATHS = 500_000
 
 
-def chosen_files(files: DataFrame, batch: DataFrame, broadcast_limit: int = BROADCAST_PATHS) -> DataFrame:
-    """The stored files whose paths are in ``batch``, with their content.
+def files_at(files: DataFrame, batch: DataFrame, broadcast_limit: int = BROADCAST_PATHS) -> DataFrame:
+    """The rows of ``files`` whose paths are in ``batch``, with their content.
 
     A listing of at most ``broadcast_limit`` paths (counted first) is
     broadcast, so the scan keeps only the chosen files and their contents are
@@ -70,7 +70,12 @@ def chosen_files(files: DataFrame, batch: DataFrame, broadcast_limit: int = BROA
     paths = batch.select("path")
     if paths.count() <= broadcast_limit:
         paths = F.broadcast(paths)
-    return scan_files(files).join(paths, "path", "left_semi")
+    return files.join(paths, "path", "left_semi")
+
+
+def chosen_files(files: DataFrame, batch: DataFrame, broadcast_limit: int = BROADCAST_PATHS) -> DataFrame:
+    """The files an extraction run considers whose paths are in ``batch``, with their content."""
+    return files_at(scan_files(files), batch, broadcast_limit)
 
 
 def read_run_records(spark: SparkSession, path: str) -> DataFrame:

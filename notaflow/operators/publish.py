@@ -125,11 +125,10 @@ def with_iso(published: DataFrame) -> DataFrame:
     )
 
 
-def serving_rows(staged: DataFrame) -> DataFrame:
-    """Loadable rows in serving form: renamed subject and a DATE dispatch date."""
-    ok = staged.filter(~F.col("rejected"))
-    renamed = ok.withColumnRenamed("Assunto", "assunto").withColumn("data_do_envio", X.parse_iso_date(F.col("iso")))
-    return renamed.select(*SERVING_COLUMNS)
+def typed_rows(staged: DataFrame) -> DataFrame:
+    """Rows in serving form: renamed subject and a DATE dispatch date, null for ``rejected`` rows, whose ``iso`` tells why."""
+    renamed = staged.withColumnRenamed("Assunto", "assunto").withColumn("data_do_envio", X.parse_iso_date(F.col("iso")))
+    return renamed.select(*SERVING_COLUMNS, "iso", "rejected")
 
 
 def archive_retry_list(valid: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -70,12 +70,21 @@ def stale_processed_files(spark: SparkSession, folder: str) -> DataFrame:
     return L.stale_processed(_listing(spark, folder), _ledger(spark, folder))
 
 
-def _run(spark: SparkSession, folder: str, limit: int | None, select) -> dict:
-    state = new_work_dir(spark, "extract-state")
-    L.seed_ledger(_ledger(spark, folder), f"{state}/ledger")
+def continue_extraction(spark: SparkSession, folder: str, state: str, limit: int | None = None, select=pending_candidates) -> dict:
+    """One extraction run that continues from what earlier runs stored in ``state``.
+
+    A new ``state`` folder starts with the folder's ``extract_ledger`` and no
+    records. Returns the paths of the stored ledger and records, and the run id.
+    """
+    if not L.path_exists(spark, f"{state}/batches"):  # no run has begun, so the ledger may be absent or half written
+        L.seed_ledger(_ledger(spark, folder), f"{state}/ledger")
     return extract_run(spark, read_table(spark, folder, "note_files"), state, limit=limit, select=select)
 
 
+def _run(spark: SparkSession, folder: str, limit: int | None, select) -> dict:
+    return continue_extraction(spark, folder, new_work_dir(spark, "extract-state"), limit, select)
+
+
 def incremental_extract(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
     """Records of one extraction run over the files the ledger doesn't mark processed.
 
@@ -87,6 +96,20 @@ def incremental_extract(spark: SparkSession, folder: str, limit: int | None = No
     return read_run_records(spark, run["records"]).filter(F.col("run_id") == run["run_id"]).select(*RECORD_COLUMNS)
 
 
+def resume_extraction(spark: SparkSession, folder: str, limit: int = 10, state: str | None = None) -> DataFrame:
+    """All records after an extraction of ``limit`` files and a second run that finishes it.
+
+    The second run reads the ledger that the first one stored, so it skips
+    every name processed there and tries failed files again. ``run`` tells
+    which of the two runs extracted a record.
+    """
+    state = state or new_work_dir(spark, "extract-state")
+    first = continue_extraction(spark, folder, state, limit)
+    last = continue_extraction(spark, folder, state)
+    run = (F.when(F.col("run_id") == first["run_id"], 1).otherwise(2)).cast("int").alias("run")
+    return read_run_records(spark, last["records"]).select(run, *RECORD_COLUMNS)
+
+
 def ledger_after_run(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after one unlimited run: earlier entries plus one per attempted file."""
     run = _run(spark, folder, None, pending_candidates)

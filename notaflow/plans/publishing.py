@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from notaflow.functions import fields as X
 from notaflow.operators import publish as PB
+from notaflow.operators.archive import archive_files
+from notaflow.operators.incremental import files_at
 from notaflow.operators.search import filter_serving as _filter_serving
 from notaflow.plans.tables import read_table
-from notaflow.schema import CSV_COLUMNS, RECORD_COLUMNS, SERVING_COLUMNS
+from notaflow.schema import CSV_COLUMNS, LOADED_SCHEMA, RECORD_COLUMNS, SERVING_COLUMNS
 from notaflow.session import new_work_dir, spread
 from notaflow.sources import sinks as SK
 from notaflow.sources import legacy_csv as LC
 from notaflow.sources import records as R
+from notaflow.sources.note_files import base_name
 
 DEFAULT_ENDPOINT = "localhost:9000"
 DEFAULT_BUCKET = "notas-tecnicas"
@@ -129,6 +132,45 @@ def publish_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["published"])
 
 
+def archive_and_publish_job(
+    spark: SparkSession,
+    record_lines: DataFrame,
+    files: DataFrame,
+    out_dir: str,
+    objects: str,
+    endpoint: str = DEFAULT_ENDPOINT,
+    bucket: str = DEFAULT_BUCKET,
+    secure: bool = False,
+) -> dict:
+    """Copy the files that records name to ``objects``, then publish the records with the resulting URLs.
+
+    One file is copied per name, whatever its extension; files that no record
+    names stay where they are. The listing is joined without file contents.
+    Receipts are written before publishing, so the copies run once.
+    """
+    name = PB.name_key(R.field("source_filename"))
+    names = R.valid_lines(record_lines).select(name.alias("source_filename")).filter("source_filename IS NOT NULL").distinct()
+    stored = files.select("path", base_name(F.col("path")).alias("source_filename"))
+    one_each = stored.groupBy("source_filename").agg(F.min("path").alias("path")).join(names, "source_filename", "left_semi")
+    one_each.write.mode("overwrite").parquet(f"{out_dir}/copies")
+    chosen = files_at(files.withColumn("source_filename", base_name(F.col("path"))), spark.read.parquet(f"{out_dir}/copies"))
+    receipts = archive_files(spread(chosen, key="path", source=files), objects).withColumn("attempted_at", F.current_timestamp())
+    receipts.write.mode("overwrite").parquet(f"{out_dir}/receipts")
+    paths = publish_records_job(spark, record_lines, spark.read.parquet(f"{out_dir}/receipts"), out_dir, endpoint, bucket, secure)
+    return {**paths, "receipts": f"{out_dir}/receipts"}
+
+
+def archive_and_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The published table with URLs of files archived in the same run.
+
+    Objects go to ``target``, or else to a fresh folder under the work folder.
+    """
+    out = new_work_dir(spark, "archive-publish")
+    files = read_table(spark, folder, "note_files")
+    paths = archive_and_publish_job(spark, _lines(spark, folder), files, out, target or f"{out}/objects")
+    return spark.read.parquet(paths["published"])
+
+
 def iso_dispatch_date(spark: SparkSession, folder: str) -> DataFrame:
     """Dispatch dates of valid records converted to ISO strings (no calendar check)."""
     valid = _valid(spark, folder).select(*LINE_KEYS, R.as_text(R.field("data_do_envio")).alias("data_do_envio"))
@@ -142,30 +184,31 @@ def date_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_serving_job(spark: SparkSession, published: DataFrame, serving_root: str) -> dict:
-    """Stage all rows with their converted dates, then write serving rows and rejects.
+    """Write serving rows and rejects in one pass, as two partitions of a fresh version folder.
 
-    The staged copy is written first, so validation finishes before anything
-    is replaced; the serving table is written to a fresh version folder and
-    the ``_CURRENT`` pointer is switched only after that write committed.
+    The ``_CURRENT`` pointer is switched only after that write committed, so a
+    failed load leaves the table that readers see as it was.
     """
     load = new_work_dir(spark, "load").rsplit("/", 1)[-1]
     version_dir = f"{serving_root}/{load}"
-    PB.with_iso(published).write.mode("overwrite").parquet(f"{version_dir}/staged")
-    staged = spark.read.parquet(f"{version_dir}/staged")
-    PB.serving_rows(staged).write.mode("overwrite").parquet(f"{version_dir}/serving")
-    staged.filter("rejected").write.mode("overwrite").parquet(f"{version_dir}/rejects")
-    totals = staged.agg(
+    PB.typed_rows(PB.with_iso(published)).write.mode("overwrite").partitionBy("rejected").parquet(f"{version_dir}/rows")
+    totals = _loaded_rows(spark, version_dir).agg(
         F.count_if(~F.col("rejected")).alias("loaded"), F.count_if(F.col("rejected")).alias("rejected")
     )
     totals.write.mode("overwrite").json(f"{version_dir}/totals")
     SK.write_pointer(spark, serving_root, load)
-    return {"serving": f"{version_dir}/serving", "rejects": f"{version_dir}/rejects", "totals": f"{version_dir}/totals"}
+    return {"rows": f"{version_dir}/rows", "totals": f"{version_dir}/totals"}
+
+
+def _loaded_rows(spark: SparkSession, version_dir: str) -> DataFrame:
+    """Serving rows and rejects of one version; the schema is given, since an empty load has no files."""
+    return spark.read.schema(LOADED_SCHEMA).parquet(f"{version_dir}/rows")
 
 
 def read_serving(spark: SparkSession, serving_root: str) -> DataFrame:
     """The serving table version the pointer names."""
     current = SK.read_pointer(spark, serving_root)
-    return spark.read.parquet(f"{serving_root}/{current}/serving")
+    return _loaded_rows(spark, f"{serving_root}/{current}").filter("NOT rejected").select(*SERVING_COLUMNS)
 
 
 def _loaded(spark: SparkSession, folder: str) -> tuple[str, dict]:
@@ -238,6 +281,16 @@ def legacy_csv_import(spark: SparkSession, folder: str) -> DataFrame:
     return LC.records(_legacy(spark, folder))
 
 
+def repair_legacy_csv(spark: SparkSession, folder: str, tag: str = "tipo", value: str = "legado") -> DataFrame:
+    """Legacy CSV exports rewritten as clean CSV and JSON, each row tagged; returns the CSV read back."""
+    rows = LC.records(_legacy(spark, folder)).select(*CSV_COLUMNS, F.lit(value).alias(tag))
+    out = new_work_dir(spark, "legacy-repaired")
+    SK.write_records_json(rows, f"{out}/json", (*CSV_COLUMNS, tag))
+    if not SK.write_records_csv(rows, f"{out}/csv", (tag,)):
+        return rows
+    return SK.read_records_csv(spark, f"{out}/csv", (tag,))
+
+
 def legacy_csv_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Per legacy file: detected encoding, ghost columns and data rows."""
     return LC.file_profile(_legacy(spark, folder)).select("path", "encoding", "ghost_columns", "data_rows")

@@ -40,6 +40,10 @@ PUBLISHED_COLUMNS = CSV_COLUMNS + ("inteiro_teor", "is_legado", "url_pdf", "cami
 # Serving table: published columns with the subject renamed and a typed date.
 SERVING_COLUMNS = tuple("assunto" if c == "Assunto" else c for c in PUBLISHED_COLUMNS)
 
+# A stored load: serving rows and, apart from them, rows whose ``iso`` date is impossible.
+_TYPES = {"data_do_envio": "DATE", "is_legado": "BOOLEAN"}
+LOADED_SCHEMA = ", ".join(f"`{c}` {_TYPES.get(c, 'STRING')}" for c in (*SERVING_COLUMNS, "iso")) + ", rejected BOOLEAN"
+
 # Text fields of the search index (serving names).
 SEARCH_FIELDS = (
     "inteiro_teor",

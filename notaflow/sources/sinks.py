@@ -19,9 +19,9 @@ def _as_keys(df: DataFrame, columns) -> DataFrame:
     return df.select(*[F.col(c).alias(COLUMN_TO_KEY.get(c, c)) for c in columns])
 
 
-def write_records_json(records: DataFrame, folder: str) -> None:
-    """Overwrite ``folder`` with JSON Lines: all 14 keys in record order, nulls kept, UTF-8 unescaped."""
-    _as_keys(records, RECORD_COLUMNS).write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
+def write_records_json(records: DataFrame, folder: str, columns: tuple[str, ...] = RECORD_COLUMNS) -> None:
+    """Overwrite ``folder`` with JSON Lines: the keys of ``columns`` in that order, nulls kept, UTF-8 unescaped."""
+    _as_keys(records, columns).write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
 
 
 def read_records_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,38 +41,25 @@ def _csv_header(keys) -> str:
     return BOM + ",".join(keys)
 
 
-def _prepend_header(header: str):
-    """Arrow function: a partition's lines with the header first; an empty partition stays empty."""
+def _is_first_in_file() -> Column:
+    """Whether a row is its partition's first: the low 33 bits of Spark's row ids count within the partition."""
+    return F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
 
-    def run(batches):
-        import pyarrow as pa
 
-        started = False
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if not started:
-                started = True
-                yield pa.RecordBatch.from_arrays([pa.array([header], batch.schema.field(0).type)], schema=batch.schema)
-            yield batch
-
-    return run
-
-
-def write_records_csv(records: DataFrame, folder: str) -> bool:
-    """Write the 13 non-text columns as CSV for spreadsheet tools; nothing for no rows.
+def write_records_csv(records: DataFrame, folder: str, extra: tuple[str, ...] = ()) -> bool:
+    """Write the 13 non-text columns, then the ``extra`` ones, as CSV for spreadsheet tools; nothing for no rows.
 
     Every part file starts with a UTF-8 byte-order mark and the header, uses
     CRLF line ends and double-quote quoting with doubled quotes, keeps values
     exactly (line breaks inside values included), and writes null as nothing
-    and an empty string as ``""``. Lines are built with column functions and written as text; Python
-    only puts the header in front of each partition's lines. Returns whether
-    it wrote.
+    and an empty string as ``""``. Lines are built with column functions and
+    written as text. Returns whether it wrote.
     """
     if records.isEmpty():
         return False
-    line = F.concat_ws(",", *[csv_cell(F.col(c)) for c in CSV_COLUMNS]).alias("value")
-    lines = records.select(line).mapInArrow(_prepend_header(_csv_header(CSV_KEYS)), "value string")
+    line = F.concat_ws(",", *[csv_cell(F.col(c)) for c in (*CSV_COLUMNS, *extra)])
+    header = F.lit(_csv_header((*CSV_KEYS, *extra)) + "\r\n")
+    lines = records.select(F.when(_is_first_in_file(), F.concat(header, line)).otherwise(line).alias("value"))
     lines.write.mode("overwrite").option("lineSep", "\r\n").text(folder)
     _rename_parts(records.sparkSession, folder, ".txt", ".csv")
     return True
@@ -88,9 +75,9 @@ def _rename_parts(spark: SparkSession, folder: str, old: str, new: str) -> None:
             fs.rename(status.getPath(), target)
 
 
-def read_records_csv(spark: SparkSession, folder: str) -> DataFrame:
+def read_records_csv(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Read CSV written by ``write_records_csv``: values exact, nulls and empty strings apart."""
-    schema = ", ".join(f"`{c}` STRING" for c in CSV_COLUMNS)
+    schema = ", ".join(f"`{c}` STRING" for c in (*CSV_COLUMNS, *extra))
     reader = spark.read.schema(schema).options(header="true", multiLine="true", lineSep="\r\n", escape='"', emptyValue="", nullValue=_NO_VALUE, mode="FAILFAST")
     return reader.option("pathGlobFilter", "*.csv").csv(folder)
 
