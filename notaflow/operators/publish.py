@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from notaflow.functions import fields as X
 from notaflow.schema import CSV_COLUMNS, PUBLISHED_COLUMNS, RECORD_COLUMNS, RECORD_KEYS, SERVING_COLUMNS
-from notaflow.sources.records import as_text, field, is_string
+from notaflow.sources.records import field, is_string, text
 
 LEGACY_FLAG = "is_legado"
 # Join keys per archived name when attaching URLs: the records of one name (a
@@ -32,10 +32,9 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def name_key(parsed_name: Column) -> Column:
+def name_key(key: str = "source_filename") -> Column:
     """The name used to look up archive receipts: only a non-empty JSON string."""
-    text = as_text(parsed_name)
-    return F.when(is_string(parsed_name) & (F.length(text) > 0), text)
+    return F.when(is_string(field(key)), F.nullif(text(key), F.lit("")))
 
 
 def attach_urls(
@@ -78,7 +77,7 @@ def line_salt(salts: int = URL_SALTS) -> Column:
 
 def conformed_values(keep: tuple[str, ...] = ()) -> list[Column]:
     """Published order of record values from parsed lines: text last, null text as ''."""
-    by_column = {c: as_text(field(k)) for k, c in zip(RECORD_KEYS, RECORD_COLUMNS)}
+    by_column = {c: text(k) for k, c in zip(RECORD_KEYS, RECORD_COLUMNS)}
     cols = [by_column[c].alias(c) for c in CSV_COLUMNS]
     cols.append(F.coalesce(by_column["inteiro_teor"], F.lit("")).alias("inteiro_teor"))
     return [F.col(c) for c in keep] + cols
@@ -111,7 +110,7 @@ def publish_with_latest(
 ) -> DataFrame:
     """Published table from parsed valid lines and one current receipt per name."""
     conformed = valid.select(
-        *conformed_values(keep), name_key(field("source_filename")).alias("_name_key"), line_salt().alias("_salt")
+        *conformed_values(keep), name_key().alias("_name_key"), line_salt().alias("_salt")
     )
     with_urls = attach_urls(tag_legacy(conformed), latest, endpoint, bucket, secure, salt_col="_salt")
     return with_urls.select(*keep, *PUBLISHED_COLUMNS)
@@ -133,7 +132,7 @@ def typed_rows(staged: DataFrame) -> DataFrame:
 
 def archive_retry_list(valid: DataFrame, receipts: DataFrame) -> DataFrame:
     """Distinct record names whose latest archive attempt failed, or that were never archived."""
-    names = valid.select(name_key(field("source_filename")).alias("source_filename")).filter(
+    names = valid.select(name_key().alias("source_filename")).filter(
         F.col("source_filename").isNotNull()
     ).distinct()
     latest = latest_receipts(receipts)

@@ -40,7 +40,7 @@ def corpus_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("files")
     )
     valid = R.valid_lines(read_table(spark, folder, "record_lines"))
-    names = valid.select(PB.name_key(R.field("source_filename")).alias("source_filename"))
+    names = valid.select(PB.name_key().alias("source_filename"))
     records = names.filter(F.col("source_filename").isNotNull()).groupBy("source_filename").agg(
         F.count(F.lit(1)).alias("records")
     )
@@ -80,9 +80,9 @@ def reextraction_changes(spark: SparkSession, folder: str) -> DataFrame:
     valid = R.valid_lines(read_table(spark, folder, "record_lines"))
     columns = [KEY_TO_COLUMN.get(k, k) for k in COVERAGE_FIELDS]
     values = valid.select(
-        PB.name_key(R.field("source_filename")).alias("source_filename"),
+        PB.name_key().alias("source_filename"),
         F.struct("batch_file", "line_no").alias("at"),
-        F.struct(F.col("batch_file"), *[R.as_text(R.field(k)).alias(c) for k, c in zip(COVERAGE_FIELDS, columns)]).alias("v"),
+        F.struct(F.col("batch_file"), *[R.text(k).alias(c) for k, c in zip(COVERAGE_FIELDS, columns)]).alias("v"),
     ).filter(F.col("source_filename").isNotNull())
     per_name = values.groupBy("source_filename").agg(
         F.count(F.lit(1)).alias("records"),

@@ -52,7 +52,7 @@ def dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
     ``max_by`` is a partial aggregate, so a name repeated across many files is
     reduced on the map side before the shuffle.
     """
-    valid = _valid(spark, folder).filter(PB.name_key(R.field("source_filename")).isNotNull())
+    valid = _valid(spark, folder).filter(PB.name_key().isNotNull())
     values = valid.select(*R.record_values(LINE_KEYS))
     latest = values.groupBy("source_filename").agg(
         F.max_by(F.struct(*RECORD_COLUMNS), F.struct(*LINE_KEYS)).alias("r")
@@ -66,7 +66,7 @@ def conform_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_legacy(spark: SparkSession, folder: str) -> DataFrame:
-    valid = _valid(spark, folder).select(*LINE_KEYS, R.as_text(R.field("source_filename")).alias("source_filename"))
+    valid = _valid(spark, folder).select(*LINE_KEYS, R.text("source_filename").alias("source_filename"))
     return PB.tag_legacy(valid)
 
 
@@ -148,7 +148,7 @@ def archive_and_publish_job(
     names stay where they are. The listing is joined without file contents.
     Receipts are written before publishing, so the copies run once.
     """
-    name = PB.name_key(R.field("source_filename"))
+    name = PB.name_key()
     names = R.valid_lines(record_lines).select(name.alias("source_filename")).filter("source_filename IS NOT NULL").distinct()
     stored = files.select("path", base_name(F.col("path")).alias("source_filename"))
     one_each = stored.groupBy("source_filename").agg(F.min("path").alias("path")).join(names, "source_filename", "left_semi")
@@ -173,7 +173,7 @@ def archive_and_publish(spark: SparkSession, folder: str, target: str | None = N
 
 def iso_dispatch_date(spark: SparkSession, folder: str) -> DataFrame:
     """Dispatch dates of valid records converted to ISO strings (no calendar check)."""
-    valid = _valid(spark, folder).select(*LINE_KEYS, R.as_text(R.field("data_do_envio")).alias("data_do_envio"))
+    valid = _valid(spark, folder).select(*LINE_KEYS, R.text("data_do_envio").alias("data_do_envio"))
     return valid.withColumn("iso", X.iso_date_string(F.col("data_do_envio")))
 
 

@@ -74,3 +74,11 @@ def test_connected_components(spark):
     pairs = [(5, 4), (4, 3), (3, 9), (7, 8), (8, 7), (6, 6), (None, 1)] + [(100 + i, 101 + i) for i in range(40)]
     found = {row["node"]: row["component"] for row in connected_components(spark.createDataFrame(pairs, "a long, b long"), "a", "b").collect()}
     assert found == {3: 3, 4: 3, 5: 3, 9: 3, 7: 7, 8: 7, 6: 6} | {100 + i: 100 for i in range(41)}
+
+
+def test_values_other_than_strings_stay_as_written(spark):
+    values = {"processo": '{"b":1,"a":2}', "Assunto": "12.50", "cid": "1e3", "objeto": '{"x":1,"x":2}', "desfecho": "true", "n_nota_tecnica": "[1,2]"}
+    line = '{"source_filename": "a \\"cid\\": 5.pdf", "extra": {"Assunto": 7.10}, ' + ", ".join(f'"{key}": {value}' for key, value in values.items()) + ', "data_do_envio": null}'
+    row = records.read_records(spark.createDataFrame([("f", 1, line)], "batch_file string, line_no long, line string")).first()
+    assert {key: row[key] for key in values} == values
+    assert row["source_filename"] == 'a "cid": 5.pdf' and row["data_do_envio"] is None and row["inteiro_teor"] is None
