@@ -170,7 +170,7 @@ def search(
     q = spark.range(1).select(F.lit("q").alias("qkey"), F.lit(field).alias("field"), F.explode(terms).alias("term"))
     if k <= 0:
         q = q.limit(0)
-    scores = score_queries(q, postings, n_docs)
+    scores = score_queries(q, postings.filter(F.col("field") == field), n_docs)
     top = scores.orderBy(F.desc("score"), F.asc("source_filename")).limit(max(k, 0))
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("score"), F.asc("source_filename"))))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "source_filename", "score")

@@ -259,14 +259,17 @@ def filter_serving(
     equals: dict | None = None,
     date_from: str | None = "2020-01-01",
     date_to: str | None = "2022-12-31",
+    serving_root: str | None = None,
 ) -> DataFrame:
     """Serving rows matching exact keyword values and a dispatch-date range.
 
+    ``serving_root`` names a table that ``load_serving_job`` has loaded;
+    without it the records are loaded first.
+
     The serving table is read from Parquet, so the equality and range
     conditions reach the scan as pushed filters.
     """
-    root, _ = _loaded(spark, folder)
-    serving = read_serving(spark, root)
+    serving = read_serving(spark, serving_root or _loaded(spark, folder)[0])
     wanted = {"tipo_arquivo": "Nota Técnica"} if equals is None else equals
     return _filter_serving(serving, wanted, date_from, date_to).select(*SERVING_COLUMNS)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from notaflow.functions.stemming import portuguese_stop_words
 from notaflow.operators import search as S
@@ -12,6 +13,7 @@ from notaflow.session import new_work_dir
 
 DEFAULT_FIELD = "inteiro_teor"
 DEFAULT_QUERY = "insulina"
+POSTINGS_SCHEMA = "term STRING, source_filename STRING, tf BIGINT, field STRING"
 
 
 def build_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,26 +32,47 @@ def stored_published(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/published")
 
 
-def stored_index(spark: SparkSession, folder: str, stop_words: list[str] | None = None) -> tuple[DataFrame, int]:
-    """Write the postings once, read them back, and count the indexed names (BM25's N).
+def build_index(spark: SparkSession, folder: str, out: str, stop_words: list[str] | None = None) -> None:
+    """Store the search index of the published records under ``out``, for any number of later searches.
 
-    With ``stop_words`` the postings are over Portuguese light stems of the
-    words that are not stop words.
+    Postings are stored by field and sorted by term, so a search reads its
+    field's files and in them few row groups; the order by name within a term
+    spreads a common term over several files. With ``stop_words`` they are
+    over Portuguese light stems of the words that are not stop words.
     """
-    out = new_work_dir(spark, "index")
     published = stored_published(spark, folder, out)
     postings = S.build_postings(published)
     if stop_words is not None:
         postings = S.stemmed_postings(postings, stop_words)
-    postings.write.mode("overwrite").parquet(f"{out}/postings")
-    return spark.read.parquet(f"{out}/postings"), S.count_names(published)
+    order = ["field", "term", "source_filename"]
+    postings.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("field").parquet(f"{out}/postings")
+    spark.range(1).select(F.lit(S.count_names(published)).cast("long").alias("names")).write.mode("overwrite").parquet(f"{out}/size")
+
+
+def read_index(spark: SparkSession, index: str) -> tuple[DataFrame, int]:
+    """The postings of a stored index, and how many names it covers (BM25's N)."""
+    postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{index}/postings")
+    return postings, spark.read.parquet(f"{index}/size").first()["names"]
+
+
+def stored_index(spark: SparkSession, folder: str, index: str | None = None, stop_words: list[str] | None = None) -> tuple[DataFrame, int]:
+    """The given stored index, or one that is built now."""
+    if index is None:
+        index = new_work_dir(spark, "index")
+        build_index(spark, folder, index, stop_words)
+    return read_index(spark, index)
 
 
 def search_text(
-    spark: SparkSession, folder: str, field: str = DEFAULT_FIELD, query: str = DEFAULT_QUERY, k: int = S.DEFAULT_K
+    spark: SparkSession,
+    folder: str,
+    field: str = DEFAULT_FIELD,
+    query: str = DEFAULT_QUERY,
+    k: int = S.DEFAULT_K,
+    index: str | None = None,
 ) -> DataFrame:
-    """Top-k published names for one query on one field, by BM25."""
-    postings, n_docs = stored_index(spark, folder)
+    """Top-k published names for one query on one field, by BM25; ``index`` names an index stored by ``build_index``."""
+    postings, n_docs = stored_index(spark, folder, index)
     return S.search(postings, n_docs, field, query, k)
 
 
@@ -69,20 +92,20 @@ def search_text_stemmed(
     masculine forms find each other. Field lengths count the kept words.
     """
     stop = portuguese_stop_words() if stop_words is None else list(stop_words)
-    postings, n_docs = stored_index(spark, folder, stop)
+    postings, n_docs = stored_index(spark, folder, None, stop)
     return S.search(postings, n_docs, field, query, k, lambda q: S.stemmed_query_terms(q, stop))
 
 
-def answer_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+def answer_search_requests(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
     """Ranked answers for every logged search request on a known text field."""
-    postings, n_docs = stored_index(spark, folder)
+    postings, n_docs = stored_index(spark, folder, index)
     return S.answer_requests(read_table(spark, folder, "search_requests"), postings, n_docs)
 
 
-def unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
+def unanswered_requests(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
     """Logged requests that got no result (unknown field, no terms, bad k or no match)."""
     requests = read_table(spark, folder, "search_requests")
-    postings, n_docs = stored_index(spark, folder)
+    postings, n_docs = stored_index(spark, folder, index)
     return S.unanswered(requests, S.answer_requests(requests, postings, n_docs))
 
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from notaflow.plans import ledgering, publishing, review
+from notaflow.plans import ledgering, publishing, review, searching
 from notaflow.schema import CSV_KEYS
 
 FILES = "path string, modification_time timestamp, length long, content binary"
@@ -85,3 +85,16 @@ def test_audit_names_contradicted_values(spark, store, scratch_dir):
         ("partial.pdf", "partial", "desfecho"),
         ("person.pdf", "person", "objeto"),
     ]
+
+
+def test_stored_index_answers_without_the_records(spark, store, scratch_dir):
+    texts = {"a.pdf": "insulina e insulina", "b.pdf": "outra insulina aqui", "c.pdf": "nada"}
+    lines = [("f", i, json.dumps({"source_filename": name, "inteiro_teor": text})) for i, (name, text) in enumerate(texts.items())]
+    store("record_lines", lines, LINES)
+    store("upload_receipts", [], "source_filename string, ok boolean, error string, attempted_at timestamp")
+    index = f"{scratch_dir}/index"
+    searching.build_index(spark, scratch_dir, index)
+    got = searching.search_text(spark, f"{scratch_dir}/absent", query="Insulina", index=index)
+    assert [row["source_filename"] for row in got.collect()] == ["a.pdf", "b.pdf"]
+    assert got.collect() == searching.search_text(spark, scratch_dir, query="insulina").collect()
+    assert searching.search_text(spark, f"{scratch_dir}/absent", field="objeto", index=index).count() == 0
