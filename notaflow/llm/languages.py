@@ -133,9 +133,9 @@ def train_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Rows are chosen by a hash of their id, so the choice is the same on every
     run; texts become features on the executors, and only those are collected.
-    At most the ``sample`` most frequent languages are learned.
+    At most the ``sample`` most frequent languages are learned; the label ``und`` counts as none.
     """
-    usable = labelled.filter(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
+    usable = labelled.filter((F.col(label_col) != UNDETERMINED) & F.col(text_col).isNotNull())
     counts = usable.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "label").limit(sample)
     share = F.lit(float(sample)) / F.count(F.lit(1)).over(Window.partitionBy()) / F.col("rows")
     shares = counts.select("label", share.alias("share"))
@@ -180,5 +180,15 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the documents whose language can't be told (no text or no letter)."""
+    """``docs`` without the documents that have no language: null texts and texts without a letter.
+
+    All others stay, also if the model has learned no language because no document has a label.
+    """
+    if not model.families:
+
+        def lettered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in bounded(batches):
+                yield batch.filter(pa.array([features(text) is not None for text in text_bytes(batch)], pa.bool_()))
+
+        return docs.mapInArrow(lettered, docs.schema)
     return with_language(docs, model).filter(F.col("lang_pred") != UNDETERMINED).select([F.col(f"`{name}`") for name in docs.columns])

@@ -76,6 +76,14 @@ def test_languages(docs, none):
     assert languages.with_language(docs, languages.train_languages(none)).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_stay_when_no_document_has_a_label(spark, docs):
+    for label in (None, "und"):
+        unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))
+        kept = corpus_pipeline.identify_languages(spark, unlabelled, "")
+        assert kept.columns == docs.columns
+        assert sorted(row["doc_id"] for row in kept.collect()) == sorted(row["doc_id"] for row in docs.collect() if (row["text"] or "").strip())
+
+
 def test_mix_meets_targets(spark, docs, none):
     sizes = spark.range(6000).select("id", F.when(F.col("id") % 3 > 0, F.concat(F.lit("s"), F.col("id") % 3)).alias("source"), (F.col("id") % 97 + 1).alias("size"), F.xxhash64("id").bitwiseAND(F.lit((1 << 52) - 1)).alias("chance"))
     rows = mixing.with_copies(sizes, mixing.plan_mix(sizes)).groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("target").alias("target"), F.max("source_size").alias("size"), F.max("copies").alias("most")).collect()
