@@ -181,7 +181,7 @@ def nearest(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.filter(F.size("vector") == shape["dimension"]).withColumn("id", F.col("id").cast("long"))
     copies = Window.partitionBy("vector").orderBy("id")
-    index = materialize(rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy"))
+    index = materialize(rows.distinct().withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy"))
     queries = materialize(rows.filter(is_query))
     if queries.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

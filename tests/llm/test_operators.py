@@ -121,6 +121,12 @@ def test_few_vectors_are_all_found(spark):
     assert neighbours.nearest(table.limit(0), "id = 0").count() == 0
 
 
+def test_repeated_rows_hide_no_other_vectors(spark):
+    rows = [(0, [1.0, 2.0])] * 30 + [(i, [1.0, 2.0]) for i in range(1, 6)] + [(i, [1.0, -i / 100]) for i in range(6, 40)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id = 0").collect()
+    assert [row["vec_id"] for row in sorted(found)] == list(range(1, 21))
+
+
 def test_simhash_links_all_close_fingerprints(spark, docs, none):
     random_bits = random.Random(5)
     values = [random_bits.getrandbits(64) for _ in range(300)]
