@@ -110,8 +110,9 @@ def linked(homes: np.ndarray, visitors: np.ndarray, most_bits: int) -> tuple[np.
     pairs: list[tuple[int, int]] = []
     rows = max(1, (1 << 22) // max(1, len(visitors)))
     for begin in range(0, len(homes), rows):
-        close = np.bitwise_count(homes[begin : begin + rows, None] ^ visitors[None, :]) <= most_bits
-        for i in np.flatnonzero(close.sum(axis=1) > 1):  # every fingerprint also visits its own home
+        apart = np.bitwise_count(homes[begin : begin + rows, None] ^ visitors[None, :])
+        close = (apart > 0) & (apart <= most_bits)  # a fingerprint that visits its own home is no partner
+        for i in np.flatnonzero(close.any(axis=1)):
             at = home_at[begin + i]
             others = visitor_at[close[i]]
             groups, first = np.unique(group[others], return_index=True)
@@ -148,8 +149,8 @@ def links(prints: DataFrame, most_bits: int = MOST_BITS, side: int = SIDE) -> Da
         ends = np.flatnonzero(np.diff(cell["anchor"].to_numpy(), append=-1)) + 1
         found = [(values[:0], values[:0])]
         for begin, end in zip([0, *ends[:-1]], ends):
-            if end - begin > 2:  # a lone fingerprint is there as home and as visitor
-                part, at_home = values[begin:end], home[begin:end]
+            part, at_home = values[begin:end], home[begin:end]
+            if at_home.any() and not at_home.all():
                 found.append(linked(part[at_home], part[~at_home], most_bits))
         a, b = (np.concatenate(side) for side in zip(*found))
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})

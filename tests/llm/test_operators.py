@@ -144,6 +144,15 @@ def test_simhash_links_all_close_fingerprints(spark, docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_simhash_links_pairs_of_a_crowded_anchor(spark):
+    random_bits = random.Random(6)
+    values = [random_bits.getrandbits(42) << 22 | 12345 for _ in range(150)]  # all at one anchor of the first block
+    pairs = {frozenset((value, value ^ (0b11 << 30) ^ (0b11 << 50))) for value in values}  # which alone joins these
+    table = spark.createDataFrame([(int(np.uint64(value).view(np.int64)),) for pair in pairs for value in pair], "fingerprint long")
+    found = {frozenset(value & (1 << 64) - 1 for value in row) for row in simhash.links(table, side=100).collect()}
+    assert found == pairs
+
+
 def test_word_order_matters_to_the_model(spark, none):
     cycle = [f"w{i}" for i in range(40)]
     rows = [(i, " ".join(cycle[(i + j) % 40] for j in range(400))) for i in range(200)]
