@@ -5,9 +5,9 @@ Three kinds of span are found by their form: assignments such as
 found by how random they look. Every long string of key characters that has
 both letters and digits is a candidate. A window slides over it while counts
 of its characters are kept up to date, one entering and one leaving, and with
-them the window's Shannon entropy. A candidate whose entropy reaches the
-threshold of its character class is a secret, from the first such window to
-the last, unless an allow-list names it as harmless.
+them the window's Shannon entropy. A candidate with windows whose entropy
+reaches the threshold of their characters is a secret, from the first such
+window to the last, unless an allow-list names it as harmless.
 """
 
 from __future__ import annotations
@@ -27,9 +27,14 @@ HINTS = (ASSIGN, r"AKIA[A-Z0-9]{12}", r"[0-9a-f]{32}")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = r"(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: Bits per character that a window must reach, for hexadecimal strings and for all others.
-HEX_BITS = 3.0
-MIXED_BITS = 3.9
+#: Bits per character that a window must reach, by the characters it has: what 99 % of random windows of such characters reach.
+CLASS_BITS = (
+    (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.9),
+    (r"^(?=.*[0-9])(?=.*[A-Za-z])([0-9a-z]+|[0-9A-Z]+)$", 3.4),
+    (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.64),
+)
+#: The same for all other windows; long names and paths of ordinary words are among them.
+OTHER_BITS = 3.9
 #: Strings that look random but are harmless: UUIDs, checksums named as such, placeholders and alphabets.
 ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^(sha|md)[0-9]+[-=]|example|sample|placeholder|changeme|abcdefgh|01234567"
 MARK = "[secret]"
@@ -59,6 +64,13 @@ def _weight(count: Column) -> Column:
     return F.when(count > 0, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
 
+def _least_bits(part: Column) -> Column:
+    found = F.lit(OTHER_BITS)
+    for pattern, bits in reversed(CLASS_BITS):
+        found = F.when(part.rlike(pattern), F.lit(bits)).otherwise(found)
+    return found
+
+
 def random_part(word: Column, window: int = WINDOW) -> Column:
     """(start, end) of the part of a candidate that windows of high entropy cover; ``end`` is 0 if there is none.
 
@@ -66,8 +78,7 @@ def random_part(word: Column, window: int = WINDOW) -> Column:
     ``log2(n) - sum(c * log2(c)) / n``; a character that enters or leaves
     changes one count and one term of the sum.
     """
-    bits = F.when(word.rlike("^[0-9a-f]+$"), F.lit(HEX_BITS)).otherwise(F.lit(MIXED_BITS))
-    most = window * (math.log2(window) - bits)
+    most = window * (math.log2(window) - min(bits for _, bits in CLASS_BITS)) + 1e-9
     codes = F.transform(F.split(word, ""), lambda c: F.instr(F.lit(ALPHABET), c))
     start = F.struct(
         F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(-1).alias("start"), F.lit(0).alias("end")
@@ -81,7 +92,8 @@ def random_part(word: Column, window: int = WINDOW) -> Column:
             change = _weight(n_new + 1) - _weight(n_new) - _weight(n_old) + _weight(n_old - 1)
             total = state["sum"] + F.when(new == old, F.lit(0.0)).otherwise(change)
             counts = F.transform(state["counts"], lambda n, i: n + (i + 1 == new).cast("int") - (i + 1 == old).cast("int"))
-            high = (at >= window) & (total <= most + 1e-9)
+            least = _least_bits(F.substring(word, at - window + 1, F.lit(window)))
+            high = (at >= window) & (total <= most) & (total <= window * (math.log2(window) - least) + 1e-9)
             first = F.when(high & (state["start"] < 0), at - window).otherwise(state["start"])
             return F.struct(counts.alias("counts"), total.alias("sum"), first.alias("start"), F.when(high, at).otherwise(state["end"]).alias("end"))
 

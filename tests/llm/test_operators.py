@@ -67,6 +67,18 @@ def test_secrets(spark):
     assert clean[1] == 'é [secret]" end' and clean[3] == "see [secret] there" and clean[4] == rows[3][1] and clean[5] is None
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):
+    letters = random.Random(12)
+    small, large, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [digits + small[:6], digits + large[:6], digits + small[:6] + large[:6], digits + small, digits + large, digits + small + large]
+    rows = [(kind, f"see {''.join(letters.choices(alphabet, k=19))}{letters.choice(digits)} there") for kind, alphabet in enumerate(alphabets) for _ in range(300)]  # made-up keys, with a digit as all candidates
+    table = secrets.with_spans(spark.createDataFrame(rows, "kind int, text string"))
+    found = {row["kind"]: row["n"] for row in table.filter(F.size("secret_spans") > 0).groupBy("kind").agg(F.count("kind").alias("n")).collect()}
+    assert len(found) == len(alphabets) and min(found.values()) >= 0.96 * 300
+    names = [(0, "see docs/getting-started/chapter-2 or order-20240101000000000000 there")]
+    assert secrets.with_spans(spark.createDataFrame(names, "kind int, text string")).first()["secret_spans"] == []
+
+
 def test_languages(docs, none):
     model = languages.train_languages(docs.filter("doc_id % 4 <> 2 OR doc_id < 40"))
     assert model.languages == {"germanic": ["de", "en"], "romance": ["es", "fr"]}
