@@ -16,8 +16,9 @@ import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,6 @@ from notaflow.session import materialize, new_work_dir
 
 MANY_PAGES = 5
 NEARLY_ALL = 0.8
-#: Alignments of longer child lists pair children in order.
-LONG_LIST = 60
 #: Reference pages of at most this many bytes in all are sent to every executor.
 SENT_BYTES = 32 << 20
 #: At most this many names of hosts are sent to every executor.
@@ -55,7 +54,7 @@ CLOSED_BY = {
 class Node:
     """An element, or a piece of text (tag ``#text``)."""
 
-    __slots__ = ("tag", "names", "role", "children", "text")
+    __slots__ = ("tag", "names", "role", "children", "text", "parts", "count", "shape", "exact")
 
     def __init__(self, tag: str, names: str = "", role: str = "", text: str = ""):
         self.tag, self.names, self.role, self.text = tag, names, role, text
@@ -188,30 +187,71 @@ def joined(texts: list[str], blocks: list[int]) -> str:
     return "\n".join(filter(None, found))
 
 
+def measured(root: Node) -> Node:
+    """``root``, with what matching needs set in all its nodes; white space between elements takes no part.
+
+    Trees with the same tags have the same ``shape``, and ``exact`` if their text is the same too.
+    """
+    order, waiting = [], [root]
+    while waiting:
+        node = waiting.pop()
+        order.append(node)
+        node.parts = [child for child in node.children if child.tag != "#space"]
+        waiting += node.parts
+    for node in reversed(order):
+        node.count = 1 + sum(child.count for child in node.parts)
+        node.shape = hash((node.tag, *(child.shape for child in node.parts)))
+        node.exact = hash((node.tag, " ".join(node.text.split()), *(child.exact for child in node.parts)))
+    return root
+
+
+def _ends(xs: list[Node], ys: list[Node]) -> tuple[list[tuple[Node, Node]], list[Node], list[Node]]:
+    """Equal trees paired from both ends of two lists, and what is left between them.
+
+    No mapping is larger than the largest one with these pairs; trees that also have the same text go first.
+    """
+    begin, i, j = 0, len(xs), len(ys)
+    for same in (attrgetter("exact"), attrgetter("shape")):
+        while begin < min(i, j) and same(xs[begin]) == same(ys[begin]):
+            begin += 1
+        while begin < min(i, j) and same(xs[i - 1]) == same(ys[j - 1]):
+            i, j = i - 1, j - 1
+    return [*zip(xs[:begin], ys[:begin]), *zip(xs[i:], ys[j:])], xs[begin:i], ys[begin:j]
+
+
 def matches(left: Node, right: Node) -> list[tuple[Node, Node]]:
-    """Pairs of text nodes that simple tree matching maps onto each other."""
+    """Pairs of text nodes that simple tree matching maps onto each other, in trees that are ``measured``."""
     pairs: list[tuple[Node, Node]] = []
     sizes: dict[tuple[int, int], int] = {}
 
-    def table(a: Node, b: Node) -> list[list[int]]:
-        best = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
-        for i, x in enumerate(a.children):
-            above, row = best[i], best[i + 1]
-            for j, y in enumerate(b.children):
-                row[j + 1] = max(above[j + 1], row[j], above[j] + size(x, y))
-        return best
-
-    def long(a: Node, b: Node) -> bool:
-        return len(a.children) > LONG_LIST or len(b.children) > LONG_LIST
+    def table(xs: list[Node], ys: list[Node]) -> tuple[int, list[tuple[np.ndarray, np.ndarray]]]:
+        """The size of the largest mapping, and for each of ``xs`` in bits: where it, or where the last of ``ys``, can be left out."""
+        kinds = {y.shape: y for y in ys}
+        places = {shape: place for place, shape in enumerate(kinds)}
+        at = np.array([places[y.shape] for y in ys], np.int64)
+        weights: dict[int, np.ndarray] = {}
+        best, steps = np.zeros(len(ys) + 1, np.int64), []
+        for x in xs:
+            if x.shape not in weights:
+                weights[x.shape] = np.array([size(x, y) for y in kinds.values()], np.int64)
+            row = best.copy()
+            np.maximum(best[1:], best[:-1] + weights[x.shape][at], out=row[1:])
+            np.maximum.accumulate(row, out=row)
+            steps.append((np.packbits(row == best), np.packbits(np.diff(row, prepend=-1) == 0)))
+            best = row
+        return int(best[-1]), steps
 
     def size(a: Node, b: Node) -> int:
         if a.tag != b.tag:
             return 0
-        if not a.children or not b.children:
+        if a.shape == b.shape:
+            return a.count
+        if not a.parts or not b.parts:
             return 1
-        key = (id(a), id(b))
+        key = (a.shape, b.shape)
         if key not in sizes:
-            sizes[key] = 1 + (sum(size(x, y) for x, y in zip(a.children, b.children)) if long(a, b) else table(a, b)[-1][-1])
+            paired, xs, ys = _ends(a.parts, b.parts)
+            sizes[key] = 1 + sum(x.count for x, _ in paired) + (table(xs, ys)[0] if xs and ys else 0)
         return sizes[key]
 
     waiting = [(left, right)]
@@ -219,18 +259,20 @@ def matches(left: Node, right: Node) -> list[tuple[Node, Node]]:
         a, b = waiting.pop()
         if a.tag == "#text":
             pairs.append((a, b))
-        elif long(a, b):
-            waiting += [(x, y) for x, y in zip(a.children, b.children) if x.tag == y.tag]
-        elif a.children and b.children:
-            best, i, j = table(a, b), len(a.children), len(b.children)
-            while i and j:
-                if best[i][j] == best[i - 1][j]:
-                    i -= 1
-                elif best[i][j] == best[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    waiting.append((a.children[i], b.children[j]))
+            continue
+        paired, xs, ys = _ends(a.parts, b.parts)
+        waiting += paired
+        i, j = len(xs), len(ys)
+        steps = table(xs, ys)[1] if i and j else []
+        while i and j:
+            above, before = (bits[j >> 3] >> (7 - (j & 7)) & 1 for bits in steps[i - 1])
+            if above:
+                i -= 1
+            elif before:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                waiting.append((xs[i], ys[j]))
     return pairs
 
 
@@ -249,7 +291,7 @@ def _numbered(root: Node) -> dict[int, int]:
 def _reference(html: str) -> tuple[Node, dict[int, int]]:
     """The article of a reference page and the places of the page's text nodes; kept for the next page of its host."""
     root = parse(html)
-    return article(root), _numbered(root)
+    return measured(article(root)), _numbered(root)
 
 
 def split_page(html: str | None, reference: str | None) -> tuple[list[str], list[int], list[int]]:
@@ -260,7 +302,7 @@ def split_page(html: str | None, reference: str | None) -> tuple[list[str], list
     same: dict[int, int] = {}
     if reference:
         other, places = _reference(reference)
-        same = {id(a): places[id(b)] for a, b in matches(article(root), other) if a.text.split() == b.text.split()}
+        same = {id(a): places[id(b)] for a, b in matches(measured(article(root)), other) if a.text.split() == b.text.split()}
     return pieces(root, same)
 
 

@@ -229,6 +229,16 @@ def test_main_text(spark):
     assert found[10] == "A & B\nOnly two lines\nRead our terms" and found[8] == found[9] == ""
 
 
+def test_long_articles_match_their_template():
+    def page(name, count):
+        body = "\n".join(f"<p>{name} {i}{' <b>bold</b>' * (i % 3)}</p>" for i in range(count))
+        return f"<article><h1>Site</h1>\n{body}\n<div><i>Share this</i></div>\n<p>All rights reserved</p>\n<ul><li>{name}</li></ul></article>"
+
+    for count in (20, 90, 300):
+        texts, _, nodes = pages.split_page(page("one", count), page("other", 130))
+        assert [text for text, node in zip(texts, nodes) if node >= 0 and text != "bold"] == ["Site", "Share this", "All rights reserved"]
+
+
 @pytest.mark.parametrize("side", [repeats.SIDE, 1])
 def test_repeats_against_brute_force(spark, side):
     letters = random.Random(4)
