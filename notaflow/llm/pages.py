@@ -307,19 +307,10 @@ def split_page(html: str | None, reference: str | None) -> tuple[list[str], list
 
 
 def main_text(texts: list[str], blocks: list[int], nodes: list[int], constant: list[int] | None) -> str:
-    """The page's main text from its pieces, without those at ``constant`` nodes of its host's template.
-
-    Where these are half of the article or more, they stay: then the host's
-    pages are copies of one article.
-    """
-    whole = joined(texts, blocks)
-    if constant:
-        known = set(constant)
-        kept = [i for i, node in enumerate(nodes) if node not in known]
-        content = joined([texts[i] for i in kept], [blocks[i] for i in kept])
-        if 2 * len(content) > len(whole):
-            return content
-    return whole
+    """The page's main text from its pieces, without those at ``constant`` nodes of its host's template."""
+    known = set(constant or ())
+    kept = [i for i, node in enumerate(nodes) if node not in known]
+    return joined([texts[i] for i in kept], [blocks[i] for i in kept])
 
 
 def _by_host(rows: DataFrame, hosts: DataFrame, how: str, size: int) -> DataFrame:
@@ -332,7 +323,9 @@ def _by_host(rows: DataFrame, hosts: DataFrame, how: str, size: int) -> DataFram
 def with_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``main_text`` in place of the HTML.
 
-    A host needs ``MANY_PAGES`` different pages before it has a template. Null
+    A host needs ``MANY_PAGES`` different pages before it has a template, and
+    has none if nearly all text of its pages would belong to it: then they are
+    copies of one article. Null
     and empty pages have an empty text; pages without a host count as one host.
     Each page is parsed once; its pieces of text are stored, and joined when
     the templates are known.
@@ -363,9 +356,13 @@ def with_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     _by_host(rows, references, "left", size).select("host", "spread", page.alias("page"), "row", "html", "reference").mapInArrow(split, schema).write.parquet(path)
     parts = spark.read.schema(schema).parquet(path)
 
-    votes = parts.select("host", "page", F.explode(F.filter("nodes", lambda node: node >= 0)).alias("node"))
-    counted = votes.groupBy("host", "node").agg(F.count_distinct("page").alias("same")).join(hosts.select("host", "pages"), "host")
-    constant = materialize(counted.filter(F.col("same") >= F.col("pages") * NEARLY_ALL).groupBy("host").agg(F.collect_list("node").alias("constant")))
+    chars = F.transform("texts", lambda text: F.char_length(text).cast("long"))
+    votes = parts.select("host", "page", F.explode(F.filter(F.arrays_zip(F.col("nodes").alias("node"), chars.alias("chars")), lambda piece: piece["node"] >= 0)).alias("piece"))
+    once = votes.groupBy("host", "page", "piece.node").agg(F.max("piece.chars").alias("chars"))
+    counted = once.groupBy("host", "node").agg(F.count(F.lit(1)).alias("same"), F.sum("chars").alias("chars")).join(hosts.select("host", "pages"), "host")
+    template = counted.filter(F.col("same") >= F.col("pages") * NEARLY_ALL).groupBy("host").agg(F.collect_list("node").alias("constant"), F.sum("chars").alias("chars"))
+    whole = parts.groupBy("host", "page").agg(F.max(F.aggregate(chars, F.lit(0).cast("long"), lambda total, n: total + n)).alias("whole")).groupBy("host").agg(F.sum("whole").alias("whole"))
+    constant = materialize(template.join(whole, "host").filter(F.col("chars") < F.col("whole") * NEARLY_ALL).select("host", "constant"))
 
     def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -229,6 +229,16 @@ def test_main_text(spark):
     assert found[10] == "A & B\nOnly two lines\nRead our terms" and found[8] == found[9] == ""
 
 
+def test_templates_are_decided_by_host(spark):
+    notice = "All texts of this site may be copied if their source is named. " * 3
+    rows = [(i, f"https://long.example/{i}", f"<article><p>{f'Story {i} ' * 80}</p><div>{notice}</div></article>") for i in range(8)]
+    rows += [(8, "https://long.example/8", f"<article><p>Short news</p><div>{notice}</div></article>")]
+    rows += [(10 + i, f"https://copies.example/{i}", f"<article><p>{'One story ' * 30}</p></article><footer>{i}</footer>") for i in range(6)]
+    found = {row["page_id"]: row["main_text"] for row in pages.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[8] == "Short news" and found[3] == ("Story 3 " * 80).strip()
+    assert all(found[10 + i] == ("One story " * 30).strip() for i in range(6))
+
+
 def test_long_articles_match_their_template():
     def page(name, count):
         body = "\n".join(f"<p>{name} {i}{' <b>bold</b>' * (i % 3)}</p>" for i in range(count))
