@@ -1,17 +1,16 @@
 """Take out passages that occur more than once anywhere in a corpus, byte for byte.
 
-Every suffix of every text is to be sorted by its first ``LENGTH`` bytes only:
-suffixes that are equal to that depth are the repeated windows. As in a radix
-sort from the most significant digit, each pass splits the groups of the pass
-before, and a suffix that is alone in its group is settled and dropped:
+Every window of ``LENGTH`` bytes is compared with all others by hashes, in
+groups that get smaller; no suffixes are sorted:
 
-1. The first digit is an anchor of ``ANCHOR`` bytes: of all anchors inside a
-   window, the one with the least hash. Equal windows have equal anchors, and
+1. Windows are grouped by an anchor of ``ANCHOR`` bytes: of all anchors inside
+   a window, the one with the least hash. Equal windows have equal anchors, and
    consecutive windows mostly share theirs, so a run of about 85 windows is
    one row.
-2. The second digit is the run's whole content. Runs that are equal in full
-   are repeated in full.
-3. Only where runs share an anchor but differ are single windows compared.
+2. Runs with one anchor are grouped by the hash of their whole content. Runs
+   that are equal in full are repeated in full.
+3. Only where runs share an anchor but differ are single windows compared, by
+   their hashes.
 """
 
 from __future__ import annotations
