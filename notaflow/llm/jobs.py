@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notaflow.llm import languages, mixing, neighbours, packing, pages, repeats, scoring, secrets, simhash
-from notaflow.session import materialize
+from notaflow.llm import languages, mixing, neighbours, packing, pages, ranking, repeats, scoring, secrets, simhash
+from notaflow.session import materialize, new_work_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +80,11 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, without what its host's template and its markup put around it."""
     found = pages.with_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, from an index of all documents that is stored first."""
+    path = new_work_dir(spark, "ranking")
+    ranking.index_documents(_documents(spark, folder)).write.parquet(path)
+    index = spark.read.schema(ranking.INDEX_SCHEMA).parquet(path)
+    return ranking.search(index, spark.read.parquet(f"{folder}/benchmark.parquet"), k=20)
