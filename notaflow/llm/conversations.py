@@ -169,17 +169,16 @@ def repair_conversations(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
     table gives no rows. A conversation is read whole by one task.
     """
     turn = F.struct(F.col("turn"), F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text"))
-    whole = rows.groupBy(F.col(f"`{id_col}`").alias("conversation")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"),
-        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).cast("long").alias("gaps"),
-    )
+    whole = rows.groupBy(F.col(f"`{id_col}`").alias("conversation")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    numbers = F.array_distinct(F.filter("turns.turn", lambda number: number.isNotNull()))
+    gaps = F.coalesce(F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(numbers), F.lit(0)).cast("long")
     initials = F.transform("turns", lambda t: F.substring(t["role"], 1, 1))
     after = F.slice("initials", F.lit(2), F.size("initials"))
     pairs = F.zip_with("initials", after, lambda a, b: F.concat(a, b))
     # the last turn has no follower, so its pair is null
     misfits = F.size(F.filter(pairs, lambda pair: pair.isNotNull() & ~pair.isin("su", "ua", "au"))).cast("long")
     unnumbered = F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    ready = whole.withColumn("initials", initials).select("conversation", "gaps", misfits.alias("illegal"), unnumbered.alias("turns"))
+    ready = whole.withColumn("initials", initials).select("conversation", gaps.alias("gaps"), misfits.alias("illegal"), unnumbered.alias("turns"))
     id_type = rows.schema[id_col].dataType.simpleString()
     schema = f"conversation {id_type}, gaps long, illegal long, blank long, duplicate long, truncated long, cost long, edits string, repaired array<{TURN}>"
     return ready.mapInArrow(_repaired, schema).withColumnRenamed("conversation", id_col)
