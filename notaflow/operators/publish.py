@@ -124,10 +124,10 @@ def with_iso(published: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(staged: DataFrame) -> DataFrame:
-    """Rows in serving form: renamed subject and a DATE dispatch date, null for ``rejected`` rows, whose ``iso`` tells why."""
+def typed_rows(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns and rows in serving form: renamed subject and a DATE dispatch date, null for ``rejected`` rows, whose ``iso`` tells why."""
     renamed = staged.withColumnRenamed("Assunto", "assunto").withColumn("data_do_envio", X.parse_iso_date(F.col("iso")))
-    return renamed.select(*SERVING_COLUMNS, "iso", "rejected")
+    return renamed.select(*keep, *SERVING_COLUMNS, "iso", "rejected")
 
 
 def archive_retry_list(valid: DataFrame, receipts: DataFrame) -> DataFrame:

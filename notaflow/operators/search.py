@@ -8,7 +8,9 @@ with k1 = 1.2 and b = 0.75.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notaflow.functions.stemming import light_stem
@@ -91,48 +93,63 @@ def stemmed_postings(postings: DataFrame, stop_words: list[str]) -> DataFrame:
     return stems.groupBy("field", "term", "source_filename").agg(F.sum("tf").cast("long").alias("tf"))
 
 
-def _field_stats(postings: DataFrame, n_docs: int) -> DataFrame:
-    """Per field: the average field length over all ``n_docs`` names (names without the field count 0)."""
-    return postings.groupBy("field").agg((F.sum("tf") / F.lit(float(n_docs))).alias("avglen"))
+class Index(NamedTuple):
+    """A collection that can be searched: its postings, and the statistics that scores need."""
+
+    postings: DataFrame  # (field, term, source_filename, tf, length), length being all terms of that name's field
+    terms: DataFrame  # (field, term, names, occurrences)
+    fields: DataFrame  # (field, occurrences), one row per text field
+    names: int  # names in the collection, with or without text
+    layered: bool = False  # postings come from several batches, of which the latest counts
+
+
+def with_lengths(postings: DataFrame) -> DataFrame:
+    """``postings`` with ``length``, the number of terms in that field of that name."""
+    return postings.withColumn("length", F.sum("tf").over(Window.partitionBy("field", "source_filename")).cast("long"))
+
+
+def index_of(postings: DataFrame, names: int) -> Index:
+    """An index over bare postings, whose statistics are counted whenever they are needed."""
+    terms = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("names"), F.sum("tf").alias("occurrences"))
+    return Index(with_lengths(postings), terms, postings.groupBy("field").agg(F.sum("tf").alias("occurrences")), names)
+
 
+def idf(names: Column, total: int) -> Column:
+    """Weight of a term that ``names`` of ``total`` names have."""
+    return F.log(1 + (F.lit(float(total)) - names + 0.5) / (names + 0.5))
 
-def score_queries(queries: DataFrame, postings: DataFrame, n_docs: int) -> DataFrame:
+
+def impact(tf: Column, length: Column, average: Column) -> Column:
+    """What a term adds to a score, before its weight."""
+    return tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / average))
+
+
+def score_queries(queries: DataFrame, index: Index) -> DataFrame:
     """BM25 score of every name matching each query.
 
     ``queries`` has (qkey, field, term), one row per distinct query term. Only
-    postings of query terms are touched; document frequencies and lengths are
-    computed for the matched names only.
+    postings of query terms are read; how many names have a term and how long
+    a field is on average come from the index's statistics.
 
-    Each query term gets its document frequency first (one row per query
-    term). The postings of a common term (one in a third of the records, say)
-    are then spread over several join keys by record name, with the query
-    terms copied to each, so no task holds all of that term's postings.
+    The postings of a common term (one in a third of the records, say) are
+    spread over several join keys by record name, with the query terms copied
+    to each, so no task holds all of that term's postings.
     """
-    wanted = queries.select("field", "term").distinct()
-    # the postings of query terms feed three branches below; find them once
-    hits = materialize(postings.join(wanted, ["field", "term"], "left_semi"))
-    df = hits.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    matched_names = hits.select("field", "source_filename").distinct()
-    lengths = postings.join(matched_names, ["field", "source_filename"], "left_semi").groupBy(
-        "field", "source_filename"
-    ).agg(F.sum("tf").alias("len"))
-    stats = F.broadcast(_field_stats(postings, n_docs))  # one row per text field
-    idf = F.log(1 + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("tf") + K1 * (1 - B + B * F.col("len") / F.col("avglen"))
-    weighted = queries.join(df, ["field", "term"]).select("qkey", "field", "term", idf.alias("idf"))
-    hot_terms = hot_keys(df, ["field", "term"], "df", POSTINGS_PER_TASK)
+    average = F.broadcast(index.fields.select("field", (F.col("occurrences") / F.lit(float(index.names))).alias("average")))  # one row per text field
+    keys = ["field", "term"]
+    known = materialize(queries.join(index.terms, keys).join(average, "field").select("qkey", *keys, "names", "average"))
+    weighted = known.select("qkey", *keys, idf(F.col("names"), index.names).alias("idf"), "average")
+    hits = index.postings
+    if index.layered:  # merge the layers of the wanted terms only
+        hits = hits.join(known.select(*keys).distinct(), keys, "left_semi")
+    hot_terms = hot_keys(known.select(*keys, "names").distinct(), keys, "names", POSTINGS_PER_TASK)
     if hot_terms.isEmpty():
-        term_hits = hits.join(weighted, ["field", "term"])
+        found = hits.join(weighted, keys)
     else:
-        term_hits = join_split(hits, weighted, ["field", "term"], "inner", hot_terms, ["source_filename"])
-    per_term = (
-        term_hits.join(lengths, ["field", "source_filename"])
-        .join(stats, "field")
-        .select("qkey", "field", "source_filename", (F.col("idf") * F.col("tf") * (K1 + 1) / norm).alias("part"))
-    )
-    return per_term.groupBy("qkey", "field", "source_filename").agg(F.sum("part").alias("score")).filter(
-        F.col("score") > 0
-    )
+        found = join_split(hits, weighted, keys, "inner", hot_terms, ["source_filename"])
+    part = F.col("idf") * impact(F.col("tf"), F.col("length"), F.col("average"))
+    scores = found.groupBy("qkey", "field", "source_filename").agg(F.sum(part).alias("score"))
+    return scores.filter(F.col("score") > 0)
 
 
 def top_k(scores: DataFrame, limits: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
@@ -155,22 +172,20 @@ def count_names(published: DataFrame) -> int:
     return published.filter(F.col("source_filename").isNotNull()).select("source_filename").distinct().count()
 
 
-def search(
-    postings: DataFrame, n_docs: int, field: str, query: str, k: int = DEFAULT_K, terms_of=query_terms
-) -> DataFrame:
+def search(index: Index, field: str, query: str, k: int = DEFAULT_K, terms_of=query_terms) -> DataFrame:
     """Top ``k`` names for one query on one field: (rank, source_filename, score).
 
     ``terms_of`` turns the query text into its array of distinct terms, with
-    the same analysis that built ``postings``.
+    the same analysis that built the index.
     """
-    spark = postings.sparkSession
+    spark = index.postings.sparkSession
     if k is None:
         k = DEFAULT_K
     terms = terms_of(F.lit(query))
     q = spark.range(1).select(F.lit("q").alias("qkey"), F.lit(field).alias("field"), F.explode(terms).alias("term"))
     if k <= 0:
         q = q.limit(0)
-    scores = score_queries(q, postings.filter(F.col("field") == field), n_docs)
+    scores = score_queries(q, index._replace(postings=index.postings.filter(F.col("field") == field)))
     top = scores.orderBy(F.desc("score"), F.asc("source_filename")).limit(max(k, 0))
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("score"), F.asc("source_filename"))))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "source_filename", "score")
@@ -188,7 +203,7 @@ def answerable(requests: DataFrame, fields: tuple[str, ...] = SEARCH_FIELDS) ->
     return ok.withColumn("qkey", F.array_join("terms", " "))
 
 
-def answer_requests(requests: DataFrame, postings: DataFrame, n_docs: int) -> DataFrame:
+def answer_requests(requests: DataFrame, index: Index) -> DataFrame:
     """Top-k answers of every answerable request: (request_id, rank, source_filename, score).
 
     Each distinct (field, terms) query is scored once and ranked up to the
@@ -202,7 +217,7 @@ def answer_requests(requests: DataFrame, postings: DataFrame, n_docs: int) -> Da
         )
     )
     q_terms = distinct_q.select("qkey", "field", F.explode("terms").alias("term"))
-    scores = score_queries(q_terms, postings, n_docs)
+    scores = score_queries(q_terms, index)
     ranked = top_k(scores, distinct_q.select("qkey", "field", "k"))
     return join_answers(ok, ranked, hot_queries(distinct_q)).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "source_filename", "score"

@@ -13,20 +13,26 @@ from notaflow.plans.tables import read_table
 from notaflow.session import new_work_dir
 
 
+def new_run(spark: SparkSession, folder: str, state: str) -> tuple[DataFrame, int]:
+    """One extraction run with ``state``: its records, the newest file of a name winning, then the greatest path; and its id.
+
+    The run appends its ledger entries as usual.
+    """
+    L.seed_ledger(read_table(spark, folder, "extract_ledger"), f"{state}/ledger")
+    run = extract_run(spark, read_table(spark, folder, "note_files"), state)
+    new = read_run_records(spark, run["records"]).filter(F.col("run_id") == run["run_id"])
+    return M.latest_per_name(new, ["modification_time", "path"]), run["run_id"]
+
+
 def upsert_job(spark: SparkSession, folder: str, state: str) -> DataFrame:
     """Store the deduplicated record files as the current table, run one extraction, merge it in.
 
-    Names extracted in the run replace their old rows (the newest file of a
-    name wins, then the greatest path); other new names are added. The run
-    appends its ledger entries as usual.
+    Names extracted in the run replace their old rows; other new names are added.
     """
     current = f"{state}/current"
     M.store_current(dedupe_records(spark, folder), current)
-    L.seed_ledger(read_table(spark, folder, "extract_ledger"), f"{state}/ledger")
-    run = extract_run(spark, read_table(spark, folder, "note_files"), state)
-    new = read_run_records(spark, run["records"]).filter(F.col("run_id") == run["run_id"])
-    latest = M.latest_per_name(new, ["modification_time", "path"])
-    M.merge_into(spark, latest, current, f"{state}/staging-{run['run_id']}")
+    latest, run_id = new_run(spark, folder, state)
+    M.merge_into(spark, latest, current, f"{state}/staging-{run_id}")
     return M.read_current(spark, current)
 
 

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from notaflow.functions import patterns as P
 from notaflow.operators.search import B, DEFAULT_K, K1
-from notaflow.plans.publishing_sql import PUBLISHED
+from notaflow.operators.precedents import DECIMALS, FIELD, QUERY_TERMS
+from notaflow.plans.extraction_sql import REQUESTED_ITEMS_SQL
+from notaflow.plans.merging_sql import UPSERT_RECORDS_SQL
+from notaflow.plans.publishing_sql import DEDUPE_RECORDS_SQL, LOAD_SERVING_TABLE_SQL, PUBLISHED
 from notaflow.plans.searching import DEFAULT_FIELD, DEFAULT_QUERY
 from notaflow.schema import SEARCH_FIELDS
 
@@ -88,3 +91,50 @@ WHERE request_id NOT IN (SELECT request_id FROM answers)"""
 SEARCH_QUERY_COUNTS_SQL = f"""
 SELECT field, array_to_string({analyzed('query')}, ' ') AS terms, count(*) AS requests
 FROM search_requests GROUP BY ALL"""
+
+
+_FIELDS_OF = "\n  UNION ALL ".join("SELECT '{0}' AS field, {1} AS text, * FROM rows".format(f, f'"{f}"') for f in SEARCH_FIELDS)
+
+# Statistics of an index over the current records after one extraction run.
+REFRESH_SEARCH_INDEX_SQL = f"""WITH rows AS ({UPSERT_RECORDS_SQL}),
+docs AS (
+  {_FIELDS_OF}
+)
+SELECT field, term, count(DISTINCT source_filename) AS names, count(*) AS occurrences
+FROM (SELECT field, source_filename, unnest({analyzed('text')}) AS term FROM docs) GROUP BY ALL"""
+
+# Loaded rows that share a term with the request, however many, by outcome.
+REQUEST_OUTCOMES_SQL = f"""WITH loaded AS ({LOAD_SERVING_TABLE_SQL}),
+rows AS (SELECT row_number() OVER () AS id, * FROM loaded),
+docs AS (
+  {_FIELDS_OF}
+),
+terms AS (SELECT DISTINCT field, id, desfecho, data_do_envio, unnest({analyzed('text')}) AS term FROM docs),
+asked AS (SELECT DISTINCT request_id, field, unnest({analyzed('query')}) AS term FROM search_requests),
+matches AS (SELECT DISTINCT request_id, id, desfecho, data_do_envio FROM asked JOIN terms USING (field, term))
+SELECT request_id, desfecho, count(*) AS records, min(data_do_envio) AS first_date, max(data_do_envio) AS last_date
+FROM matches GROUP BY ALL"""
+
+# For each note, names ranked by the rarest published terms of its requested items.
+FIND_PRECEDENTS_SQL = f"""{POSTINGS},
+notes AS (SELECT * FROM ({REQUESTED_ITEMS_SQL}) WHERE objeto IS NOT NULL),
+decided AS ({DEDUPE_RECORDS_SQL}),
+rarest AS (
+  SELECT path, term, df, row_number() OVER (PARTITION BY path ORDER BY df, term) AS place
+  FROM (SELECT DISTINCT path, unnest({analyzed('objeto')}) AS term FROM notes) JOIN dfs USING (term)
+  WHERE field = '{FIELD}'
+),
+found AS (
+  SELECT path, p.source_filename AS precedent,
+         round(sum(ln(1 + ((SELECT n FROM n_docs) - df + 0.5) / (df + 0.5)) * tf * {K1 + 1}
+               / (tf + {K1} * ({1 - B} + {B} * len / (SELECT avglen FROM avglen WHERE field = '{FIELD}')))), {DECIMALS}) AS score
+  FROM rarest JOIN postings AS p ON p.field = '{FIELD}' AND p.term = rarest.term
+  JOIN lengths AS l ON l.field = '{FIELD}' AND l.source_filename = p.source_filename
+  WHERE place <= {QUERY_TERMS} GROUP BY ALL
+),
+ranked AS (
+  SELECT path, precedent, score, row_number() OVER (PARTITION BY path ORDER BY score DESC, precedent) AS rank
+  FROM found JOIN notes USING (path) WHERE score > 0 AND precedent <> notes.source_filename
+)
+SELECT path, CAST(rank AS INTEGER) AS rank, precedent, score, decided.desfecho
+FROM ranked LEFT JOIN decided ON decided.source_filename = precedent WHERE rank <= 5"""

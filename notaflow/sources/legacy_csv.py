@@ -99,13 +99,18 @@ def file_profile(parsed: DataFrame) -> DataFrame:
     )
 
 
-def records(parsed: DataFrame) -> DataFrame:
-    """One row per data row: path and the 13 CSV columns, looked up by header name.
+def numbered_records(parsed: DataFrame) -> DataFrame:
+    """One row per data row: path, its number in the file and the 13 CSV columns, looked up by header name.
 
     Blank header cells and their cells are dropped, cells beyond the header
     are ignored, and missing or empty cells are null. Of columns with the same
     name the first one counts.
     """
-    data = parsed.select("path", "header", F.explode("data").alias("cells"))
+    data = parsed.select("path", "header", F.posexplode("data").alias("line", "cells"))
     place = {key: F.array_position("header", F.lit(key)).cast("int") - 1 for key in CSV_KEYS}
-    return data.select("path", *[F.nullif(F.get("cells", place[key]), F.lit("")).alias(col) for key, col in zip(CSV_KEYS, CSV_COLUMNS)])
+    return data.select("path", "line", *[F.nullif(F.get("cells", place[key]), F.lit("")).alias(col) for key, col in zip(CSV_KEYS, CSV_COLUMNS)])
+
+
+def records(parsed: DataFrame) -> DataFrame:
+    """``numbered_records`` without the numbers."""
+    return numbered_records(parsed).drop("line")

@@ -100,14 +100,20 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def write_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    fs, target, _ = _fs(spark, path)
+    stream = fs.create(target, True)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+
+
 def write_pointer(spark: SparkSession, root: str, version: str) -> None:
     """Point ``root/_CURRENT`` at ``version``: write a side file, then rename it over the pointer."""
-    fs, _, jvm = _fs(spark, root)
+    _, _, jvm = _fs(spark, root)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}.{version}")
     final = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}")
-    stream = fs.create(tmp, True)
-    stream.write(bytearray(version.encode("utf-8")))
-    stream.close()
+    write_file(spark, f"{root}/{POINTER}.{version}", version)
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(spark.sparkContext._jsc.hadoopConfiguration())
     overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE

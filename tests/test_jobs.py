@@ -275,7 +275,7 @@ def test_bm25_matches_formula(spark):
         [("objeto", t, d, tf) for d, terms in docs.items() for t in set(terms) for tf in [terms.count(t)]],
         "field string, term string, source_filename string, tf long",
     )
-    got = S.search(postings, 4, "objeto", "INSULINA Dose", 10).collect()
+    got = S.search(S.index_of(postings, 4), "objeto", "INSULINA Dose", 10).collect()
     n, avg = 4, sum(len(t) for t in docs.values()) / 4
 
     def score(d):
@@ -293,8 +293,8 @@ def test_bm25_matches_formula(spark):
     assert [(r.rank, r.source_filename) for r in got] == [(i + 1, d) for i, (_, d) in enumerate(want)]
     for r, (s, _) in zip(got, want):
         assert r.score == pytest.approx(s)
-    assert S.search(postings, 4, "objeto", "   ", 10).count() == 0
-    assert S.search(postings, 4, "objeto", "dose", 0).count() == 0
+    assert S.search(S.index_of(postings, 4), "objeto", "   ", 10).count() == 0
+    assert S.search(S.index_of(postings, 4), "objeto", "dose", 0).count() == 0
 
 
 def test_markdown_rates_round_half_even(spark):
@@ -522,14 +522,14 @@ def test_scores_equal_with_every_term_split(spark, data_root, monkeypatch):
         pytest.skip(f"{folder} is absent")
     from notaflow.plans import searching
 
-    postings, n_docs = searching.stored_index(spark, folder)
+    index = searching.stored_index(spark, folder)
     queries = spark.createDataFrame(
         [("q1", "inteiro_teor", "insulina"), ("q1", "inteiro_teor", "de"), ("q2", "objeto", "medicamento")],
         "qkey string, field string, term string",
     )
 
     def scores():
-        return {(r.qkey, r.source_filename): r.score for r in S.score_queries(queries, postings, n_docs).collect()}
+        return {(r.qkey, r.source_filename): r.score for r in S.score_queries(queries, index).collect()}
 
     plain = scores()
     monkeypatch.setattr(S, "POSTINGS_PER_TASK", 1)

@@ -98,11 +98,11 @@ def test_stemmed_search_finds_other_forms(spark):
         published = published.withColumn(f, F.lit(None).cast("string"))
     stop = portuguese_stop_words()
     postings = S.stemmed_postings(S.build_postings(published), stop)
-    rows = S.search(postings, 3, "inteiro_teor", "Insulina", 10, lambda q: S.stemmed_query_terms(q, stop)).collect()
+    rows = S.search(S.index_of(postings, 3), "inteiro_teor", "Insulina", 10, lambda q: S.stemmed_query_terms(q, stop)).collect()
     assert [r.source_filename for r in rows] == ["b.pdf", "a.pdf"]
     # the stop word "de" is not indexed, so field lengths count 3, 1 and 3 kept words
     avglen = 7 / 3
     idf = math.log(1 + (3 - 2 + 0.5) / (2 + 0.5))
     for r, length in zip(rows, (1, 3)):
         assert r.score == pytest.approx(idf * 2.2 / (1 + 1.2 * (0.25 + 0.75 * length / avglen)))
-    assert not S.search(postings, 3, "inteiro_teor", "de", 10, lambda q: S.stemmed_query_terms(q, stop)).collect()
+    assert not S.search(S.index_of(postings, 3), "inteiro_teor", "de", 10, lambda q: S.stemmed_query_terms(q, stop)).collect()
