@@ -31,8 +31,8 @@ def upsert_job(spark: SparkSession, folder: str, state: str) -> DataFrame:
     """
     current = f"{state}/current"
     M.store_current(dedupe_records(spark, folder), current)
-    latest, run_id = new_run(spark, folder, state)
-    M.merge_into(spark, latest, current, f"{state}/staging-{run_id}")
+    latest, _ = new_run(spark, folder, state)
+    M.merge_into(spark, latest, current)
     return M.read_current(spark, current)
 
 

@@ -7,13 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from notaflow.operators import outcomes, precedents
+from notaflow.operators import merge, outcomes, precedents
 from notaflow.operators import search as S
 from notaflow.operators import term_index as TI
 from notaflow.plans import collection, searching
 from notaflow.plans.extraction import extract_records
 from notaflow.plans.publishing import _published, dedupe_records
-from notaflow.schema import CSV_KEYS
+from notaflow.schema import CSV_KEYS, RECORD_SCHEMA
 from notaflow.sources import manifest
 
 DAY = datetime.datetime(2024, 1, 1)
@@ -165,3 +165,22 @@ def test_precedents_equal_scoring_every_name_and_read_few_postings(spark, scratc
         assert [found[path, rank] for rank in range(1, 4) if (path, rank) in found] == best and len(best) == (0 if path in "st" else 3)
     cost = {row["query"]: row for row in precedents.postings_read(notes, index, 3).collect()}
     assert set(cost) == {"insulina", "agulha3 caneta"} and cost["insulina"]["read"] * 5 < cost["insulina"]["postings"] <= 280
+
+
+def test_small_runs_leave_a_large_record_table_alone(spark, scratch_dir, monkeypatch):
+    row = lambda name, value: (name, *[value] * (len(RECORD_SCHEMA) - 1))
+    table = lambda rows: spark.createDataFrame(rows, RECORD_SCHEMA)
+    merge.store_current(table([row(f"{i}.pdf", "old") for i in range(1_000)]), scratch_dir)
+    monkeypatch.setattr(merge, "CHANGES", 2)
+    base = manifest.committed(spark, scratch_dir)["base"]
+    want = {f"{i}.pdf": "old" for i in range(1_000)}
+    for run in range(4):
+        names = ["7.pdf", f"{run}.pdf", f"new{run}.pdf"]
+        merge.merge_into(spark, table([row(name, f"run {run}") for name in dict.fromkeys(names)]), scratch_dir)
+        want |= dict.fromkeys(names, f"run {run}")
+        now = manifest.committed(spark, scratch_dir)
+        assert now["base"] == base and len(now["changes"]) <= 2
+    found = [(r["source_filename"], r["desfecho"]) for r in merge.read_current(spark, scratch_dir).collect()]
+    assert len(found) == len(want) and dict(found) == want
+    merge.merge_into(spark, table([row(f"{i}.pdf", "all") for i in range(500)]), scratch_dir)
+    assert manifest.committed(spark, scratch_dir)["changes"] == [] and merge.read_current(spark, scratch_dir).filter("desfecho = 'all'").count() == 500
