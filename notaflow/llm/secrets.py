@@ -35,8 +35,10 @@ CLASS_BITS = (
 )
 #: The same for all other windows; long names and paths of ordinary words are among them.
 OTHER_BITS = 3.9
-#: Strings that look random but are harmless: UUIDs, checksums named as such, placeholders and alphabets.
-ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^(sha|md)[0-9]+[-=]|example|sample|placeholder|changeme|abcdefgh|01234567"
+#: Strings that look random but are harmless as a whole: UUIDs and checksums named as such.
+ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^(sha|md)[0-9]+[-=]"
+#: Placeholders and alphabets that make the random part they are in harmless; in the name of a folder they say nothing about what follows.
+ALLOWED_PART = r"(?i)(?:example|sample|placeholder|changeme|abcdefgh|01234567)(?![a-z0-9+_=-]*/)"
 MARK = "[secret]"
 
 
@@ -102,31 +104,37 @@ def random_part(word: Column, window: int = WINDOW) -> Column:
     return F.element_at(F.transform(F.array(codes), slide), 1)
 
 
-def secret_spans(text: Column, allowed: str = ALLOWED) -> tuple[Column, Column]:
-    """Spans found by form, and candidates by entropy with their random part still to be judged (see ``with_spans``)."""
-    by_form = F.concat(
-        _found(text, ASSIGN, HINTS[0], 0, group=2, least=8), _found(text, ACCESS, HINTS[1], 1, least=16), _found(text, HEX, HINTS[2], 2, least=32)
-    )
-    candidates = F.filter(_found(text, CANDIDATE, CANDIDATE, 3), lambda span: ~span["word"].rlike(allowed))
-    return by_form, candidates
+def spans_by_form(text: Column) -> Column:
+    """Spans (start, rank, end, word) of assignments, access key ids and long hexadecimal numbers."""
+    return F.concat(_found(text, ASSIGN, HINTS[0], 0, group=2, least=8), _found(text, ACCESS, HINTS[1], 1, least=16), _found(text, HEX, HINTS[2], 2, least=32))
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of ``spans``, so that what stands beside them can be judged on its own."""
+    return F.aggregate(spans, text, lambda now, s: F.overlay(now, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"]))
 
 
-def with_spans(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED) -> DataFrame:
+def with_spans(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED, allowed_part: str = ALLOWED_PART) -> DataFrame:
     """``docs`` with ``secret_spans``: an array of (start, rank, end) in characters, ``end`` exclusive, in order.
 
     ``rank`` is the kind's place in ``KINDS``. Spans by form may overlap each
-    other; one by entropy never overlaps another span. A null text has none.
+    other; one by entropy never overlaps another span. A null text has none;
+    an empty table gives an empty one. A column ``secret_spans`` of ``docs`` is
+    replaced.
     """
-    by_form, candidates = secret_spans(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), allowed)
-    found = docs.withColumns({"_by_form": by_form, "_candidates": candidates})
-    free = F.filter("_candidates", lambda c: ~F.exists("_by_form", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    judged = F.transform(free, lambda c: F.struct(c["start"].alias("start"), random_part(c["word"]).alias("part")))
+    columns = [name for name in docs.columns if name != "secret_spans"]
+    # the row travels whole, so that no column of its own can clash with those made here
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in columns]).alias("row"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    found = rows.withColumn("by_form", spans_by_form(F.col("text")))
+    rest = _found(_blanked(F.col("text"), F.col("by_form")), CANDIDATE, CANDIDATE, 3)
+    judged = F.transform(F.filter(rest, lambda c: ~c["word"].rlike(allowed)), lambda c: F.struct(c["start"].alias("start"), c["word"].alias("word"), random_part(c["word"]).alias("part")))
+    harmless = lambda c: F.substring(c["word"], c["part"]["start"] + 1, c["part"]["end"] - c["part"]["start"]).rlike(allowed_part)
     random = F.transform(
-        F.filter(judged, lambda c: c["part"]["end"] > 0),
+        F.filter("judged", lambda c: (c["part"]["end"] > 0) & ~harmless(c)),
         lambda c: F.struct((c["start"] + c["part"]["start"]).alias("start"), F.lit(3).alias("rank"), (c["start"] + c["part"]["end"]).alias("end")),
     )
-    plain = F.transform("_by_form", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
-    return found.withColumn("secret_spans", F.sort_array(F.concat(plain, random))).drop("_by_form", "_candidates")
+    plain = F.transform("by_form", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
+    return found.withColumn("judged", judged).select("row.*", F.sort_array(F.concat(plain, random)).alias("secret_spans"))
 
 
 def described(spans: Column) -> Column:
@@ -138,10 +146,11 @@ def described(spans: Column) -> Column:
 def redact(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED, mark: str = MARK) -> DataFrame:
     """``docs`` with every secret in its text replaced by ``mark``; a column ``n_chars`` follows the new text.
 
-    Texts without secrets, null and empty ones stay as they are.
+    Texts without secrets, null and empty ones stay as they are, and so do all other columns.
     """
-    found = with_spans(docs, text_col, allowed)
-    text = F.col(f"`{text_col}`")
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    name = plain.columns[docs.columns.index(text_col)]
+    found, text = with_spans(plain, name, allowed), F.col(name)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def cut(state: Column, span: Column) -> Column:
@@ -150,9 +159,8 @@ def redact(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED, mark
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(new, F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"]).alias("out"))
 
     clean = F.aggregate("secret_spans", start, cut, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text))))
-    columns = {text_col: F.when(F.size("secret_spans") > 0, clean).otherwise(text)}
-    redacted = found.withColumns(columns)
+    redacted = found.withColumn(name, F.when(F.size("secret_spans") > 0, clean).otherwise(text))
     if "n_chars" in docs.columns:
-        changed = F.when(F.size("secret_spans") > 0, F.char_length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-        redacted = redacted.withColumn("n_chars", changed)
-    return redacted.select([F.col(f"`{name}`") for name in docs.columns])
+        size = plain.columns[docs.columns.index("n_chars")]
+        redacted = redacted.withColumn(size, F.when(F.size("secret_spans") > 0, F.char_length(text).cast(docs.schema["n_chars"].dataType)).otherwise(F.col(size)))
+    return redacted.select(*plain.columns).toDF(*docs.columns)
