@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from html.parser import HTMLParser
 from itertools import groupby
 from operator import attrgetter, itemgetter
@@ -41,9 +41,12 @@ SKIPPED = set("script style noscript template head title nav footer aside form b
 SKIPPED_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 #: Words in class names and ids of elements that aren't part of an article.
 SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|"
+    # "has-sidebar" and the like say what stands beside an element, not what it is
+    r"(?:^|[\s_-])(?<!has[_-])(?<!no[_-])(?<!with[_-])(?<!without[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|"
     r"related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+#: What a ``head`` may hold; anything else begins the body.
+IN_HEAD = set("title meta link script style base noscript template".split())
 #: An element of these is closed when one of those begins.
 CLOSED_BY = {
     "p": set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()),
@@ -68,6 +71,8 @@ class _Builder(HTMLParser):
         self.open = [self.root]
 
     def handle_starttag(self, tag, attrs):
+        if len(self.open) > 1 and self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()  # its end tag may be left out
         for depth in range(len(self.open) - 1, 0, -1):  # an open paragraph or item ends here, with the inline elements in it
             known = self.open[depth].tag
             if tag in CLOSED_BY.get(known, ()):
@@ -126,7 +131,7 @@ def _texts(node: Node) -> int:
 
 
 def article(root: Node) -> Node:
-    """The element that holds the article: the fullest ``article``, else ``main``, else the whole page."""
+    """The element that holds the article: the only ``article``, or the ``main`` that has several, else the fullest of either, else the whole page."""
     found: dict[str, list[Node]] = {"article": [], "main": []}
     waiting = [root]
     while waiting:
@@ -137,6 +142,8 @@ def article(root: Node) -> Node:
         if node.tag == "main" or node.role == "main":
             found["main"].append(node)
         waiting += [child for child in reversed(node.children) if not _skipped(child, False)]
+    if len(found["article"]) > 1 and len(found["main"]) == 1:
+        return found["main"][0]
     for nodes in found.values():
         if nodes:
             return max(nodes, key=_texts)
@@ -224,8 +231,19 @@ def matches(left: Node, right: Node) -> list[tuple[Node, Node]]:
     pairs: list[tuple[Node, Node]] = []
     sizes: dict[tuple[int, int], int] = {}
 
-    def table(xs: list[Node], ys: list[Node]) -> tuple[int, list[tuple[np.ndarray, np.ndarray]]]:
-        """The size of the largest mapping, and for each of ``xs`` in bits: where it, or where the last of ``ys``, can be left out."""
+    def known(a: Node, b: Node) -> int | None:
+        """The size of the largest mapping of two trees, if no further matching is needed to tell."""
+        if a.tag != b.tag:
+            return 0
+        if a.shape == b.shape:
+            return a.count
+        return sizes.get((a.shape, b.shape)) if a.parts and b.parts else 1
+
+    def table(xs: list[Node], ys: list[Node]) -> Generator[tuple[Node, Node], int, tuple[int, list[tuple[np.ndarray, np.ndarray]]]]:
+        """The size of the largest mapping, and for each of ``xs`` in bits: where it, or where the last of ``ys``, can be left out.
+
+        Asks for the sizes it needs by yielding pairs of trees.
+        """
         kinds = {y.shape: y for y in ys}
         places = {shape: place for place, shape in enumerate(kinds)}
         at = np.array([places[y.shape] for y in ys], np.int64)
@@ -233,7 +251,11 @@ def matches(left: Node, right: Node) -> list[tuple[Node, Node]]:
         best, steps = np.zeros(len(ys) + 1, np.int64), []
         for x in xs:
             if x.shape not in weights:
-                weights[x.shape] = np.array([size(x, y) for y in kinds.values()], np.int64)
+                found = []
+                for y in kinds.values():
+                    size = known(x, y)
+                    found.append((yield x, y) if size is None else size)
+                weights[x.shape] = np.array(found, np.int64)
             row = best.copy()
             np.maximum(best[1:], best[:-1] + weights[x.shape][at], out=row[1:])
             np.maximum.accumulate(row, out=row)
@@ -241,18 +263,24 @@ def matches(left: Node, right: Node) -> list[tuple[Node, Node]]:
             best = row
         return int(best[-1]), steps
 
-    def size(a: Node, b: Node) -> int:
-        if a.tag != b.tag:
-            return 0
-        if a.shape == b.shape:
-            return a.count
-        if not a.parts or not b.parts:
-            return 1
-        key = (a.shape, b.shape)
-        if key not in sizes:
-            paired, xs, ys = _ends(a.parts, b.parts)
-            sizes[key] = 1 + sum(x.count for x, _ in paired) + (table(xs, ys)[0] if xs and ys else 0)
-        return sizes[key]
+    def size(a: Node, b: Node) -> Generator[tuple[Node, Node], int, int]:
+        paired, xs, ys = _ends(a.parts, b.parts)
+        between = (yield from table(xs, ys))[0] if xs and ys else 0
+        sizes[a.shape, b.shape] = 1 + sum(x.count for x, _ in paired) + between
+        return sizes[a.shape, b.shape]
+
+    def finished(task: Generator):
+        """The result of a task; the trees it asks for are matched first, on a stack of their own, however deep they are."""
+        tasks, answer = [task], None
+        while tasks:
+            try:
+                pair = tasks[-1].send(answer)
+                tasks.append(size(*pair))
+                answer = None
+            except StopIteration as end:
+                answer = end.value
+                tasks.pop()
+        return answer
 
     waiting = [(left, right)]
     while waiting:
@@ -263,7 +291,7 @@ def matches(left: Node, right: Node) -> list[tuple[Node, Node]]:
         paired, xs, ys = _ends(a.parts, b.parts)
         waiting += paired
         i, j = len(xs), len(ys)
-        steps = table(xs, ys)[1] if i and j else []
+        steps = finished(table(xs, ys))[1] if i and j else []
         while i and j:
             above, before = (bits[j >> 3] >> (7 - (j & 7)) & 1 for bits in steps[i - 1])
             if above:
