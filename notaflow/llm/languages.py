@@ -13,12 +13,12 @@ Models are trained on a bounded, reproducible choice of labelled documents
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +56,8 @@ def features(text: bytes) -> np.ndarray | None:
 
 
 _LETTERS = bytes(c if 97 <= c <= 122 else 32 for c in range(256))
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Marks belong to the letters before them; without one they are no letters, and neither are numerals.
+_NOT_LETTERS = regex.compile(r"(?:[^\p{L}\p{M}]\p{M}*+)+|^\p{M}+")
 
 
 def train_machine(rows: np.ndarray, signs: np.ndarray, penalty: float = 1e-4, rounds: int = 60) -> np.ndarray:
@@ -191,4 +192,6 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 yield batch.filter(pa.array([features(text) is not None for text in text_bytes(batch)], pa.bool_()))
 
         return docs.mapInArrow(lettered, docs.schema)
-    return with_language(docs, model).filter(F.col("lang_pred") != UNDETERMINED).select([F.col(f"`{name}`") for name in docs.columns])
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # names that can't clash with those of the prediction
+    found = with_language(plain, model, plain.columns[docs.columns.index("text")])
+    return found.filter(F.col("lang_pred") != UNDETERMINED).select(*plain.columns).toDF(*docs.columns)

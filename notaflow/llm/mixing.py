@@ -29,6 +29,8 @@ STEPS = 12
 STEEPEST = 64.0
 DIGITS = 3
 DIGIT_BITS = 10
+#: A plan of at most so many sources, one short row each, is sent to every executor.
+SENT_SOURCES = 100_000
 _KEY_SCALE = float(1 << (DIGITS * DIGIT_BITS - 2))
 
 
@@ -166,6 +168,8 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share
     """
     sizes = materialize(sized(docs))
     plan = plan_mix(sizes, weights, share, ceiling).select(*[F.col(c).alias(f"_mix_{c}") for c in ("source", "source_size", "documents", "tilt", "cut")])
+    if plan.count() <= SENT_SOURCES:  # then no document has to move
+        plan = F.broadcast(plan)
     own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source").alias("_source"), word_count(F.col("text")).alias("size"), F.xxhash64(F.lit("mix"), F.col("doc_id")).bitwiseAND(F.lit((1 << 52) - 1)).alias("chance"))
     joined = own.join(plan, F.col("_source").eqNullSafe(F.col("_mix_source")))
     named = joined.select("row", "size", "chance", *[F.col(f"_mix_{c}").alias(c) for c in ("source_size", "documents", "tilt", "cut")])

@@ -21,6 +21,11 @@ WORDS_AT_ONCE = 20_000
 _SEPARATORS = "[\x1c-\x1f]"
 
 
+def _plain(stem: str) -> bool:
+    """Whether a word is all letters, also as the tokenizer sees it: in lower case, where İ becomes i and a mark."""
+    return stem.isalpha() and (stem.isascii() or stem.lower().isalpha())
+
+
 class WordTokenizer:
     """Ids as ``encode(text, add_special_tokens=False)`` gives them, for tokenizers that mark word ends with ``</w>``."""
 
@@ -47,7 +52,7 @@ class WordTokenizer:
         """Add words to the cache. Plain words are encoded together and told apart by their last tokens."""
         known = self._words
         stems = {word: word.rstrip(".,") for word in words}
-        plain = [stem for stem in set(stems.values()) if stem.isalpha() and stem not in known]
+        plain = [stem for stem in set(stems.values()) if _plain(stem) and stem not in known]
         if plain:
             ids = np.array(self._tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
             ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
@@ -59,7 +64,7 @@ class WordTokenizer:
         for word, stem in stems.items():
             if word not in known:
                 rest = word[len(stem) :]
-                if stem.isalpha() and stem in known and rest:
+                if _plain(stem) and stem in known and rest:
                     if rest not in known:
                         known[rest] = self._encode(rest)
                     known[word] = known[stem] + known[rest]
