@@ -26,8 +26,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Directions, repeated edges and loops don't matter; edges with a null end are ignored.
     """
     both = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
-    nodes = both.filter("a = b").select(F.col("a").alias("node"), F.col("b").alias("component"))
-    edges = materialize(both.filter("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    # stored with its loops, so that finding the edges, often the costly part, runs once
+    given = materialize(both.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    nodes = given.filter("high = low").select(F.col("high").alias("node"), F.col("low").alias("component"))
+    edges = given.filter("high <> low")
     before = None
     while (now := _state(edges)) != before:
         before = now
