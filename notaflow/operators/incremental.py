@@ -3,8 +3,9 @@
 State layout under ``state``:
 
 - ``ledger/``   the append-only ledger, partitioned by ``run_id``
-- ``records/``  extracted records with their ``path``, partitioned by ``run_id``
+- ``records/``  extracted records with their ``path``, partitioned by ``run_id`` and ``slice``
 - ``batches/``  the candidate listing of each run, fixed before extraction
+- ``slices/``   for runs over many files: the slice that each path belongs to
 
 A run first writes its candidate listing, then its records, then its ledger
 entries. Each write replaces only its own ``run_id`` partition, and the run
@@ -15,6 +16,8 @@ whatever its own limit, and replaces its records, so none is doubled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +31,9 @@ BATCH_SCHEMA = "path STRING, source_filename STRING, run_id BIGINT"
 RECORDS_SCHEMA = (
     "path STRING, modification_time TIMESTAMP, "
     + ", ".join(f"`{c}` STRING" for c in RECORD_COLUMNS)
-    + ", run_id BIGINT"
+    + ", run_id BIGINT, slice INT"
 )
+SLICES_SCHEMA = "path STRING, slice INT, run_id BIGINT"
 from notaflow.session import spread
 from notaflow.sources.note_files import scan_files, scan_listing
 from notaflow.streaming.runner import path_exists
@@ -45,11 +49,11 @@ def failed_only_candidates(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return hot_key_join(listing, L.failed_only_names(ledger), ["source_filename"], "left_semi", ["path"])
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
+def _write_partition(df: DataFrame, path: str, *more: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
+        .partitionBy("run_id", *more)
         .parquet(path)
     )
 
@@ -80,14 +84,44 @@ def chosen_files(files: DataFrame, batch: DataFrame, broadcast_limit: int = BROA
 
 def read_run_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of every run stored under ``path``, with ``path``, ``modification_time`` and ``run_id``."""
-    return spark.read.schema(RECORDS_SCHEMA).parquet(path)
+    return spark.read.schema(RECORDS_SCHEMA).parquet(path).drop("slice")
 
 
-def _stored_batch(spark: SparkSession, state: str, run: int) -> DataFrame | None:
-    """The candidate listing stored for ``run``, or None before any run has stored one."""
-    if not path_exists(spark, f"{state}/batches"):
+def _stored(spark: SparkSession, path: str, schema: str, run: int) -> DataFrame | None:
+    """What ``run`` stored at ``path``, or None before any run has stored something there."""
+    if not path_exists(spark, path):
         return None
-    return spark.read.schema(BATCH_SCHEMA).parquet(f"{state}/batches").filter(F.col("run_id") == run).drop("run_id")
+    return spark.read.schema(schema).parquet(path).filter(F.col("run_id") == run).drop("run_id")
+
+
+def _stored_batch(spark: SparkSession, state: str, run: int) -> DataFrame | None:
+    return _stored(spark, f"{state}/batches", BATCH_SCHEMA, run)
+
+
+def sliced_files(
+    spark: SparkSession, files: DataFrame, batch: DataFrame, state: str, run: int, most: int
+) -> Iterator[tuple[int, DataFrame]]:
+    """(slice, files with content) for all files of ``batch``, at most ``most`` paths at a time.
+
+    A slice holds neighbouring paths, so its range reaches the scan, which
+    skips row groups of other paths, and its paths are broadcast: contents are
+    never shuffled, however long the listing is. Slices are stored before the
+    first is read, so a run that is finished later uses the same ones.
+    """
+    slices = _stored(spark, f"{state}/slices", SLICES_SCHEMA, run)
+    if slices is None or slices.isEmpty():
+        if batch.count() <= most:
+            yield 0, chosen_files(files, batch, most)
+            return
+        numbered = L.number_rows(batch.select("path").distinct(), ["path"])
+        number = F.floor((F.col("pos") - 1) / most).cast("int").alias("slice")
+        _write_partition(numbered.select("path", number, F.lit(run).cast("long").alias("run_id")), f"{state}/slices")
+        slices = _stored(spark, f"{state}/slices", SLICES_SCHEMA, run)
+    # one row per slice
+    for row in slices.groupBy("slice").agg(F.min("path").alias("first"), F.max("path").alias("last")).orderBy("slice").collect():
+        near = files.filter(F.col("path").between(row["first"], row["last"]))
+        paths = F.broadcast(slices.filter(F.col("slice") == row["slice"]).select("path"))
+        yield row["slice"], scan_files(near).join(paths, "path", "left_semi")
 
 
 def extract_run(
@@ -96,9 +130,11 @@ def extract_run(
     state: str,
     limit: int | None = None,
     select=pending_candidates,
+    paths_at_once: int = BROADCAST_PATHS,
 ) -> dict:
     """Run one extraction over ``files`` (a note_files table) against the ledger in ``state``.
 
+    More than ``paths_at_once`` files are extracted in slices, one after another.
     Returns the paths written and the run id.
     """
     ledger_path, records_path = f"{state}/ledger", f"{state}/records"
@@ -112,12 +148,12 @@ def extract_run(
         _write_partition(batch.withColumn("run_id", F.lit(run).cast("long")), f"{state}/batches")
         batch = _stored_batch(spark, state, run)
 
-    chosen = chosen_files(files, batch)
-    noted = notes(spread(chosen, key="path", source=files))
-    records = noted.filter(~F.col("failed")).select(
-        "path", "modification_time", *record_columns(), F.lit(run).cast("long").alias("run_id")
-    )
-    _write_partition(records.select("path", "modification_time", *RECORD_COLUMNS, "run_id"), records_path)
+    for number, chosen in sliced_files(spark, files, batch, state, run, paths_at_once):
+        noted = notes(spread(chosen, key="path", source=files))
+        keys = (F.lit(run).cast("long").alias("run_id"), F.lit(number).alias("slice"))
+        records = noted.filter(~F.col("failed")).select("path", "modification_time", *record_columns(), *keys)
+        columns = ("path", "modification_time", *RECORD_COLUMNS, "run_id", "slice")
+        _write_partition(records.select(*columns), records_path, "slice")
 
     written = read_run_records(spark, records_path).filter(F.col("run_id") == run).select("path").distinct()
     entries = batch.join(written.withColumn("_ok", F.lit(True)), "path", "left").select(

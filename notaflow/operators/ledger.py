@@ -16,6 +16,8 @@ from notaflow.schema import FAILED, LEDGER_SCHEMA, PROCESSED
 from notaflow.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+#: Rows whose keys are looked at to find where a batch ends.
+SAMPLED_KEYS = 10_000
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:
@@ -105,18 +107,36 @@ def batch_bound(limit: int | None, total: int) -> int:
     return max(total + limit, 0)
 
 
+def up_to(df: DataFrame, order: list[str], limit: int, sampled: int = SAMPLED_KEYS) -> DataFrame:
+    """Rows of ``df`` from the first in ``order`` to some row at or after position ``limit``.
+
+    Keys at doubling ranks of a fixed-size sample are tried as the end, and one
+    pass counts the rows up to each. The nearest one that is far enough leaves
+    about twice ``limit`` rows or a few sampled steps, whichever is more, so a
+    short batch of a long listing sorts only a small part of it.
+    """
+    keys = df.select(*order).orderBy(F.xxhash64(*order)).limit(sampled).collect()
+    ordered = sorted(tuple(key) for key in keys)
+    ends = [ordered[(1 << i) - 1] for i in range(len(ordered).bit_length())]
+    if not ends:
+        return df
+    key = F.struct(*order)
+    within = [key <= F.struct(*[F.lit(value).alias(name) for name, value in zip(order, end)]) for end in ends]
+    counts = df.agg(*[F.count_if(inside).alias(f"n{i}") for i, inside in enumerate(within)]).first()
+    return next((df.filter(inside) for inside, n in zip(within, counts) if n >= limit), df)
+
+
 def next_batch(pending: DataFrame, limit: int | None) -> DataFrame:
     """Pending files in (source_filename, path) order with ``pos``, cut by ``limit``.
 
-    None or 0 takes all; N > 0 the first N; N < 0 all but the last |N|.
+    None or 0 takes all; N > 0 the first N; N < 0 all but the last |N|. Only
+    files near the start of the order are sorted for a short batch.
     """
-    numbered = number_rows(pending, ["source_filename", "path"])
+    order = ["source_filename", "path"]
     if not limit:
-        return numbered
-    if limit > 0:
-        return numbered.filter(F.col("pos") <= limit)
-    total = numbered.count()
-    return numbered.filter(F.col("pos") <= batch_bound(limit, total))
+        return number_rows(pending, order)
+    end = limit if limit > 0 else batch_bound(limit, pending.count())
+    return number_rows(up_to(pending, order, end), order).filter(F.col("pos") <= end)
 
 
 def ledger_totals(pending_count: int, ledger: DataFrame, limit: int | None) -> DataFrame:

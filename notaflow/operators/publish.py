@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from notaflow.functions import fields as X
 from notaflow.schema import CSV_COLUMNS, PUBLISHED_COLUMNS, RECORD_COLUMNS, RECORD_KEYS, SERVING_COLUMNS
+from notaflow.session import materialize
 from notaflow.sources.records import field, is_string, text
 
 LEGACY_FLAG = "is_legado"
 # Join keys per archived name when attaching URLs: the records of one name (a
 # scan name can be a tenth of a collection) are spread over this many tasks.
 URL_SALTS = 8
+#: Most archived names that are sent to every task, at about 100 bytes each, so that record texts stay where they are.
+BROADCAST_NAMES = 1_000_000
 
 
 def latest_receipts(receipts: DataFrame) -> DataFrame:
@@ -46,6 +49,7 @@ def attach_urls(
     key_col: str = "_name_key",
     salt_col: str | None = None,
     salts: int = URL_SALTS,
+    few: bool = False,
 ) -> DataFrame:
     """Add ``url_pdf`` and ``caminho_arquivo`` to every record.
 
@@ -58,9 +62,14 @@ def attach_urls(
     copied to every salt and the join runs on (name, salt), so a name shared
     by a large share of the records is split over ``salts`` tasks. The copied
     side is one short row per archived name and salt.
+
+    With ``few`` (see ``few_archived``) the archived names are broadcast
+    instead, and no record moves.
     """
     archived = latest.filter(F.col("ok")).select(F.col("source_filename").alias("_archived"))
     condition = records[key_col] == archived["_archived"]
+    if few:
+        archived, salt_col = F.broadcast(archived), None
     if salt_col is not None:
         archived = archived.select("_archived", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_archived_salt"))
         condition = (records[key_col] == archived["_archived"]) & (records[salt_col] == archived["_archived_salt"])
@@ -70,6 +79,11 @@ def attach_urls(
     return out.drop("_archived_salt") if salt_col is not None else out
 
 
+def few_archived(latest: DataFrame, most: int | None = None) -> bool:
+    """Whether so few names are archived that every task can hold them; they are counted each time."""
+    return latest.filter("ok").count() <= (BROADCAST_NAMES if most is None else most)
+
+
 def line_salt(salts: int = URL_SALTS) -> Column:
     """A salt in 0..salts-1 from a record line's position (file and line number)."""
     return F.pmod(F.xxhash64("batch_file", "line_no"), F.lit(salts)).cast("int")
@@ -97,7 +111,8 @@ def publish(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Published table from parsed valid lines and the archive attempt history."""
-    return publish_with_latest(valid, latest_receipts(receipts), endpoint, bucket, secure, keep)
+    latest = materialize(latest_receipts(receipts))
+    return publish_with_latest(valid, latest, endpoint, bucket, secure, keep, few_archived(latest))
 
 
 def publish_with_latest(
@@ -107,12 +122,13 @@ def publish_with_latest(
     bucket: str,
     secure: bool = False,
     keep: tuple[str, ...] = (),
+    few: bool = False,
 ) -> DataFrame:
     """Published table from parsed valid lines and one current receipt per name."""
     conformed = valid.select(
         *conformed_values(keep), name_key().alias("_name_key"), line_salt().alias("_salt")
     )
-    with_urls = attach_urls(tag_legacy(conformed), latest, endpoint, bucket, secure, salt_col="_salt")
+    with_urls = attach_urls(tag_legacy(conformed), latest, endpoint, bucket, secure, salt_col="_salt", few=few)
     return with_urls.select(*keep, *PUBLISHED_COLUMNS)
 
 

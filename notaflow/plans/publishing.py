@@ -15,7 +15,7 @@ from notaflow.operators.archive import archive_files
 from notaflow.operators.incremental import files_at
 from notaflow.operators.search import filter_serving as _filter_serving
 from notaflow.plans.tables import read_table
-from notaflow.schema import CSV_COLUMNS, LOADED_SCHEMA, RECORD_COLUMNS, SERVING_COLUMNS
+from notaflow.schema import CSV_COLUMNS, LOADED_SCHEMA, PUBLISHED_COLUMNS, RECORD_COLUMNS, SERVING_COLUMNS
 from notaflow.session import new_work_dir, spread
 from notaflow.sources import sinks as SK
 from notaflow.sources import legacy_csv as LC
@@ -112,24 +112,42 @@ def publish_records_job(
     bucket: str = DEFAULT_BUCKET,
     secure: bool = False,
 ) -> dict:
-    """Write the published table, the quarantined lines and the run's counts under ``out_dir``."""
-    parsed = R.parse_lines(record_lines)
-    R.bad_lines(record_lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    published = PB.publish(parsed.filter(F.col("valid")), receipts, endpoint, bucket, secure)
-    published.write.mode("overwrite").parquet(f"{out_dir}/published")
-    stored = spark.read.parquet(f"{out_dir}/published")
-    totals = stored.agg(F.count(F.lit(1)).alias("records"), F.count("url_pdf").alias("archived"))
+    """Write the published table, the quarantined lines and the run's counts under ``out_dir``.
+
+    Lines are parsed once: published and invalid ones are two partitions of
+    one write. ``published_rows`` and ``quarantined_lines`` read them.
+    """
+    lines = R.parse_lines(record_lines).filter("NOT blank")
+    lines = lines.withColumns({"invalid": ~F.col("valid"), "bad_line": F.when(~F.col("valid"), F.col("line"))})
+    published = PB.publish(lines, receipts, endpoint, bucket, secure, (*LINE_KEYS, "bad_line", "invalid"))
+    published.write.mode("overwrite").partitionBy("invalid").parquet(f"{out_dir}/lines")
+    totals = published_rows(spark, out_dir).agg(F.count(F.lit(1)).alias("records"), F.count("url_pdf").alias("archived"))
     totals.write.mode("overwrite").json(f"{out_dir}/totals")
-    return {"published": f"{out_dir}/published", "quarantine": f"{out_dir}/quarantine", "totals": f"{out_dir}/totals"}
+    return {"lines": f"{out_dir}/lines", "totals": f"{out_dir}/totals"}
+
+
+def _stored_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What ``publish_records_job`` wrote; the schema is given, since a run without lines has no files."""
+    columns = ", ".join(f"`{c}` {'BOOLEAN' if c == PB.LEGACY_FLAG else 'STRING'}" for c in PUBLISHED_COLUMNS)
+    schema = f"batch_file STRING, line_no BIGINT, bad_line STRING, {columns}, invalid BOOLEAN"
+    return spark.read.schema(schema).parquet(f"{out_dir}/lines")
+
+
+def published_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The published table (17 columns) of a run that wrote to ``out_dir``."""
+    return _stored_lines(spark, out_dir).filter("NOT invalid").select(*PUBLISHED_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that a run set aside since they hold no record, as given."""
+    return _stored_lines(spark, out_dir).filter("invalid").select(*LINE_KEYS, F.col("bad_line").alias("line"))
 
 
 def publish_records(spark: SparkSession, folder: str) -> DataFrame:
     """The published table (17 columns), written once and read back."""
     out = new_work_dir(spark, "publish")
-    paths = publish_records_job(
-        spark, _lines(spark, folder), read_table(spark, folder, "upload_receipts"), out
-    )
-    return spark.read.parquet(paths["published"])
+    publish_records_job(spark, _lines(spark, folder), read_table(spark, folder, "upload_receipts"), out)
+    return published_rows(spark, out)
 
 
 def archive_and_publish_job(
@@ -167,8 +185,8 @@ def archive_and_publish(spark: SparkSession, folder: str, target: str | None = N
     """
     out = new_work_dir(spark, "archive-publish")
     files = read_table(spark, folder, "note_files")
-    paths = archive_and_publish_job(spark, _lines(spark, folder), files, out, target or f"{out}/objects")
-    return spark.read.parquet(paths["published"])
+    archive_and_publish_job(spark, _lines(spark, folder), files, out, target or f"{out}/objects")
+    return published_rows(spark, out)
 
 
 def iso_dispatch_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ one run per micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaflow.operators import ledger as L
@@ -22,26 +22,43 @@ from notaflow.sources.note_files import scan_files
 from notaflow.streaming.runner import BATCH_COL, path_exists, read_state, run_until_drained, write_batch_partition
 
 
+#: Ledger entries for each part of the processed names; a micro-batch reads only the parts that its names fall into.
+ENTRIES_PER_PART = 100_000
+
+
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("source_filename"), F.lit(parts)).cast("int")
+
+
+def known_names(names: DataFrame, processed: DataFrame, parts: int) -> DataFrame:
+    """The parts of the stored ``processed`` names that can hold one of ``names``."""
+    if parts > 1:
+        hit = [row["part"] for row in names.select(_part(parts).alias("part")).distinct().collect()]
+        processed = processed.filter(F.col("part").isin(hit))
+    return processed.select("source_filename")
+
+
 def extract_stream(spark: SparkSession, files: DataFrame, ledger: DataFrame, state: str, checkpoint: str) -> None:
     """Extract arriving ``files`` (a streaming note_files DataFrame) into ``state``.
 
     ``state/records`` receives the records with their path, ``state/ledger``
     the attempts; the processed names of ``ledger`` are fixed once, when the
-    stream first starts, in ``state/processed``.
+    stream first starts, in ``state/processed``, in parts by their hash.
     """
     processed_path = f"{state}/processed"
     if not path_exists(spark, f"{processed_path}/_SUCCESS"):  # written last, so a start that stopped halfway is repeated
-        ledger.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("base_run")).write.mode("overwrite").parquet(
-            f"{state}/base_run"
-        )
-        L.processed_names(ledger).write.mode("overwrite").parquet(processed_path)
-    processed = spark.read.parquet(processed_path)
-    base_run = spark.read.parquet(f"{state}/base_run").first().base_run
+        parts = F.ceil((F.count(F.lit(1)) + 1) / ENTRIES_PER_PART).alias("parts")
+        start = ledger.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("base_run"), parts)
+        start.write.mode("overwrite").parquet(f"{state}/base_run")
+        names = L.processed_names(ledger).withColumn("part", _part(spark.read.parquet(f"{state}/base_run").first().parts))
+        names.repartition("part").write.mode("overwrite").partitionBy("part").parquet(processed_path)
+    processed = spark.read.schema("source_filename STRING, part INT").parquet(processed_path)
+    base_run, parts = spark.read.parquet(f"{state}/base_run").select("base_run", "parts").first()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # names are compared on the listing; contents are then picked by path
         listing = scan_files(batch).select("path", "source_filename")
-        candidates = hot_key_join(listing, processed, ["source_filename"], "left_anti", ["path"])
+        candidates = hot_key_join(listing, known_names(listing, processed, parts), ["source_filename"], "left_anti", ["path"])
         noted = notes(chosen_files(batch, candidates)).persist()
         try:
             records = noted.filter(~F.col("failed")).select("path", *record_columns())

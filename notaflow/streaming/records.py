@@ -65,12 +65,13 @@ def publish_stream(
     latest_path = f"{state}/latest_receipts"
     PB.latest_receipts(receipts).write.mode("overwrite").parquet(latest_path)
     latest = spark.read.parquet(latest_path)
+    few = PB.few_archived(latest)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = R.parse_lines(batch).persist()
         try:
             _quarantine(parsed, batch_id, f"{state}/quarantine")
-            published = PB.publish_with_latest(parsed.filter("valid"), latest, endpoint, bucket, secure)
+            published = PB.publish_with_latest(parsed.filter("valid"), latest, endpoint, bucket, secure, few=few)
             write_batch_partition(published.withColumn(BATCH_COL, F.lit(batch_id)), f"{state}/published")
         finally:
             parsed.unpersist()
