@@ -25,12 +25,17 @@ from pyspark.sql import types as T
 
 from notaflow.llm.batches import bounded, text_bytes
 from notaflow.llm.hashing import WindowHashes, mixed, sliding_minimum
-from notaflow.session import new_work_dir
+from notaflow.operators.skew import hot_keys, join_split
+from notaflow.session import materialize, new_work_dir
 
 LENGTH = 200
 ANCHOR = 32
 #: Runs with one anchor that a task compares at most; more are dealt to tasks by their windows' hashes.
 SIDE = 20_000
+#: An anchor or content is dealt to several tasks when it has over 100,000 runs and over a 10,000th of all runs, so at
+#: most 10,000 are, and the table of them can be broadcast.
+HOT_RUNS = 100_000
+HOT_SHARE = 10_000
 _INDEX = np.uint64((1 << 31) - 1)
 
 
@@ -142,7 +147,7 @@ def _repeated_windows(passages: DataFrame, length: int) -> DataFrame:
     return placed.mapInArrow(compare, "anchor long, content long, begin int, windows int")
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH, anchor: int = ANCHOR, side: int = SIDE) -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH, anchor: int = ANCHOR, side: int = SIDE, hot_runs: int = HOT_RUNS) -> DataFrame:
     """``docs`` with ``removed`` and ``kept`` in place of the text.
 
     ``removed`` lists the stretches (start, end) of the text's UTF-8 bytes that
@@ -156,9 +161,11 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     keyed = docs.select(F.xxhash64(*[c.cast("string") for c in others], text).alias("text_key"), text.alias("text"), F.struct(*others, F.lit(0).alias("_")).alias("row"))
     rows = _all_runs(keyed.select("text_key", "text"), length, anchor)
-    shared = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    shared = materialize(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    per_task = max(hot_runs, (shared.agg(F.sum("n")).first()[0] or 0) // HOT_SHARE)
     folder = new_work_dir(spark, "repeats")
-    rows.join(shared, "anchor").write.parquet(folder)
+    hot = hot_keys(shared, ["anchor"], "n", per_task)
+    join_split(rows, shared.select("anchor"), ["anchor"], "left_semi", hot, ["text_key", "start"]).write.parquet(folder)
     shared_rows = spark.read.parquet(folder)
 
     first = F.min(F.struct("text_key", "start", "windows"))
@@ -168,7 +175,9 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
     texts = keyed.repartition("text_key")
     partly = _repeated_windows(_passages(texts, wanted, length), length)
     wholly = contents.filter("n > 1").select("anchor", "content", F.lit(0).alias("begin"), F.col("first.windows").cast("int").alias("windows"))
-    covers = shared_rows.select("text_key", "anchor", "content", "start").join(wholly.unionAll(partly), ["anchor", "content"])
+    both = ["anchor", "content"]
+    places = shared_rows.select("text_key", *both, "start")
+    covers = join_split(places, wholly.unionAll(partly), both, "inner", hot_keys(contents, both, "n", per_task), ["text_key", "start"])
     begin = F.col("start") + F.col("begin")
     stretches = covers.groupBy("text_key").agg(F.collect_set(F.struct(begin.alias("start"), (begin + F.col("windows") - 1 + length).alias("end"))).alias("stretches"))
 

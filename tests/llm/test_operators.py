@@ -249,8 +249,8 @@ def test_long_articles_match_their_template():
         assert [text for text, node in zip(texts, nodes) if node >= 0 and text != "bold"] == ["Site", "Share this", "All rights reserved"]
 
 
-@pytest.mark.parametrize("side", [repeats.SIDE, 1])
-def test_repeats_against_brute_force(spark, side):
+@pytest.mark.parametrize("side, hot_runs", [(repeats.SIDE, repeats.HOT_RUNS), (1, 1)])
+def test_repeats_against_brute_force(spark, side, hot_runs):
     letters = random.Random(4)
     fresh = lambda n: "".join(letters.choices("abcdefghij é\n", k=n))
     shared, loop = fresh(150), "ab" * 80
@@ -259,7 +259,7 @@ def test_repeats_against_brute_force(spark, side):
     rows = [(i, text) for i, text in enumerate(texts)]
     data = [(text or "").encode() for text in texts]
     count = Counter(text[i : i + 40] for text in data for i in range(len(text) - 39))
-    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=40, anchor=8, side=side)
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=40, anchor=8, side=side, hot_runs=hot_runs)
     for row in found.collect():
         text = data[row["doc_id"]]
         gone = {j for i in range(len(text) - 39) if count[text[i : i + 40]] > 1 for j in range(i, i + 40)}
