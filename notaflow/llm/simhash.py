@@ -11,6 +11,11 @@ binary Golay code of length 23, which covers every block within 3 bits: each
 fingerprint has exactly one home anchor. It is also sent to every anchor
 within the covering radius plus the bits that may differ, so it meets all
 partners at their homes and is compared there.
+
+With many fingerprints these 12,288 anchors fill up. Then anchors are pairs of
+code words, of two blocks together: the two closest blocks differ in at most 2
+bits in all. Each fingerprint visits about eleven times as many anchors, but
+there are 4,096 times as many, and both ways find the same links.
 """
 
 from __future__ import annotations
@@ -38,6 +43,12 @@ RADIUS = 3
 #: Generator polynomial of the binary Golay code: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101
 SIDE = 20_000
+#: Anchors that a fingerprint visits on average, by the number of blocks in an anchor.
+VISITS = {1: 16, 2: 184}
+#: From this many fingerprints on, comparing them at anchors of one block costs more than visiting those of two.
+JOINED_FROM = 20_000_000
+#: Crowded anchors (24 bytes each) that are sent to all tasks; more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 
 
 @functools.cache
@@ -81,9 +92,21 @@ def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return docs.selectExpr(f"`{id_col}` AS id", f"`{text_col}` AS text").mapInArrow(add, schema)
 
 
-def anchored(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """(anchor, fingerprint, home) for each anchor that a fingerprint belongs to (``home``) or visits."""
-    slack = most_bits // len(BLOCKS)
+def _pairs_by_row(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, left word, right word) of all combinations of words within a row; both sides are sorted by row."""
+    many = np.bincount(right[0], minlength=rows)
+    times = many[left[0]]
+    row = np.repeat(left[0], times)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+    return row, np.repeat(left[1], times), right[1][(np.cumsum(many) - many)[row] + within]
+
+
+def anchored(prints: DataFrame, most_bits: int = MOST_BITS, joined: int = 1) -> DataFrame:
+    """(anchor, fingerprint, home) for each anchor that a fingerprint belongs to (``home``) or visits.
+
+    An anchor takes in one block, or two where ``joined`` is 2.
+    """
+    slack = joined * most_bits // len(BLOCKS)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = golay_words()
@@ -91,15 +114,26 @@ def anchored(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
             values = batch.column("fingerprint").to_numpy()
             for begin in range(0, len(values), 2048):
                 part = values[begin : begin + 2048]
-                for number, (shift, width) in enumerate(BLOCKS):
+                near = []  # by block: the rows and code words at each number of bits beyond the covering radius
+                for shift, width in BLOCKS:
                     block = ((part.view(np.uint64) >> np.uint64(shift)) & np.uint64((1 << width) - 1)).astype(np.uint32)
                     distance = np.bitwise_count(block[:, None] ^ code[None, :])
                     row, word = np.nonzero(distance <= RADIUS + slack)
-                    home = distance[row, word] <= RADIUS
-                    anchors = (word + number * len(code)).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(part[row]), pa.array(home)], ["anchor", "fingerprint", "home"])
-
-    return prints.select("fingerprint").mapInArrow(assign, "anchor int, fingerprint long, home boolean")
+                    beyond = np.maximum(distance[row, word].astype(np.int64) - RADIUS, 0)
+                    near.append([(row[beyond == bits], word[beyond == bits]) for bits in range(slack + 1)])
+                for number, block in enumerate(near):
+                    other = near[(number + 1) % len(near)]
+                    for bits in range(slack + 1):
+                        if joined == 1:
+                            found = [(*block[bits], bits == 0)]
+                        else:
+                            pairs = [(_pairs_by_row(block[bits], other[more], len(part)), bits + more == 0) for more in range(slack + 1 - bits)]
+                            found = [(row, first * len(code) + second, home) for (row, first, second), home in pairs]
+                        for row, word, home in found:
+                            anchors = word + number * len(code) ** joined
+                            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(part[row]), pa.array(np.full(len(row), home))], ["anchor", "fingerprint", "home"])
+
+    return prints.select("fingerprint").mapInArrow(assign, "anchor long, fingerprint long, home boolean")
 
 
 def linked(homes: np.ndarray, visitors: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,22 +158,28 @@ def linked(homes: np.ndarray, visitors: np.ndarray, most_bits: int) -> tuple[np.
     return values[left], values[right]
 
 
-def links(prints: DataFrame, most_bits: int = MOST_BITS, side: int = SIDE) -> DataFrame:
+def links(prints: DataFrame, most_bits: int = MOST_BITS, side: int = SIDE, joined: int | None = None) -> DataFrame:
     """(a, b): pairs of distinct fingerprints at most ``most_bits`` apart that connect all such fingerprints.
 
-    An anchor with many fingerprints is compared in cells of about ``side``
-    homes by ``side`` visitors, each a group of its own, so no task holds all
-    of them; anchors with few fingerprints share a group. The table of counts
-    has at most one row per anchor (12,288).
+    An anchor with more than ``side`` fingerprints is compared in cells of
+    about ``side`` homes by ``side`` visitors, each a group of its own, so no
+    task holds all of them; anchors with few fingerprints share a group.
+    ``joined`` is the number of blocks in an anchor; without it, the number of
+    fingerprints decides.
     """
     if most_bits // len(BLOCKS) > 1:
         raise ValueError(f"anchors cover at most {2 * len(BLOCKS) - 1} differing bits")
-    rows = anchored(prints, most_bits)
-    counts = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows"), F.count_if("home").alias("homes"))
-    packs = F.greatest(F.lit(1), F.ceil(F.sum("rows").over(Window.partitionBy()) / side))
-    cells = counts.select("anchor", F.pmod("anchor", packs).alias("pack"), F.ceil(F.col("homes") / side).alias("down"), F.ceil(F.col("rows") / side).alias("across"))
+    size = prints.count()
+    joined = joined or (2 if size >= JOINED_FROM else 1)
+    rows = anchored(prints, most_bits, joined)
+    counts = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows"), F.count_if("home").alias("homes")).filter(F.col("rows") > side)
+    crowded = materialize(counts.select("anchor", F.ceil(F.col("homes") / side).alias("down"), F.ceil(F.col("rows") / side).alias("across")))
+    if crowded.count() <= MOST_BROADCAST:
+        crowded = F.broadcast(crowded)
+    packs = 1 + size * VISITS[joined] // side
     spread = F.xxhash64("fingerprint")
-    placed = rows.join(F.broadcast(cells), "anchor")
+    one = F.lit(1).cast("long")
+    placed = rows.join(crowded, "anchor", "left").withColumns({"down": F.coalesce("down", one), "across": F.coalesce("across", one), "pack": F.pmod(F.xxhash64("anchor"), F.lit(packs))})
     own = placed.filter("home").withColumns({"row": F.pmod(spread, "down"), "col": F.explode(F.sequence(F.lit(0).cast("long"), F.col("across") - 1))})
     visiting = placed.filter("down > 0").withColumns({"home": F.lit(False), "row": F.explode(F.sequence(F.lit(0).cast("long"), F.col("down") - 1)), "col": F.pmod(spread, "across")})
 

@@ -3,10 +3,12 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -146,8 +148,8 @@ def test_simhash_links_all_close_fingerprints(spark, docs, none):
         values.append(value ^ sum(1 << bit for bit in random_bits.sample(range(64), random_bits.randint(1, 6))))
     table = spark.createDataFrame([(int(np.uint64(value).view(np.int64)),) for value in set(values)], "fingerprint long")
     want = {frozenset((a, b)) for i, a in enumerate(values) for b in values[:i] if a != b and (a ^ b).bit_count() <= 4}
-    for side in (simhash.SIDE, 10):
-        found = {frozenset(value & (1 << 64) - 1 for value in row) for row in simhash.links(table, side=side).collect()}
+    for side, joined in ((simhash.SIDE, None), (10, 1), (simhash.SIDE, 2), (10, 2)):
+        found = {frozenset(value & (1 << 64) - 1 for value in row) for row in simhash.links(table, side=side, joined=joined).collect()}
         assert found == want
     rows = {row["doc_id"]: row["component_id"] for row in simhash.near_duplicates(docs).collect()}
     assert rows[200] == 5 and rows[None] == rows[203] == rows[204] == 203
@@ -156,6 +158,16 @@ def test_simhash_links_all_close_fingerprints(spark, docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_fingerprints_follow_the_majority_of_shingles(spark):
+    rows = [(0, "A b\tC d\n e  f a b c d"), (1, "one  Two"), (2, " \n"), (3, None), (4, "É é x y z É é x y"), (5, "a\u00a0b c d e f")]
+    for row in simhash.with_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        lowered = "".join(c.lower() if c.isascii() else c for c in rows[row["id"]][1] or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+        assert row["fingerprint"] & (1 << 64) - 1 == sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+
+
 def test_simhash_links_pairs_of_a_crowded_anchor(spark):
     random_bits = random.Random(6)
     values = [random_bits.getrandbits(42) << 22 | 12345 for _ in range(150)]  # all at one anchor of the first block
