@@ -48,7 +48,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of each document: counts by form, a checksum of their spans, and all spans with those found by entropy."""
     found = secrets.with_spans(_documents(spark, folder).select("doc_id", "text")).select("doc_id", "secret_spans")
     by_form = F.filter("secret_spans", lambda span: span["rank"] < 3)
-    count = [F.size(F.filter("secret_spans", lambda span, rank=rank: span["rank"] == rank)).cast("long").alias(f"n_{secrets.KINDS[rank]}") for rank in range(3)]
+    ranks = F.transform("secret_spans", lambda span: span["rank"])
+    count = [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{secrets.KINDS[rank]}") for rank in range(3)]
     return found.select("doc_id", *count, F.sha2(secrets.described(by_form), 256).alias("base_sha256"), secrets.described(F.col("secret_spans")).alias("spans"))
 
 
