@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from notaflow.functions.stemming import light_stem
 from notaflow.functions.text import analyze
 from notaflow.schema import SEARCH_FIELDS
+from notaflow.operators.blocks import best_names
 from notaflow.operators.skew import hot_keys, join_split
 from notaflow.session import materialize
 
 K1 = 1.2
 B = 0.75
 DEFAULT_K = 10
-SALT_BUCKETS = 32
 # A query asked more often than this is spread over several join tasks,
 # one more per this many requests.
 REQUESTS_PER_SALT = 100_000
@@ -124,21 +124,20 @@ def impact(tf: Column, length: Column, average: Column) -> Column:
     return tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / average))
 
 
-def score_queries(queries: DataFrame, index: Index) -> DataFrame:
-    """BM25 score of every name matching each query.
+def with_postings(wanted: DataFrame, index: Index) -> DataFrame:
+    """The postings of each wanted (field, term), with ``gain``, what they add to a score.
 
-    ``queries`` has (qkey, field, term), one row per distinct query term. Only
-    postings of query terms are read; how many names have a term and how long
-    a field is on average come from the index's statistics.
+    Only postings of these terms are read; how many names have a term and how
+    long a field is on average come from the index's statistics.
 
     The postings of a common term (one in a third of the records, say) are
-    spread over several join keys by record name, with the query terms copied
+    spread over several join keys by record name, with the wanted terms copied
     to each, so no task holds all of that term's postings.
     """
     average = F.broadcast(index.fields.select("field", (F.col("occurrences") / F.lit(float(index.names))).alias("average")))  # one row per text field
     keys = ["field", "term"]
-    known = materialize(queries.join(index.terms, keys).join(average, "field").select("qkey", *keys, "names", "average"))
-    weighted = known.select("qkey", *keys, idf(F.col("names"), index.names).alias("idf"), "average")
+    known = materialize(wanted.join(index.terms.drop("occurrences"), keys).join(average, "field"))
+    weighted = known.withColumn("idf", idf(F.col("names"), index.names)).drop("names")
     hits = index.postings
     if index.layered:  # merge the layers of the wanted terms only
         hits = hits.join(known.select(*keys).distinct(), keys, "left_semi")
@@ -147,24 +146,31 @@ def score_queries(queries: DataFrame, index: Index) -> DataFrame:
         found = hits.join(weighted, keys)
     else:
         found = join_split(hits, weighted, keys, "inner", hot_terms, ["source_filename"])
-    part = F.col("idf") * impact(F.col("tf"), F.col("length"), F.col("average"))
-    scores = found.groupBy("qkey", "field", "source_filename").agg(F.sum(part).alias("score"))
+    gain = F.col("idf") * impact(F.col("tf"), F.col("length"), F.col("average"))
+    return found.select(*wanted.columns, "source_filename", gain.alias("gain"))
+
+
+def score_queries(queries: DataFrame, index: Index) -> DataFrame:
+    """BM25 score of every name matching each query, for few queries.
+
+    ``queries`` has (qkey, field, term), one row per distinct query term.
+    """
+    scores = with_postings(queries, index).groupBy("qkey", "field", "source_filename").agg(F.sum("gain").alias("score"))
     return scores.filter(F.col("score") > 0)
 
 
-def top_k(scores: DataFrame, limits: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Best ``k`` names per query by score, then name; ``limits`` gives (qkey, field, k).
+def best_answers(queries: DataFrame, index: Index) -> DataFrame:
+    """The best ``k`` names of each query by BM25 score, then name, with their rank.
 
-    Ranking runs in two rounds so a popular query never sorts all its matches
-    in one task: first within salted sub-groups, then over their winners.
+    ``queries`` has (qkey, field, terms, k). Their matches are counted block by
+    block, so only the best of each block become rows.
     """
-    order = [F.desc("score"), F.asc("source_filename")]
-    limited = scores.join(limits, ["qkey", "field"])
-    salted = limited.withColumn("salt", F.pmod(F.xxhash64("source_filename"), F.lit(salt_buckets)))
-    w1 = Window.partitionBy("qkey", "field", "salt").orderBy(*order)
-    first = salted.withColumn("r", F.row_number().over(w1)).filter(F.col("r") <= F.col("k")).drop("r", "salt")
-    w2 = Window.partitionBy("qkey", "field").orderBy(*order)
-    return first.withColumn("rank", F.row_number().over(w2)).filter(F.col("rank") <= F.col("k")).drop("k")
+    terms = materialize(queries.select("field", F.explode("terms").alias("term")).distinct())
+    names = terms.join(index.terms, ["field", "term"]).groupBy("field").agg(F.sum("names").alias("postings"))
+    answers = queries.groupBy("field").agg(F.sum(F.least(F.col("k").cast("long"), F.lit(index.names))).alias("answers"))
+    found = best_names(queries.withColumn("beat", F.lit(0.0)), with_postings(terms, index), answers.join(names, "field"))
+    order = Window.partitionBy("qkey", "field").orderBy(F.desc("score"), F.asc("source_filename"))
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= F.col("k")).drop("k")
 
 
 def count_names(published: DataFrame) -> int:
@@ -216,9 +222,7 @@ def answer_requests(requests: DataFrame, index: Index) -> DataFrame:
             F.max("k").alias("k"), F.first("terms").alias("terms"), F.count(F.lit(1)).alias("asked")
         )
     )
-    q_terms = distinct_q.select("qkey", "field", F.explode("terms").alias("term"))
-    scores = score_queries(q_terms, index)
-    ranked = top_k(scores, distinct_q.select("qkey", "field", "k"))
+    ranked = best_answers(distinct_q.drop("asked"), index)
     return join_answers(ok, ranked, hot_queries(distinct_q)).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "source_filename", "score"
     )

@@ -117,3 +117,27 @@ def test_publishing_nothing(spark, scratch_dir):
     receipts = spark.createDataFrame([], "source_filename string, ok boolean, error string, attempted_at timestamp")
     publishing.publish_records_job(spark, lines, receipts, f"{scratch_dir}/out")
     assert publishing.published_rows(spark, f"{scratch_dir}/out").count() == 0
+
+
+def test_many_searches_make_no_row_for_every_match(spark, monkeypatch):
+    """Blocks and parts of any size give the answers of one search at a time, equal scores by name."""
+    from notaflow.operators import blocks
+    from notaflow.operators import search as S
+
+    texts = [f"dose {'de ' * (i % 5)}insulina{i % 3} {'agulha' if i % 2 else 'caneta'}" for i in range(120)]  # made up, many of them equal
+    published = spark.createDataFrame([(f"{i * 37 % 120}.pdf", text) for i, text in enumerate(texts)], "source_filename string, objeto string")
+    index = S.index_of(S.build_postings(published, ("objeto",)), 120)
+    asked = {1: ("dose", 3), 2: ("Insulina1 agulha", 7), 3: ("de caneta nada", 1_000), 4: ("nada", 5), 5: ("agulha insulina1", None), 6: ("dose", 0)}
+    requests = spark.createDataFrame([(i, "objeto", *query) for i, query in asked.items()], "request_id long, field string, query string, k int")
+    monkeypatch.setattr(blocks, "POSTINGS_PER_BLOCK", 50)
+    monkeypatch.setattr(blocks, "ANSWERS_PER_PART", 40)
+    answers = S.answer_requests(requests, index)
+    found = {(row["request_id"], row["rank"]): (row["source_filename"], round(row["score"], 9)) for row in answers.collect()}
+    want = {}
+    for i, (query, k) in asked.items():
+        every = [(row["source_filename"], round(row["score"], 9)) for row in S.search(index, "objeto", query, 1_000).collect()]
+        best = sorted(every, key=lambda row: (-row[1], row[0]))[: 10 if k is None else k]
+        want |= {(i, rank): row for rank, row in enumerate(best, 1)}
+    assert found == want and len(found) > 90
+    assert "FlatMapCoGroupsInArrow" in answers._jdf.queryExecution().toString()
+    assert {row["request_id"] for row in S.unanswered(requests, answers).collect()} == {4, 6}
