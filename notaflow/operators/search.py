@@ -255,6 +255,11 @@ def query_counts(requests: DataFrame) -> DataFrame:
     return requests.groupBy("field", terms.alias("terms")).agg(F.count(F.lit(1)).alias("requests"))
 
 
+def for_best_only(requests: DataFrame) -> DataFrame:
+    """``requests`` that want one name at most, which is enough to tell whether they have an answer."""
+    return requests.withColumn("k", F.least(F.coalesce(F.col("k"), F.lit(DEFAULT_K)), F.lit(1)))
+
+
 def unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Requests without any answer row, as given."""
     answered = answers.select("request_id").distinct()

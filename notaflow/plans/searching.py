@@ -88,7 +88,7 @@ def answer_search_requests(spark: SparkSession, folder: str, index: str | None =
 def unanswered_requests(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
     """Logged requests that got no result (unknown field, no terms, bad k or no match)."""
     requests = read_table(spark, folder, "search_requests")
-    return S.unanswered(requests, S.answer_requests(requests, stored_index(spark, folder, index)))
+    return S.unanswered(requests, S.answer_requests(S.for_best_only(requests), stored_index(spark, folder, index)))
 
 
 def search_query_counts(spark: SparkSession, folder: str) -> DataFrame:

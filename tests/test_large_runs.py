@@ -140,4 +140,6 @@ def test_many_searches_make_no_row_for_every_match(spark, monkeypatch):
         want |= {(i, rank): row for rank, row in enumerate(best, 1)}
     assert found == want and len(found) > 90
     assert "FlatMapCoGroupsInArrow" in answers._jdf.queryExecution().toString()
+    one = S.answer_requests(S.for_best_only(requests), index).collect()  # a row for each answered request is enough to find the others
+    assert sorted(row["request_id"] for row in one) == [1, 2, 3, 5]
     assert {row["request_id"] for row in S.unanswered(requests, answers).collect()} == {4, 6}
