@@ -5,7 +5,8 @@ things see to that. Records that request exactly the same items always score
 the same; they are stored as one text with its names. And postings are stored
 by level, that is by how much they can add to a score, with the bounds of each
 level in a small table. From these bounds alone follows a score that enough
-names reach for certain, and hence which levels can still hold one of the best.
+names reach for certain, and hence which postings can still lead to one of the
+best. The others are skipped when a task searches its block of texts.
 
 A text below that score may be read in part only, but then it isn't among the
 best anyway; those among the best are read in full.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from notaflow.functions.text import analyze
 from notaflow.operators import search as S
+from notaflow.operators.blocks import best_names
 from notaflow.operators.skew import hot_key_join
 from notaflow.session import materialize
 
@@ -112,13 +114,16 @@ def search(notes: DataFrame, index: Precedents, k: int) -> DataFrame:
     Notes that ask for the same three terms are answered together, with one
     name more than wanted, since a note's own name doesn't count.
     """
-    asked = queries(notes, index, k)
-    joined = F.array_join(F.sort_array(F.collect_list("term")), " ")
-    by_items = materialize(asked.groupBy("items").agg(joined.alias("query")))
-    distinct = asked.join(by_items, "items").drop("items").distinct()
-    levels = needed_levels(distinct, index.bounds).filter("needed").select("query", "term", "idf", "level")
-    parts = index.postings.join(levels, ["term", "level"]).groupBy("query", "text").agg(F.sum(F.col("idf") * F.col("impact")).alias("score"))
-    scores = parts.withColumn("score", F.round("score", DECIMALS)).filter("score > 0")
+    asked = materialize(queries(notes, index, k))
+    chosen = asked.groupBy("items").agg(F.sort_array(F.collect_list("term")).alias("terms"), F.max(F.col("idf") * F.col("sure")).alias("beat"))
+    by_items = materialize(chosen.withColumn("query", F.array_join("terms", " ")))
+    distinct = by_items.groupBy("query").agg(F.first("terms").alias("terms"), F.max("beat").alias("beat"))
+    wanted = materialize(asked.select("term", "idf").distinct())
+    postings = index.postings.join(wanted, "term").select(F.lit(FIELD).alias("field"), "term", F.col("text").alias("source_filename"), (F.col("idf") * F.col("impact")).alias("gain"))
+    answers = distinct.agg((F.count(F.lit(1)) * (k + 1)).alias("answers"))
+    sizes = index.bounds.join(wanted, "term").agg(F.sum("texts").alias("postings")).crossJoin(answers).withColumn("field", F.lit(FIELD))
+    found = best_names(distinct.select(F.col("query").alias("qkey"), F.lit(FIELD).alias("field"), "terms", F.lit(k + 1).alias("k"), "beat"), postings, sizes, DECIMALS)
+    scores = found.select(F.col("qkey").alias("query"), F.col("source_filename").alias("text"), "score")
     falling: list[Column] = [F.desc("score")]
     # the best k + 1 names belong to the best k + 1 texts, each ranked by its first name
     texts = materialize(_best(scores, ["query"], [*falling, F.col("text")], k + 1))
@@ -134,7 +139,7 @@ def search(notes: DataFrame, index: Precedents, k: int) -> DataFrame:
 
 
 def postings_read(notes: DataFrame, index: Precedents, k: int) -> DataFrame:
-    """(query, postings, read): how many postings the terms of each query have, and how many of them a search reads."""
+    """(query, postings, read): how many postings the terms of each query have, and how many of them a search reads at most."""
     asked = queries(notes, index, k)
     by_items = asked.groupBy("items").agg(F.array_join(F.sort_array(F.collect_list("term")), " ").alias("query"))
     levels = needed_levels(asked.join(by_items, "items").drop("items").distinct(), index.bounds)

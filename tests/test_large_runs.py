@@ -143,3 +143,27 @@ def test_many_searches_make_no_row_for_every_match(spark, monkeypatch):
     one = S.answer_requests(S.for_best_only(requests), index).collect()  # a row for each answered request is enough to find the others
     assert sorted(row["request_id"] for row in one) == [1, 2, 3, 5]
     assert {row["request_id"] for row in S.unanswered(requests, answers).collect()} == {4, 6}
+
+
+def test_precedents_of_many_notes_list_only_the_best(spark, scratch_dir, monkeypatch):
+    from notaflow.operators import blocks, precedents
+
+    items = [f"insulina caneta{i % 4} {'agulha ' * (i % 3)}dose{i % 25}" for i in range(150)]  # made up
+    published = spark.createDataFrame([(f"{i:03}.pdf", item) for i, item in enumerate(items)], "source_filename string, objeto string")
+    precedents.store(published, published.select("source_filename", F.lit("yes").alias("desfecho")), scratch_dir)
+    notes = published.selectExpr("source_filename AS path", "source_filename", "objeto")
+    listed = []
+
+    def counted(queries, *others):
+        found = blocks.best_names(queries, *others).cache()
+        listed.append((found.count(), queries.count()))
+        return found
+
+    monkeypatch.setattr(precedents, "best_names", counted)
+    index = precedents.read(spark, scratch_dir)
+    search = lambda: sorted(map(tuple, precedents.search(notes, index, 2).collect()))
+    whole = search()
+    monkeypatch.setattr(blocks, "POSTINGS_PER_BLOCK", 200)
+    monkeypatch.setattr(blocks, "ANSWERS_PER_PART", 50)
+    assert search() == whole and len(whole) == 300
+    assert listed[0][0] <= 3 * listed[0][1]  # one name more than wanted for each query
